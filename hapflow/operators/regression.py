@@ -81,39 +81,38 @@ def solve_weights(stats: DataFrame, k: int, ridge: float = 0.0) -> DataFrame:
     """Weights of least squares (``ridge`` = 0) or of the penalised objective
     ``(1 / 2m) sum (y - w.x)^2 + (ridge / 2) |w|^2``.
 
-    Solves ``(X'X / m + ridge I) w = X'y / m`` by Cholesky in column
-    expressions, one projection per step.  Columns: ``w_0 .. w_{k-1}``.
+    Solves ``(X'X / m + ridge I) w = X'y / m`` by Cholesky.  The steps are
+    composed as column expressions and evaluated in one projection of the
+    one-row statistics.  Columns: ``w_0 .. w_{k-1}``.
     """
     m = F.col("m").cast("double")
-    cur = stats.select(
-        "m", *[(F.col(_a(i, j)) / m + (F.lit(ridge) if i == j else F.lit(0.0))).alias(f"A{i}{j}")
-               for i in range(k) for j in range(i, k)],
-        *[(F.col(f"b_{i}") / m).alias(f"B{i}") for i in range(k)])
-
-    def A(i: int, j: int) -> Column:
-        return F.col(f"A{min(i, j)}{max(i, j)}")
-
+    a = {(i, j): F.col(_a(i, j)) / m + (F.lit(ridge) if i == j else F.lit(0.0))
+         for i in range(k) for j in range(i, k)}
+    b = [F.col(f"b_{i}") / m for i in range(k)]
+    low: dict[tuple[int, int], Column] = {}
     for j in range(k):
-        diag = A(j, j)
+        diag = a[(j, j)]
         for p in range(j):
-            diag = diag - F.col(f"L{j}{p}") * F.col(f"L{j}{p}")
-        cur = cur.withColumn(f"L{j}{j}", F.sqrt(diag))
+            diag = diag - low[(j, p)] * low[(j, p)]
+        low[(j, j)] = F.sqrt(diag)
         for i in range(j + 1, k):
-            off = A(i, j)
+            off = a[(j, i)]
             for p in range(j):
-                off = off - F.col(f"L{i}{p}") * F.col(f"L{j}{p}")
-            cur = cur.withColumn(f"L{i}{j}", off / F.col(f"L{j}{j}"))
+                off = off - low[(i, p)] * low[(j, p)]
+            low[(i, j)] = off / low[(j, j)]
+    y: list[Column] = []
     for i in range(k):
-        y = F.col(f"B{i}")
+        v = b[i]
         for p in range(i):
-            y = y - F.col(f"L{i}{p}") * F.col(f"y{p}")
-        cur = cur.withColumn(f"y{i}", y / F.col(f"L{i}{i}"))
+            v = v - low[(i, p)] * y[p]
+        y.append(v / low[(i, i)])
+    w: dict[int, Column] = {}
     for i in reversed(range(k)):
-        w = F.col(f"y{i}")
+        v = y[i]
         for p in range(i + 1, k):
-            w = w - F.col(f"L{p}{i}") * F.col(f"w_{p}")
-        cur = cur.withColumn(f"w_{i}", w / F.col(f"L{i}{i}"))
-    return cur.select(*[f"w_{i}" for i in range(k)])
+            v = v - low[(p, i)] * w[p]
+        w[i] = v / low[(i, i)]
+    return stats.select(*[w[i].alias(f"w_{i}") for i in range(k)])
 
 
 def weights_table(weights: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -25,6 +26,8 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, places):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
