@@ -68,9 +68,8 @@ def value_digest(value: Column | str = "value") -> Column:
 
 def is_snp_site(ref: Column, alt: Column) -> Column:
     """One-character REF and every comma-separated ALT item a single base or '*'."""
-    allowed = F.array(*[F.lit(a) for a in SNP_ALT_ALLELES])
-    return (F.length(ref) == 1) & F.forall(
-        F.split(alt, ","), lambda a: F.array_contains(allowed, a))
+    item = "[" + "".join(SNP_ALT_ALLELES) + "]"
+    return (F.length(ref) == 1) & alt.rlike(f"^{item}(,{item})*$")
 
 
 def is_snp_site_compat(ref: Column, alt: Column) -> Column:
@@ -110,9 +109,18 @@ def compat_chrom_name(name: Column | str) -> Column:
 # --- allele frequency from INFO ---------------------------------------------
 
 def _sum_numbers(text: Column) -> Column:
-    """Sum of comma-separated numbers; null when any item is not a number."""
+    """Sum of comma-separated numbers; null when any item is not a number.
+
+    A single number (the usual case) is cast directly; only lists go through
+    an array fold.
+    """
     items = F.transform(F.split(text, ","), lambda x: x.try_cast("double"))
-    return F.aggregate(items, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    folded = F.aggregate(items, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    return F.when(~text.contains(","), F.lit(0.0) + text.try_cast("double")).otherwise(folded)
+
+
+# First INFO entry whose key is exactly AF: 'AF' alone or 'AF=<value>'.
+_AF_ENTRY = r"(?:^|;)(AF(?:=[^;]*)?)(?:;|$)"
 
 
 def info_af(info: Column) -> Column:
@@ -121,11 +129,10 @@ def info_af(info: Column) -> Column:
     The entry's comma-separated values are summed.  No AF entry gives 0.0; an
     entry without a value or with an item that is not a number gives null.
     """
-    entries = F.split(info, ";")
-    entry = F.get(F.filter(entries, lambda e: F.substring_index(e, "=", 1) == "AF"), 0)
-    number = _sum_numbers(F.regexp_extract(entry, "=(.*)$", 1))
-    return (F.when(entry.isNull(), F.lit(0.0))
-            .when(entry.contains("="), number)
+    entry = F.regexp_extract(info, _AF_ENTRY, 1)
+    number = _sum_numbers(F.substring(entry, 4, 1 << 30))
+    return (F.when(entry == "", F.lit(0.0))
+            .when(entry.startswith("AF="), number)
             .otherwise(F.lit(None).cast("double")))
 
 
@@ -214,6 +221,18 @@ def cell_read_counts(cell: Column) -> Column:
                     (count_a + count_b).alias("depth"))
 
 
+def cells_read_counts(cells: Column) -> Column:
+    """``struct(count_a, count_b)`` per cell of an array of cells.
+
+    Computed in two stages (split, then sum) so that each cell is split once;
+    a count is null when one of its two fields is not an integer.
+    """
+    parts = F.transform(cells, lambda c: F.split(c, ":"))
+    return F.transform(parts, lambda p: F.struct(
+        (F.get(p, 2).try_cast("bigint") + F.get(p, 3).try_cast("bigint")).alias("count_a"),
+        (F.get(p, 4).try_cast("bigint") + F.get(p, 5).try_cast("bigint")).alias("count_b")))
+
+
 def depth_maf(count_a: Column, count_b: Column, depth: Column) -> Column:
     """Within-sample minor allele frequency; null when depth is 0 or null."""
     return F.when(depth > 0, F.least(count_a, count_b) / depth)

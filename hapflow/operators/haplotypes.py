@@ -19,19 +19,19 @@ from hapflow.sources.samples import rank_members
 from hapflow.sources.vcf import data_lines
 
 
-def snp_sites(lines: DataFrame, with_codes: bool = False) -> DataFrame:
+def snp_sites(lines: DataFrame, with_cells: bool = False) -> DataFrame:
     """Distinct SNP data lines with an integer position.
 
     Columns: ``file_name, _digest, contig, chrom, pos, ref, alt`` and, with
-    ``with_codes``, ``codes``: one ``struct(code1, code2)`` per sample cell.
+    ``with_cells``, the sample ``cells``.
     """
     d = with_digest(data_lines(lines))
     f = F.col("fields")
     ref, alt = V.field(f, 3), V.field(f, 4)
     cols = ["file_name", DIGEST, V.field(f, 0).alias("contig"),
             V.as_long(V.field(f, 1)).alias("pos"), ref.alias("ref"), alt.alias("alt")]
-    if with_codes:
-        cols.append(F.transform(V.sample_cells(f), V.cell_codes).alias("codes"))
+    if with_cells:
+        cols.append(V.sample_cells(f).alias("cells"))
     sites = d.filter(V.is_snp_site(ref, alt)).select(*cols)
     sites = sites.dropDuplicates(["file_name", DIGEST]).filter(F.col("pos").isNotNull())
     return sites.withColumn("chrom", V.short_chrom_name("contig"))
@@ -91,12 +91,12 @@ def haplotype_panel(lines: DataFrame, members: DataFrame) -> DataFrame:
     by sample index within a cohort and phases 0 and 1 become ``hap_id`` 2r and
     2r+1.  Columns: ``cohort, hap_id, sample_id, chrom, pos, snp_index, code``.
     """
-    markers = index_markers(snp_sites(lines, with_codes=True))
+    markers = index_markers(snp_sites(lines, with_cells=True))
     ranked = broadcast_if_small(rank_members(
         members.select("cohort", "sample_index", "sample_id"), "sample_index"))
     cells = markers.select("chrom", "pos", "snp_index",
-                           F.posexplode("codes").alias("sample_index", "c"))
-    joined = cells.join(ranked, "sample_index")
+                           F.posexplode("cells").alias("sample_index", "cell"))
+    joined = cells.join(ranked, "sample_index").withColumn("c", V.cell_codes(F.col("cell")))
     phases = F.array(F.struct(F.lit(0).alias("phase"), F.col("c.code1").alias("code")),
                      F.struct(F.lit(1).alias("phase"), F.col("c.code2").alias("code")))
     out = joined.select("cohort", "rank", "sample_id", "chrom", "pos", "snp_index",
@@ -136,9 +136,9 @@ def _assemble(calls: DataFrame, order_col: str, rank: DataFrame) -> DataFrame:
     return out.withColumn("line", haplotype_line("hap_id", "codes"))
 
 
-def chromosome_markers(lines: DataFrame, chrom: str, with_codes: bool = True) -> DataFrame:
+def chromosome_markers(lines: DataFrame, chrom: str, with_cells: bool = True) -> DataFrame:
     """SNP markers of one chromosome (short name), indexed by pos, ref and alt."""
-    sites = snp_sites(lines, with_codes=with_codes).filter(F.col("chrom") == chrom)
+    sites = snp_sites(lines, with_cells=with_cells).filter(F.col("chrom") == chrom)
     return dense_index(sites, ["pos"], index_col="marker_index",
                        tie_break=["ref", "alt", "file_name", DIGEST])
 
@@ -152,8 +152,9 @@ def vcf_to_haplotypes(lines: DataFrame, members: DataFrame, chrom: str) -> tuple
     markers = chromosome_markers(lines, chrom).persist()
     ranked = broadcast_if_small(rank_members(
         members.select("cohort", "sample_index", "sample_id"), "sample_index"))
-    cells = markers.select("marker_index", F.posexplode("codes").alias("sample_index", "c"))
-    calls = cells.join(ranked.select("cohort", "sample_index"), "sample_index").select(
+    cells = markers.select("marker_index", F.posexplode("cells").alias("sample_index", "cell"))
+    calls = cells.join(ranked.select("cohort", "sample_index"), "sample_index") \
+        .withColumn("c", V.cell_codes(F.col("cell"))).select(
         "cohort", "sample_index", "marker_index",
         F.col("c.code1").alias("code1"), F.col("c.code2").alias("code2"))
     haps = _assemble(calls, "marker_index", ranked).select("cohort", "hap_id", "sample_id", "line")

@@ -126,11 +126,21 @@ def fws_file_pair_compat(lines: DataFrame) -> DataFrame:
 
 # --- per-sample statistics ----------------------------------------------------
 
-def _cells_het(cells: Column) -> Column:
-    def one(c: Column) -> Column:
-        rc = V.cell_read_counts(c)
-        return V.depth_het(rc["count_a"], rc["count_b"], rc["depth"])
-    return F.transform(cells, one)
+def _explode_cell_counts(sites: DataFrame, *keep: str) -> DataFrame:
+    """One row per cell of ``sites``: ``*keep, sample_index, count_a, count_b``.
+
+    Cells are exploded first and parsed with plain column expressions, which
+    run in generated code; a count is null when one of its fields is not an
+    integer.
+    """
+    cells = sites.select(*keep, F.posexplode("cells").alias("sample_index", "cell"))
+    parts = cells.select(*keep, F.col("sample_index").cast("bigint").alias("sample_index"),
+                         F.split("cell", ":").alias("p"))
+    p = F.col("p")
+    return parts.select(
+        *keep, "sample_index",
+        (F.get(p, 2).try_cast("bigint") + F.get(p, 3).try_cast("bigint")).alias("count_a"),
+        (F.get(p, 4).try_cast("bigint") + F.get(p, 5).try_cast("bigint")).alias("count_b"))
 
 
 def _name_and_merge(per_file: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -152,19 +162,22 @@ def sample_het_by_population_bin(lines: DataFrame) -> DataFrame:
 
 
 def _sites_with_hets(lines: DataFrame) -> DataFrame:
+    """Distinct data lines with a bin: ``file_name, bin, het, cells``."""
     d = with_digest(data_lines(lines))
-    af = V.info_af(_info(d))
-    maf = V.fold_maf(af)
+    maf = V.fold_maf(V.info_af(_info(d)))
     sites = d.select("file_name", DIGEST, V.frequency_bin(maf).alias("bin"),
                      V.expected_het(maf).alias("het"),
-                     _cells_het(V.sample_cells(F.col("fields"))).alias("hets"))
+                     V.sample_cells(F.col("fields")).alias("cells"))
     return first_copies(sites.filter(F.col("bin").isNotNull()))
 
 
 def _sample_bins(sites: DataFrame, lines: DataFrame) -> DataFrame:
-    cells = sites.select("file_name", "bin", F.posexplode("hets").alias("sample_index", "h"))
+    counts = _explode_cell_counts(sites, "file_name", "bin")
+    depth = F.col("count_a") + F.col("count_b")
+    cells = counts.select("file_name", "sample_index", "bin",
+                          V.depth_het(F.col("count_a"), F.col("count_b"), depth).alias("h"))
     per_file = cells.filter(F.col("h").isNotNull()).groupBy(
-        "file_name", F.col("sample_index").cast("bigint").alias("sample_index"), "bin"
+        "file_name", "sample_index", "bin"
     ).agg(F.count(F.lit(1)).alias("_n"), F.sum("h").alias("_s"))
     return _name_and_merge(per_file, lines, ["bin"]).select(
         "sample_id", "bin", "n_cells", "mean_het")
@@ -247,20 +260,16 @@ def depth_het_by_bin(lines: DataFrame) -> DataFrame:
     Distinct data lines; cells with null MAF are left out.  Columns:
     ``sample_id, bin, n_cells, mean_het``.
     """
-    def one(c: Column) -> Column:
-        rc = V.cell_read_counts(c)
-        maf = V.depth_maf(rc["count_a"], rc["count_b"], rc["depth"])
-        return F.struct(V.frequency_bin(maf).alias("bin"),
-                        V.depth_het(rc["count_a"], rc["count_b"], rc["depth"]).alias("h"))
-
     d = with_digest(data_lines(lines))
     sites = first_copies(d.select("file_name", DIGEST,
-                                  F.transform(V.sample_cells(F.col("fields")), one)
-                                  .alias("cells")))
-    cells = sites.select("file_name", F.posexplode("cells").alias("sample_index", "c"))
-    per_file = cells.filter(F.col("c.bin").isNotNull()).groupBy(
-        "file_name", F.col("sample_index").cast("bigint").alias("sample_index"),
-        F.col("c.bin").alias("bin")
-    ).agg(F.count(F.lit(1)).alias("_n"), F.sum("c.h").alias("_s"))
+                                  V.sample_cells(F.col("fields")).alias("cells")))
+    counts = _explode_cell_counts(sites, "file_name")
+    a, b = F.col("count_a"), F.col("count_b")
+    cells = counts.select("file_name", "sample_index",
+                          V.frequency_bin(V.depth_maf(a, b, a + b)).alias("bin"),
+                          V.depth_het(a, b, a + b).alias("h"))
+    per_file = cells.filter(F.col("bin").isNotNull()).groupBy(
+        "file_name", "sample_index", "bin"
+    ).agg(F.count(F.lit(1)).alias("_n"), F.sum("h").alias("_s"))
     return _name_and_merge(per_file, lines, ["bin"]).select(
         "sample_id", "bin", "n_cells", "mean_het")

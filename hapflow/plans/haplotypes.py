@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hapflow.operators import haplotypes as Hp
 from hapflow.operators import homozygosity as Z
+from hapflow.operators.persist import checkpointed
 from hapflow.plans.cohorts import cohort_index_files_compat_job, cohort_members
 from hapflow.sources.tables import table_path
 from hapflow.sources.vcf import read_vcf_lines
@@ -34,6 +35,11 @@ def haplotype_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Hp.haplotype_panel(_lines(spark, tables_dir), cohort_members(spark, tables_dir))
 
 
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel, materialised once for the scans that read it several times."""
+    return checkpointed(haplotype_panel_job(spark, tables_dir))
+
+
 def cohort_allele_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code counts and frequencies per cohort and marker."""
     return Hp.cohort_allele_frequency(haplotype_panel_job(spark, tables_dir))
@@ -56,7 +62,7 @@ def vcf_to_haplotype_files_compat_job(spark: SparkSession, tables_dir: str) -> D
 def ehhs_decay_profile_job(spark: SparkSession, tables_dir: str,
                            max_markers: int = Z.DEFAULT_MAX_MARKERS) -> DataFrame:
     """EHHS between each focal marker and its neighbours, per cohort."""
-    prof = Z.ehhs_profile(haplotype_panel_job(spark, tables_dir), max_markers)
+    prof = Z.ehhs_profile(_panel(spark, tables_dir), max_markers)
     return prof.select("cohort", "focal_index", "other_index", "distance", "n_haplotypes",
                        "hom", "ehhs")
 
@@ -64,24 +70,24 @@ def ehhs_decay_profile_job(spark: SparkSession, tables_dir: str,
 def ehh_decay_by_allele_job(spark: SparkSession, tables_dir: str,
                             max_markers: int = Z.DEFAULT_MAX_MARKERS) -> DataFrame:
     """EHH per core allele between each focal marker and its neighbours."""
-    curve = Z.ehh_by_allele(haplotype_panel_job(spark, tables_dir), max_markers)
+    curve = Z.ehh_by_allele(_panel(spark, tables_dir), max_markers)
     return curve.select("cohort", "focal_index", "core_code", "other_index", "distance",
                         "n_haplotypes", "ehh")
 
 
 def scan_ies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrated site homozygosity per cohort and marker."""
-    return Z.scan_ies(haplotype_panel_job(spark, tables_dir))
+    return Z.scan_ies(_panel(spark, tables_dir))
 
 
 def scan_ihh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrated EHH per cohort, marker and core allele."""
-    return Z.scan_ihh(haplotype_panel_job(spark, tables_dir))
+    return Z.scan_ihh(_panel(spark, tables_dir))
 
 
 def rsb_selection_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rsb between the two cohorts, per marker."""
-    return Z.rsb(Z.scan_ies(haplotype_panel_job(spark, tables_dir)))
+    return Z.rsb(Z.scan_ies(_panel(spark, tables_dir)))
 
 
 # --- reference SQL -----------------------------------------------------------

@@ -34,10 +34,23 @@ def read_vcf_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """
     paths = [path] if isinstance(path, str) else list(path)
     if all(p.rstrip("/").endswith(".parquet") for p in paths):
-        return spark.read.parquet(*paths).select(*LINES_SCHEMA.fieldNames())
+        return spread(spark.read.parquet(*paths).select(*LINES_SCHEMA.fieldNames()))
     return read_text_lines(spark, paths)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than there are cores.
+
+    Parsing VCF lines is CPU-bound, and a small file of a few row groups would
+    otherwise keep most cores idle.  Inputs that already span enough splits
+    (any large input) are returned unchanged, so nothing extra is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line of text files, numbered from 1 in each file.
 
@@ -144,8 +157,8 @@ def validate_vcf_lines(lines: DataFrame) -> DataFrame:
     f = F.col("fields")
     n = F.size(f)
     pos, ref, alt, fmt = V.field(f, 1), V.field(f, 3), V.field(f, 4), V.field(f, 8)
-    alt_item_ok = F.forall(F.split(alt, ","),
-                           lambda a: a.rlike("^[ACGTNacgtn]+$") | (a == "*"))
+    item = r"([ACGTNacgtn]+|\*)"
+    alt_item_ok = alt.rlike(f"^{item}(,{item})*$")
     reason = (F.when(n < 10, F.lit("too_few_fields"))
               .when(~(pos.rlike("^[0-9]+$") & (V.as_long(pos) > 0))
                     | V.as_long(pos).isNull(), F.lit("bad_pos"))
