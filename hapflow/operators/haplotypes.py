@@ -7,7 +7,7 @@ exist only at the export boundary, one chromosome at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapflow.functions import vcf as V
@@ -176,16 +176,19 @@ def _u32(c: Column) -> Column:
 def scala_hash_order(key: Column) -> Column:
     """Sort key reproducing the iteration order of an Int-keyed Scala hash map.
 
-    Valid for maps of more than four entries (smaller ones keep insertion
-    order).
+    The spread hash is read in 5-bit slices from the lowest bits, the first
+    slice most significant.  Valid for maps of more than four entries (smaller
+    ones keep insertion order).
     """
     x = _u32(key.cast("bigint"))
     h = _u32(x + _u32(F.bitwise_not(F.shiftleft(x, 9))))
     h = h.bitwiseXOR(F.shiftright(h, 14))
     h = _u32(h + _u32(F.shiftleft(h, 4)))
     h = h.bitwiseXOR(F.shiftright(h, 10))
-    return F.struct(*[F.shiftright(h, s).bitwiseAND(F.lit(31)).alias(f"s{s}")
-                      for s in range(0, 32, 5)])
+    order = F.lit(0).cast("bigint")
+    for s in range(0, 35, 5):
+        order = order * 32 + F.shiftright(h, s).bitwiseAND(F.lit(31))
+    return order
 
 
 def vcf_to_haplotypes_compat(lines: DataFrame, cohort_indices: DataFrame) -> DataFrame:
@@ -208,8 +211,10 @@ def vcf_to_haplotypes_compat(lines: DataFrame, cohort_indices: DataFrame) -> Dat
         V.cell_codes_compat(F.col("cell")).alias("c")).select(
         "cohort", "sample_index", "snp_index", F.col("c.code1").alias("code1"),
         F.col("c.code2").alias("code2"))
-    present = calls.select("cohort", "sample_index").distinct().withColumn(
-        "_order", scala_hash_order(F.col("sample_index")))
+    present = calls.select("cohort", "sample_index").distinct()
+    size = F.count(F.lit(1)).over(Window.partitionBy("cohort"))
+    present = present.withColumn("_order", F.when(size > 4, scala_hash_order(F.col("sample_index")))
+                                 .otherwise(F.col("sample_index")))
     rank = rank_members(present, "_order").withColumn(
         "sample_id", F.col("sample_index").cast("string")).drop("_order")
     return _assemble(calls, "snp_index", rank).select("cohort", "hap_id", "line")

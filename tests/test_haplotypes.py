@@ -22,3 +22,35 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = tables_dir(scale)
     assert assert_same_rows(job(spark, folder), sql, folder) > 0
+
+
+def test_scala_hash_order_of_small_ints(spark):
+    from pyspark.sql import functions as F
+
+    from hapflow.operators.haplotypes import scala_hash_order
+
+    def improve(h):
+        m = 0xFFFFFFFF
+        h = (h + (~(h << 9) & m)) & m
+        h ^= h >> 14
+        h = (h + ((h << 4) & m)) & m
+        return h ^ (h >> 10)
+
+    keys = list(range(0, 60)) + [1000, 123456]
+    want = sorted(keys, key=lambda k: [(improve(k) >> s) & 31 for s in range(0, 35, 5)])
+    df = spark.createDataFrame([(k,) for k in keys], "k int")
+    got = [r.k for r in df.orderBy(scala_hash_order(F.col("k"))).collect()]
+    assert got == want
+
+
+def test_compat_haplotype_lines_have_one_code_per_kept_line(spark):
+    from hapflow.plans import haplotypes as Hp
+
+    folder = tables_dir("sf0.001")
+    n_kept = Hp.vcf_snp_map_compat_job(spark, folder).count()
+    rows = Hp.vcf_to_haplotype_files_compat_job(spark, folder).collect()
+    assert rows
+    for r in rows:
+        parts = r.line.split(" ")
+        assert int(parts[0]) == r.hap_id and parts[-1] == ""
+        assert len(parts) - 2 <= n_kept
