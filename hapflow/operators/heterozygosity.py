@@ -220,7 +220,7 @@ def fws_fit_gradient_descent(lines: DataFrame, iterations: int = 100,
     i, started at weight 0, the defaults of the classic SGD regression.  With
     the whole batch in every step the gradient only needs ``n``, ``sum(x*x)``
     and ``sum(x*y)`` per sample, so the iterations unroll into one expression
-    evaluated per sample.  Columns: ``sample_id, n_bins, weight, fws``.
+    evaluated per sample; each step refers to the previous weight once.  Columns: ``sample_id, n_bins, weight, fws``.
     """
     pairs = sample_het_bin_pairs(lines)
     agg = pairs.groupBy("sample_id").agg(
@@ -231,7 +231,7 @@ def fws_fit_gradient_descent(lines: DataFrame, iterations: int = 100,
     n, sxx, sxy = F.col("n"), F.col("sxx"), F.col("sxy")
     for i in range(1, iterations + 1):
         rate = F.lit(step_size / i ** 0.5)
-        w = w - rate * (w * sxx - sxy) / n
+        w = w * (F.lit(1.0) - rate * sxx / n) + rate * sxy / n
     agg = agg.withColumn("weight", w)
     return agg.select("sample_id", F.col("n").alias("n_bins"), "weight",
                       (F.lit(1.0) - F.col("weight")).alias("fws"))

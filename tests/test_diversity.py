@@ -29,3 +29,19 @@ def test_matches_reference_sql(spark, scale, job, sql):
     folder = tables_dir(scale)
     n = assert_same_rows(job(spark, folder), sql, folder)
     assert n > 0
+
+
+def test_gradient_descent_fws_matches_loop(spark):
+    import numpy as np
+
+    folder = tables_dir("sf0.001")
+    got = {r.sample_id: r for r in D.fws_fit_gradient_descent_job(spark, folder).collect()}
+    pairs = D.sample_het_bin_pairs_job(spark, folder).toPandas()
+    assert got
+    for sample, g in pairs.groupby("sample_id"):
+        x, y = g.h_pop.to_numpy(), g.h_sample.to_numpy()
+        w = 0.0
+        for i in range(1, 101):
+            w -= 1.0 / np.sqrt(i) * float(np.mean((w * x - y) * x))
+        assert got[sample].weight == pytest.approx(w, rel=1e-9, abs=1e-12)
+        assert got[sample].fws == pytest.approx(1 - w, rel=1e-9, abs=1e-12)
