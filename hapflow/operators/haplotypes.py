@@ -218,3 +218,30 @@ def vcf_to_haplotypes_compat(lines: DataFrame, cohort_indices: DataFrame) -> Dat
     rank = rank_members(present, "_order").withColumn(
         "sample_id", F.col("sample_index").cast("string")).drop("_order")
     return _assemble(calls, "snp_index", rank).select("cohort", "hap_id", "line")
+
+
+def read_haplotype_panel(spark, hap_path: str, map_path: str, cohort: str,
+                         chrom: str) -> DataFrame:
+    """Long panel of one cohort from a haplotype file and its marker map.
+
+    The map gives each marker's index (its line order), chromosome and
+    position; each haplotype line gives its id and one code per marker in map
+    order.  Markers of other chromosomes are dropped.  Columns: ``cohort,
+    hap_id, chrom, pos, snp_index, code``.
+    """
+    from hapflow.sources.vcf import read_text_lines
+
+    marker_lines = read_text_lines(spark, [map_path]).filter(F.length(F.trim("value")) > 0)
+    markers = dense_index(marker_lines, ["file_name", "line_no"], index_col="snp_index")
+    mparts = F.split(F.trim(F.col("value")), " ")
+    markers = markers.select("snp_index", F.get(mparts, 1).alias("chrom"),
+                             F.get(mparts, 2).try_cast("bigint").alias("pos"))
+    haps = spark.read.text(hap_path).filter(F.length(F.trim("value")) > 0)
+    hparts = F.split(F.rtrim(F.col("value")), " ")
+    codes = haps.select(F.get(hparts, 0).try_cast("bigint").alias("hap_id"),
+                        F.posexplode(F.slice(hparts, 2, F.size(hparts) - 1))
+                        .alias("snp_index", "code_text"))
+    panel = codes.join(markers, "snp_index").filter(F.col("chrom") == chrom)
+    return panel.select(F.lit(cohort).alias("cohort"), "hap_id", "chrom", "pos",
+                        F.col("snp_index").cast("bigint").alias("snp_index"),
+                        F.col("code_text").try_cast("int").alias("code"))

@@ -72,19 +72,6 @@ def scan_cohort_csv(cohort_lines: DataFrame, suffix: str = ".csv",
                .distinct()
 
 
-def scan_cohort_csv_compat(cohort_lines: DataFrame, header_filtered: tuple[str, ...],
-                           suffix: str = ".csv",
-                           header_prefix: str = "Population") -> DataFrame:
-    """The older reading: only the cohorts in ``header_filtered`` skip headers.
-
-    The accession is the third comma field as written.
-    """
-    csv = _cohort_files(cohort_lines, suffix)
-    skip = F.col("cohort").isin(list(header_filtered)) & F.col("value").startswith(header_prefix)
-    return csv.filter(~skip).select(
-        "cohort", F.get(F.split("value", ","), 2).alias("accession")).distinct()
-
-
 def scan_cohort_id_lists(cohort_lines: DataFrame, suffix: str = "_samples.txt") -> DataFrame:
     """Distinct ``(cohort, sample_id)`` pairs from one-id-per-line files."""
     ids = _cohort_files(cohort_lines, suffix).select(
@@ -92,6 +79,17 @@ def scan_cohort_id_lists(cohort_lines: DataFrame, suffix: str = "_samples.txt")
     return ids.filter(F.col("sample_id") != "").distinct()
 
 
+def scan_cohort_index_list(index_lines: DataFrame, cohort_col: str = "cohort") -> DataFrame:
+    """Distinct ``(cohort, sample_index)`` from one-index-per-line files.
+
+    ``index_lines`` holds ``cohort`` and ``value``; lines that are not an
+    integer are skipped.
+    """
+    idx = strip_ws(F.col("value")).try_cast("bigint")
+    return index_lines.select(F.col(cohort_col).alias("cohort"), idx.alias("sample_index")) \
+        .filter(F.col("sample_index").isNotNull()).distinct()
+
+
 def resolve_cohort_indices(samples: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Sample-sheet rows whose accession is in a cohort's list.
 

@@ -64,3 +64,32 @@ def test_validate_and_calls_table(spark, scratch):
     assert sites + bad.count() == data and bad.filter("reason IS NULL").count() == 0
     cli.main(["vcf-to-calls-table", "--vcf-lines", f"{d}/vcf_lines.parquet", "--out", scratch])
     assert glob.glob(os.path.join(scratch, "calls", "chrom_short=*"))
+
+
+def test_exported_files_read_back(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from hapflow.operators.haplotypes import read_haplotype_panel
+    from hapflow.sources.samples import scan_cohort_index_list
+
+    d = tables_dir("sf0.001")
+    cli.main(["vcf-to-haplotype-files", "--vcf-lines", f"{d}/vcf_lines.parquet",
+              "--sample-sheet", f"{d}/sample_sheet.parquet",
+              "--cohort-files", f"{d}/cohort_files.parquet", "--chrom", "1", "--out", scratch])
+    want = haplotypes.haplotype_panel_job(spark, d).filter("chrom = '1'")
+    for cohort in [r.cohort for r in want.select("cohort").distinct().collect()]:
+        got = read_haplotype_panel(spark, f"{scratch}/haplotypes/cohort={cohort}",
+                                   f"{scratch}/snp_map", cohort, "1")
+        expect = want.filter(F.col("cohort") == cohort).select(
+            "cohort", "hap_id", "chrom", "pos", "code")
+        got = got.select("cohort", "hap_id", "chrom", "pos", "code")
+        assert got.count() == expect.count() > 0
+        assert got.exceptAll(expect).count() == 0
+
+    idx_dir = os.path.join(scratch, "idx")
+    cli.main(["cohort-index-files", "--sample-sheet", f"{d}/sample_sheet.parquet",
+              "--cohort-files", f"{d}/cohort_files.parquet", "--out", idx_dir])
+    lines = spark.read.text(idx_dir)
+    back = scan_cohort_index_list(lines)
+    expect = cohorts.cohort_index_files_job(spark, d).select("cohort", "sample_index")
+    assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
