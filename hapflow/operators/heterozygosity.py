@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hapflow.functions import vcf as V
 from hapflow.operators.lines import DIGEST, first_copies, with_digest
+from hapflow.operators.persist import checkpointed
 from hapflow.sources.vcf import data_lines, scan_vcf_sample_columns
 
 
@@ -183,15 +184,42 @@ def _sample_bins(sites: DataFrame, lines: DataFrame) -> DataFrame:
         "sample_id", "bin", "n_cells", "mean_het")
 
 
+def _site_and_cell_sums(lines: DataFrame) -> DataFrame:
+    """One pass over distinct sites: sums per ``(file, sample column, bin)``.
+
+    Each row holds the cell count and heterozygosity sum of one sample column
+    in one bin, plus the site count and site heterozygosity sum (each site is
+    counted in its first column, or alone when it has no cells).  The table is
+    small, so it is checkpointed and both the population and the sample side
+    aggregate from it without reading the lines twice.
+    """
+    sites = _sites_with_hets(lines)
+    cells = sites.select("file_name", "bin", "het",
+                         F.posexplode_outer("cells").alias("sample_index", "cell"))
+    p = F.split("cell", ":")
+    parsed = cells.select(
+        "file_name", "bin", "het", F.col("sample_index").cast("bigint").alias("sample_index"),
+        (F.get(p, 2).try_cast("bigint") + F.get(p, 3).try_cast("bigint")).alias("count_a"),
+        (F.get(p, 4).try_cast("bigint") + F.get(p, 5).try_cast("bigint")).alias("count_b"))
+    a, b = F.col("count_a"), F.col("count_b")
+    h = V.depth_het(a, b, a + b)
+    first = F.col("sample_index").isNull() | (F.col("sample_index") == 0)
+    sums = parsed.groupBy("file_name", "sample_index", "bin").agg(
+        F.count(h).alias("_n"), F.sum(h).alias("_s"),
+        F.count_if(first).alias("_sites"), F.sum(F.when(first, F.col("het"))).alias("_site_het"))
+    return checkpointed(sums)
+
+
 def sample_het_bin_pairs(lines: DataFrame) -> DataFrame:
     """Regression points of Fws: ``sample_id, bin, h_sample, h_pop``.
 
     Only bins present on both sides give a row.
     """
-    sites = _sites_with_hets(lines)
-    pop = _het_by_bin(sites.select("bin", "het")).select(
-        "bin", F.col("mean_het").alias("h_pop"))
-    samples = _sample_bins(sites, lines)
+    sums = _site_and_cell_sums(lines)
+    pop = sums.groupBy("bin").agg(F.sum("_sites").alias("n"), F.sum("_site_het").alias("s")) \
+        .filter(F.col("n") > 0).select("bin", (F.col("s") / F.col("n")).alias("h_pop"))
+    per_file = sums.filter(F.col("sample_index").isNotNull() & (F.col("_n") > 0))
+    samples = _name_and_merge(per_file, lines, ["bin"])
     return samples.join(pop, "bin").select(
         "sample_id", "bin", F.col("mean_het").alias("h_sample"), "h_pop")
 
