@@ -40,9 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="hapflow-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
