@@ -8,7 +8,6 @@ DuckDB SQL for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hapflow.operators import calls as C
 from hapflow.sources import vcf as S
