@@ -85,6 +85,11 @@ def scan_ihh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Z.scan_ihh(_panel(spark, tables_dir))
 
 
+def ihs_selection_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrated haplotype score per cohort and marker, standardised by frequency bin."""
+    return Z.ihs(checkpointed(Z.scan_ihh(_panel(spark, tables_dir))))
+
+
 def rsb_selection_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rsb between the two cohorts, per marker."""
     return Z.rsb(Z.scan_ies(_panel(spark, tables_dir)))

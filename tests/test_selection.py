@@ -132,3 +132,28 @@ def test_profiles_match_brute_force(spark, scale):
                     checked += 1
     assert checked > 100
     panel.unpersist()
+
+
+def test_ihs_matches_pandas(spark):
+    import numpy as np
+
+    from hapflow.operators.persist import checkpointed
+
+    folder = tables_dir("sf0.001")
+    ihh_df = checkpointed(Z.scan_ihh(Hp._panel(spark, folder)))
+    got = Z.ihs(ihh_df).toPandas().set_index(["cohort", "snp_index"])
+    ihh = ihh_df.toPandas()
+    wide = ihh.pivot_table(index=["cohort", "snp_index"], columns="code", values="ihh")
+    freq = ihh[ihh.code == 2].set_index(["cohort", "snp_index"]).freq
+    ok = wide[(wide[1] > 0) & (wide[2] > 0)].copy()
+    ok["u"] = np.log(ok[1] / ok[2])
+    ok["b"] = np.minimum((freq.reindex(ok.index) * 20).astype(int), 19)
+    ok["want"] = ok.groupby(["cohort", "b"]).u.transform(lambda u: (u - u.mean()) / u.std(ddof=1))
+    assert len(got) == len(ok) > 0
+    merged = got.join(ok[["u", "b", "want"]], how="inner")
+    assert len(merged) == len(ok)
+    assert np.allclose(merged.unstandardised, merged.u)
+    assert (merged.freq_bin == merged.b).all()
+    has = merged.want.notna()
+    assert has.any()
+    assert np.allclose(merged.ihs[has], merged.want[has])
