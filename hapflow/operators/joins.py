@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       persist: bool = True) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The table is persisted and counted first, so the decision is based on its
-    real size.  Above the limit it is returned unmarked and Spark plans a
-    shuffle join instead.
+    The table is counted first, so the decision is based on its real size;
+    with ``persist`` it is cached so the count and the join read it once
+    (callers that run repeatedly, such as a streaming batch, pass
+    ``persist=False``).  Above the limit it is returned unmarked and Spark
+    plans a shuffle join instead.
     """
-    df = df.persist()
+    if persist:
+        df = df.persist()
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

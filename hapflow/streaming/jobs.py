@@ -140,7 +140,8 @@ def stream_vcf_to_calls_table(spark: SparkSession, source: str, out_dir: str,
             F.min_by(F.struct("line_no", "samples"), "line_no").alias("h")).select(
             "file_name", "h.line_no", "h.samples")
         headers.write(known, batch_id)
-        known = broadcast_if_small(headers.read_before(batch_id + 1).select("file_name", "samples"))
+        known = broadcast_if_small(headers.read_before(batch_id + 1).select("file_name", "samples"),
+                                   persist=False)
 
         f = F.col("fields")
         arrived = data_lines(batch).select(
