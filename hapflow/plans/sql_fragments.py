@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the SQL statements of the jobs.
 
 Each job module states what it computes as one SQL query over tables named
 like the inputs (``vcf_lines``, ``genotypes``, ...).  Tests run those queries
