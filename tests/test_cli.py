@@ -93,3 +93,39 @@ def test_exported_files_read_back(spark, scratch):
     back = scan_cohort_index_list(lines)
     expect = cohorts.cohort_index_files_job(spark, d).select("cohort", "sample_index")
     assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
+
+
+def test_count_load_and_regression_jobs(spark, scratch, capsys):
+    import json
+
+    d = tables_dir("odd")
+    cli.main(["count-genotype-records", "--genotypes", f"{d}/genotypes.parquet", "--out", scratch])
+    cli.main(["load-genotypes", "--genotypes", f"{d}/genotypes.parquet", "--out", scratch])
+    cli.main(["count-lines-containing", "--input", f"{d}/vcf_lines.parquet", "--out", scratch])
+    cli.main(["people-regression", "--people", f"{d}/people.parquet", "--out", scratch])
+    reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()
+               if line.startswith("{")]
+    total = spark.read.parquet(f"{d}/genotypes.parquet").count()
+    assert reports[0] == {"n": total}
+    assert reports[1]["valid"] + reports[1]["invalid"] == total and reports[1]["invalid"] > 0
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantine.filter("reason IS NULL").count() == 0
+    assert set(reports[2]) == {"a", "b"}
+    people = spark.read.parquet(f"{d}/people.parquet").count()
+    assert reports[3]["n_train"] + reports[3]["n_test"] == people and reports[3]["rmse"] > 0
+
+
+def test_streaming_bins_job_writes_versions(spark, scratch):
+    d = tables_dir("sf0.001")
+    cli.main(["stream-het-bins", "--source", f"{d}/vcf_lines.parquet", "--out", scratch])
+    versions = glob.glob(os.path.join(scratch, "bins", "v=*"))
+    assert versions
+    got = spark.read.parquet(sorted(versions)[-1]).orderBy("bin").collect()
+    want = diversity_bins(spark, d)
+    assert [(r.bin, r.n_sites) for r in got] == [(r.bin, r.n_sites) for r in want]
+
+
+def diversity_bins(spark, d):
+    from hapflow.plans import diversity
+
+    return diversity.population_het_by_maf_bin_job(spark, d).orderBy("bin").collect()
