@@ -101,3 +101,21 @@ def test_annotation_store_ignores_arrival_order(spark, dirs):
     want = latest_per_key(raw.withColumnRenamed("key", "id")).select(*UPSERT_COLUMNS)
     assert _bag(got) == _bag(want)
     assert got.count() == raw.select("key").distinct().count()
+
+
+def test_replayed_batch_rewrites_only_its_own_version(spark, dirs):
+    from pyspark.sql import types as T
+
+    from hapflow.streaming.tables import VersionedTable
+
+    _, out = dirs
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = VersionedTable(spark, f"{out}/t", schema)
+    assert table.read_latest().count() == 0
+    table.write(spark.createDataFrame([(1, 10)], schema), 0)
+    table.write(spark.createDataFrame([(1, 10), (2, 20)], schema), 1)
+    table.write(spark.createDataFrame([(1, 11), (2, 20)], schema), 1)
+    assert table.versions() == [0, 1]
+    assert sorted(table.read_latest().collect()) == [(1, 11), (2, 20)]
+    assert table.read_before(1).collect() == [(1, 10)]
+    assert table.read_before(0).count() == 0
