@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit under which a dimension table (sample lists, file headers, block
-# offsets) is broadcast instead of shuffled.
+# Row limit under which a dimension table with narrow rows (sample lists, block
+# offsets, per-file counts) is broadcast instead of shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Row limit for per-file header rows, which carry the names of all samples
+# (about a kilobyte per file for a hundred samples).
+HEADER_ROW_LIMIT = 50_000
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                        persist: bool = True) -> DataFrame:
