@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapflow.llm.bit_sliced_index import top_k_inner_product
+from hapflow.llm.chosen_path_join import similar_texts
 from hapflow.llm.exact_copies import exact_copy_groups
 from hapflow.llm.language_id import identify_languages, train_language_model
 from hapflow.llm.licence_scan import scan_licences
 from hapflow.llm.mixing import mix_sources, word_count
 from hapflow.llm.packing import pack_documents
+from hapflow.llm.page_templates import extract_main_text
+from hapflow.llm.repeated_passages import remove_repeated_passages
 from hapflow.llm.shard_table import place_on_shards
 from hapflow.operators.persist import checkpointed
 from hapflow.sources.tables import read_table
@@ -67,3 +70,19 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of a document that names its licence, with the licence's family."""
     return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its number of characters."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates and the number of links of every document."""
+    return similar_texts(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document remains without passages of 100 bytes seen earlier."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")

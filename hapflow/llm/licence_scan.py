@@ -10,6 +10,7 @@ is confirmed is reported as ``unknown``.  All steps are Spark columns and Spark
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -63,6 +64,16 @@ def paragraphs_of(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
         "paragraph", "value")).where(F.col("value").rlike(r"\p{L}"))
 
 
+def may_name_licence(value: Column) -> Column:
+    """Whether the text holds 'licence' in some form or any word of a licence's name.
+
+    Other lines share no word with what the classifier has learned to be a licence.
+    """
+    named = {w for names in LICENCE_NAMES.values() for name in names
+             for w in re.findall(r"\w+", name.lower()) if not w.isdigit()}
+    return F.lower(value).rlike(rf"\b(?:licen[sc]\w*|{'|'.join(sorted(named))})\b")
+
+
 def notices(docs: DataFrame) -> DataFrame:
     """Training notices ``value`` with their family's ``label`` (from 1)."""
     families = [F.struct(F.lit(float(i)).alias("label"), F.lit(name).alias("name"))
@@ -85,7 +96,7 @@ def confirmation(words: Column, label: Column) -> Column:
 
 def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                   sample_docs: int = 400, sample_paragraphs: int = 3000,
-                  features: int = 1 << 14, confirmed_from: float = 0.75) -> DataFrame:
+                  features: int = 1 << 12, confirmed_from: float = 0.75) -> DataFrame:
     """One row per licence notice in ``docs``.
 
     Columns: the id column, paragraph (line number from 0), licence (a family or ``unknown``),
@@ -105,7 +116,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     training = training.unionByName(docs.sparkSession.range(1).select(
         F.explode(F.array(*common)).alias("value"), F.lit(0.0).alias("label")))
     model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3).fit(
-        with_features(checkpointed(training), features).select("features", "label"))
+        with_features(checkpointed(training.coalesce(1)), features).select("features", "label"))
 
     def classified(paragraphs: DataFrame) -> DataFrame:
         p = vector_to_array("probability")
@@ -114,7 +125,8 @@ def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
 
     ordinary = classified(plain.where("half = 1")).agg(F.max("score")).first()[0] or 0.0
     threshold = min(0.9, max(0.5, ordinary))
-    found = classified(paragraphs_of(docs, text_col, id_col)).where(F.col("score") > threshold)
+    lines = paragraphs_of(docs, text_col, id_col).where(may_name_licence(F.col("value")))
+    found = classified(lines).where(F.col("score") > threshold)
     families = F.slice("p", 2, len(LICENCE_NAMES))
     best = F.array_position(families, F.array_max(families))
     similarity = confirmation(F.col("words"), F.col("best"))
