@@ -196,8 +196,11 @@ def _cut_snippets(width: int):
 
 
 def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", width: int = 100,
-                   common_from: int = 500) -> DataFrame:
-    """Windows that also start earlier, as ``id``, ``start`` and ``n`` consecutive window starts."""
+                   common_from: int = 8000) -> DataFrame:
+    """Windows that also start earlier, as ``id``, ``start`` and ``n`` consecutive window starts.
+
+    From ``common_from`` different texts on (about a megabyte), a key is too large for one sort.
+    """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     runs = texts.mapInPandas(_find_runs(width), RUN)
