@@ -20,6 +20,9 @@ from hapflow.operators import heterozygosity as H
 from hapflow.operators import records as R
 from hapflow.operators import regression as M
 from hapflow.operators.conform import conform_table
+from hapflow.operators.haplotypes import read_haplotype_panel
+from hapflow.operators.homozygosity import rsb, scan_ies
+from hapflow.operators.persist import checkpointed
 from hapflow.session import build_session
 from hapflow.sources import samples as Sm
 from hapflow.sources.genotypes import load_genotypes_validated, read_genotypes
@@ -50,6 +53,21 @@ def fws(spark, a):
     write_keyed_table(table, ["sample_id"], f"{a.out}/fws")
 
 
+def fws_by_sample_file(spark, a):
+    """Fws of samples with VCFs of their own against a population VCF -> <out>/fws."""
+    table = H.fws_by_sample_file(read_vcf_lines(spark, a.sample_vcf), read_vcf_lines(spark, a.vcf_lines))
+    write_keyed_table(table, ["sample_id"], f"{a.out}/fws")
+
+
+def selection_scan(spark, a):
+    """Rsb between two named cohorts, from exported haplotype files -> <out>/rsb."""
+    first, second = a.cohorts
+    panel = read_haplotype_panel(spark, a.haplotypes[0], a.snp_map, first, a.chrom).unionByName(
+        read_haplotype_panel(spark, a.haplotypes[1], a.snp_map, second, a.chrom))
+    table = rsb(scan_ies(checkpointed(panel)), first, second)
+    write_keyed_table(table, ["snp_index"], f"{a.out}/rsb")
+
+
 def fws_file_pair(spark, a):
     """Fws with one VCF as sample and population file -> <out>/fws_file_pair."""
     table = H.fws_file_pair_compat(read_vcf_lines(spark, a.vcf_lines))
@@ -171,6 +189,8 @@ def annotations_store(spark, a):
 JOBS = {
     "population-het-bins": (population_het_bins, ["vcf_lines"]),
     "fws": (fws, ["vcf_lines"]),
+    "fws-by-sample-file": (fws_by_sample_file, ["sample_vcf", "vcf_lines"]),
+    "selection-scan": (selection_scan, ["haplotypes", "snp_map", "cohorts", "chrom"]),
     "fws-file-pair": (fws_file_pair, ["vcf_lines"]),
     "cohort-index-files": (cohort_index_files, ["sample_sheet", "cohort_files"]),
     "vcf-to-haplotype-files": (vcf_to_haplotype_files,
@@ -192,6 +212,10 @@ JOBS = {
 }
 
 _OPTIONS = {
+    "sample_vcf": dict(required=True, nargs="+", help="VCF lines table or files of single samples"),
+    "haplotypes": dict(required=True, nargs=2, help="haplotype files of the two cohorts"),
+    "snp_map": dict(required=True, help="marker map of the haplotype files"),
+    "cohorts": dict(required=True, nargs=2, help="names of the two cohorts"),
     "vcf_lines": dict(required=True, nargs="+", help="VCF lines table (Parquet) or VCF files"),
     "sample_sheet": dict(required=True, help="sample sheet lines table (Parquet)"),
     "cohort_files": dict(required=True, help="cohort list lines table (Parquet)"),

@@ -188,23 +188,6 @@ def cell_codes(cell: Column) -> Column:
     return F.struct(allele_code(a1).alias("code1"), allele_code(a2).alias("code2"))
 
 
-# The older cell pattern: a slash genotype followed by a colon, found anywhere.
-COMPAT_GENOTYPE_PATTERN = "([^/]+)/([^:]+):"
-
-
-def _parse_int_code(text: Column) -> Column:
-    """Code of an allele parsed as a signed integer (0 gives 1, 1 gives 2)."""
-    number = F.when(text.rlike("^[+-]?[0-9]{1,9}$"), text.try_cast("int"))
-    return F.when(number == 0, F.lit(1)).when(number == 1, F.lit(2)).otherwise(F.lit(0))
-
-
-def cell_codes_compat(cell: Column) -> Column:
-    """struct(code1, code2) by the older pattern; a miss gives codes 0 and 0."""
-    g1 = F.regexp_extract(cell, COMPAT_GENOTYPE_PATTERN, 1)
-    g2 = F.regexp_extract(cell, COMPAT_GENOTYPE_PATTERN, 2)
-    return F.struct(_parse_int_code(g1).alias("code1"), _parse_int_code(g2).alias("code2"))
-
-
 def cell_read_counts(cell: Column) -> Column:
     """struct(count_a, count_b, depth) from the colon fields of a cell.
 
@@ -221,18 +204,6 @@ def cell_read_counts(cell: Column) -> Column:
                     (count_a + count_b).alias("depth"))
 
 
-def cells_read_counts(cells: Column) -> Column:
-    """``struct(count_a, count_b)`` per cell of an array of cells.
-
-    Computed in two stages (split, then sum) so that each cell is split once;
-    a count is null when one of its two fields is not an integer.
-    """
-    parts = F.transform(cells, lambda c: F.split(c, ":"))
-    return F.transform(parts, lambda p: F.struct(
-        (F.get(p, 2).try_cast("bigint") + F.get(p, 3).try_cast("bigint")).alias("count_a"),
-        (F.get(p, 4).try_cast("bigint") + F.get(p, 5).try_cast("bigint")).alias("count_b")))
-
-
 def depth_maf(count_a: Column, count_b: Column, depth: Column) -> Column:
     """Within-sample minor allele frequency; null when depth is 0 or null."""
     return F.when(depth > 0, F.least(count_a, count_b) / depth)

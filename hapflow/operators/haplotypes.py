@@ -14,13 +14,17 @@ from hapflow.functions import vcf as V
 from hapflow.operators.joins import broadcast_if_small
 from hapflow.operators.lines import DIGEST, with_digest
 from hapflow.operators.numbering import dense_index
+from hapflow.operators.persist import checkpointed
 from hapflow.operators.records import haplotype_line
 from hapflow.sources.samples import rank_members
 from hapflow.sources.vcf import data_lines
 
 
-def snp_sites(lines: DataFrame, with_cells: bool = False) -> DataFrame:
-    """Distinct SNP data lines with an integer position.
+def snp_sites(lines: DataFrame, with_cells: bool = False, chrom: str | None = None,
+              across_files: bool = False) -> DataFrame:
+    """Distinct SNP data lines with an integer position, of one chromosome if named.
+
+    A repeated line counts once in each file, or once in all with ``across_files``.
 
     Columns: ``file_name, _digest, contig, chrom, pos, ref, alt`` and, with
     ``with_cells``, the sample ``cells``.
@@ -32,9 +36,21 @@ def snp_sites(lines: DataFrame, with_cells: bool = False) -> DataFrame:
             V.as_long(V.field(f, 1)).alias("pos"), ref.alias("ref"), alt.alias("alt")]
     if with_cells:
         cols.append(V.sample_cells(f).alias("cells"))
-    sites = d.filter(V.is_snp_site(ref, alt)).select(*cols)
-    sites = sites.dropDuplicates(["file_name", DIGEST]).filter(F.col("pos").isNotNull())
-    return sites.withColumn("chrom", V.short_chrom_name("contig"))
+    sites = d.filter(V.is_snp_site(ref, alt)).select(*cols).filter(F.col("pos").isNotNull())
+    sites = sites.withColumn("chrom", V.short_chrom_name("contig"))
+    if chrom is not None:
+        sites = sites.filter(F.col("chrom") == chrom)
+    return sites.dropDuplicates([DIGEST] if across_files else ["file_name", DIGEST])
+
+
+def member_cells(markers: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
+    """One row per marker and cell position, for every position that a member has.
+
+    A line that ends early gives empty cells, which code as missing.
+    """
+    width = F.coalesce(members.agg(F.max("sample_index") + 1).scalar(), F.lit(0)).cast("int")
+    missing = F.array_repeat(F.lit(""), F.greatest(width - F.size("cells"), F.lit(0)))
+    return markers.select(*keys, F.posexplode(F.concat("cells", missing)).alias("sample_index", "cell"))
 
 
 def index_markers(sites: DataFrame) -> DataFrame:
@@ -94,8 +110,7 @@ def haplotype_panel(lines: DataFrame, members: DataFrame) -> DataFrame:
     markers = index_markers(snp_sites(lines, with_cells=True))
     ranked = broadcast_if_small(rank_members(
         members.select("cohort", "sample_index", "sample_id"), "sample_index"))
-    cells = markers.select("chrom", "pos", "snp_index",
-                           F.posexplode("cells").alias("sample_index", "cell"))
+    cells = member_cells(markers, members, "chrom", "pos", "snp_index")
     joined = cells.join(ranked, "sample_index").withColumn("c", V.cell_codes(F.col("cell")))
     phases = F.array(F.struct(F.lit(0).alias("phase"), F.col("c.code1").alias("code")),
                      F.struct(F.lit(1).alias("phase"), F.col("c.code2").alias("code")))
@@ -138,7 +153,7 @@ def _assemble(calls: DataFrame, order_col: str, rank: DataFrame) -> DataFrame:
 
 def chromosome_markers(lines: DataFrame, chrom: str, with_cells: bool = True) -> DataFrame:
     """SNP markers of one chromosome (short name), indexed by pos, ref and alt."""
-    sites = snp_sites(lines, with_cells=with_cells).filter(F.col("chrom") == chrom)
+    sites = snp_sites(lines, with_cells=with_cells, chrom=chrom, across_files=True)
     return dense_index(sites, ["pos"], index_col="marker_index",
                        tie_break=["ref", "alt", "file_name", DIGEST])
 
@@ -149,10 +164,10 @@ def vcf_to_haplotypes(lines: DataFrame, members: DataFrame, chrom: str) -> tuple
     Returns ``(haplotypes, snp_map)``: ``cohort, hap_id, sample_id, line`` and
     ``marker_index, pos, line``.
     """
-    markers = chromosome_markers(lines, chrom).persist()
+    markers = checkpointed(chromosome_markers(lines, chrom))
     ranked = broadcast_if_small(rank_members(
         members.select("cohort", "sample_index", "sample_id"), "sample_index"))
-    cells = markers.select("marker_index", F.posexplode("cells").alias("sample_index", "cell"))
+    cells = member_cells(markers, members, "marker_index")
     calls = cells.join(ranked.select("cohort", "sample_index"), "sample_index") \
         .withColumn("c", V.cell_codes(F.col("cell"))).select(
         "cohort", "sample_index", "marker_index",
@@ -164,62 +179,6 @@ def vcf_to_haplotypes(lines: DataFrame, members: DataFrame, chrom: str) -> tuple
     return haps, snp_map
 
 
-# Scala 2.10 immutable.HashMap spreads an Int key's hash with these shifts
-# (improve), then orders entries by 5-bit slices of the result, lowest first.
-_MASK32 = 0xFFFFFFFF
-
-
-def _u32(c: Column) -> Column:
-    return c.bitwiseAND(F.lit(_MASK32))
-
-
-def scala_hash_order(key: Column) -> Column:
-    """Sort key reproducing the iteration order of an Int-keyed Scala hash map.
-
-    The spread hash is read in 5-bit slices from the lowest bits, the first
-    slice most significant.  Valid for maps of more than four entries (smaller
-    ones keep insertion order).
-    """
-    x = _u32(key.cast("bigint"))
-    h = _u32(x + _u32(F.bitwise_not(F.shiftleft(x, 9))))
-    h = h.bitwiseXOR(F.shiftright(h, 14))
-    h = _u32(h + _u32(F.shiftleft(h, 4)))
-    h = h.bitwiseXOR(F.shiftright(h, 10))
-    order = F.lit(0).cast("bigint")
-    for s in range(0, 35, 5):
-        order = order * 32 + F.shiftright(h, s).bitwiseAND(F.lit(31))
-    return order
-
-
-def vcf_to_haplotypes_compat(lines: DataFrame, cohort_indices: DataFrame) -> DataFrame:
-    """Haplotype lines the older way, for comparison with its files.
-
-    Lines with '#' anywhere are dropped, the inverted site filter applies, SNPs
-    are numbered in file order, sample cells start at field 15 and are coded by
-    the older pattern, and samples follow hash-map order.  ``cohort_indices``
-    holds ``(cohort, sample_index)``.  Columns: ``cohort, hap_id, line``.
-    """
-    d = data_lines(lines, compat=True)
-    f = F.col("fields")
-    kept = d.filter(V.is_snp_site_compat(V.field(f, 3), V.field(f, 4))).select(
-        "file_name", "line_no", V.sample_cells(f, first=15).alias("cells"))
-    indexed = dense_index(kept, ["file_name", "line_no"], index_col="snp_index")
-    cells = indexed.select("snp_index", F.posexplode("cells").alias("sample_index", "cell"))
-    members = broadcast_if_small(cohort_indices.select("cohort", "sample_index").distinct())
-    calls = cells.join(members, "sample_index").select(
-        "cohort", "sample_index", "snp_index",
-        V.cell_codes_compat(F.col("cell")).alias("c")).select(
-        "cohort", "sample_index", "snp_index", F.col("c.code1").alias("code1"),
-        F.col("c.code2").alias("code2"))
-    present = calls.select("cohort", "sample_index").distinct()
-    size = F.count(F.lit(1)).over(Window.partitionBy("cohort"))
-    present = present.withColumn("_order", F.when(size > 4, scala_hash_order(F.col("sample_index")))
-                                 .otherwise(F.col("sample_index")))
-    rank = rank_members(present, "_order").withColumn(
-        "sample_id", F.col("sample_index").cast("string")).drop("_order")
-    return _assemble(calls, "snp_index", rank).select("cohort", "hap_id", "line")
-
-
 def read_haplotype_panel(spark, hap_path: str, map_path: str, cohort: str,
                          chrom: str) -> DataFrame:
     """Long panel of one cohort from a haplotype file and its marker map.

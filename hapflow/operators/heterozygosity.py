@@ -231,6 +231,42 @@ def fws_per_sample(lines: DataFrame) -> DataFrame:
                       (F.lit(1.0) - slope).alias("fws"))
 
 
+def fws_by_sample_file(sample_lines: DataFrame, population_lines: DataFrame) -> DataFrame:
+    """Fws from each sample's own VCF against the population's.
+
+    A sample line counts in the frequency bins of the population's lines at its CHROM and POS;
+    its own allele frequency, unfolded, gives its heterozygosity.  The sample is the first
+    one named in its file's '#CHROM' line.  Population lines are reduced to their number per
+    position and bin before the join, so repeated positions multiply nothing.
+    Columns: ``sample_id, n_sites, n_bins, slope, fws``.
+    """
+    def place(fields: Column) -> list[Column]:
+        return [V.field(fields, 0).alias("chrom"), V.as_long(V.field(fields, 1)).alias("pos")]
+
+    population = with_digest(data_lines(population_lines))
+    maf = V.fold_maf(V.info_af(_info(population)))
+    population = first_copies(population.select(
+        "file_name", DIGEST, *place(F.col("fields")), V.frequency_bin(maf).alias("bin"),
+        V.expected_het(maf).alias("het")).filter(F.col("bin").isNotNull()))
+    per_place = checkpointed(population.groupBy("chrom", "pos", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("het").alias("het")))
+    h_pop = per_place.groupBy("bin").agg((F.sum("het") / F.sum("n")).alias("h_pop"))
+    own = with_digest(data_lines(sample_lines))
+    own = first_copies(own.select(
+        "file_name", DIGEST, *place(F.col("fields")),
+        V.expected_het(V.info_af(_info(own))).alias("own_het")).filter(F.col("own_het").isNotNull()))
+    names = scan_vcf_sample_columns(sample_lines).filter(F.col("sample_index") == 0)
+    bins = (own.join(per_place.drop("het"), ["chrom", "pos"])
+            .groupBy("file_name", "bin").agg(F.sum("n").alias("n"), F.sum(F.col("own_het") * F.col("n")).alias("s"))
+            .join(names, "file_name").groupBy("sample_id", "bin")
+            .agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("h_sample")))
+    x, y = F.col("h_pop"), F.col("h_sample")
+    fits = bins.join(h_pop, "bin").groupBy("sample_id").agg(
+        F.sum("n").alias("n_sites"), F.count(F.lit(1)).alias("n_bins"),
+        F.try_divide(F.sum(x * y), F.sum(x * x)).alias("slope"))
+    return fits.select("*", (1 - F.col("slope")).alias("fws"))
+
+
 def fws_fit_gradient_descent(lines: DataFrame, iterations: int = 100,
                              step_size: float = 1.0) -> DataFrame:
     """Fws from a gradient-descent fit of h_sample on h_pop without intercept.

@@ -37,8 +37,8 @@ def people_features(people: DataFrame) -> DataFrame:
         rating = F.when(F.col("rating") == value, F.lit(score)).otherwise(rating)
     return people.select(
         "row_id", F.coalesce(rating, F.lit(OTHER_RATING_SCORE)).alias("f_rating"),
-        (F.col("income") / max_income).alias("f_income"),
-        (F.col("age") / max_age).alias("f_age"))
+        F.try_divide(F.col("income"), max_income).alias("f_income"),
+        F.try_divide(F.col("age").cast("double"), max_age).alias("f_age"))
 
 
 def ramp_labels(people: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def solve_weights(stats: DataFrame, k: int, ridge: float = 0.0) -> DataFrame:
 
     Solves ``(X'X / m + ridge I) w = X'y / m`` by Cholesky.  The steps are
     composed as column expressions and evaluated in one projection of the
-    one-row statistics.  Columns: ``w_0 .. w_{k-1}``.
+    one-row statistics; they are null when features are collinear.  Columns: ``w_0 .. w_{k-1}``.
     """
     m = F.col("m").cast("double")
     a = {(i, j): F.col(_a(i, j)) / m + (F.lit(ridge) if i == j else F.lit(0.0))
@@ -94,7 +94,8 @@ def solve_weights(stats: DataFrame, k: int, ridge: float = 0.0) -> DataFrame:
         diag = a[(j, j)]
         for p in range(j):
             diag = diag - low[(j, p)] * low[(j, p)]
-        low[(j, j)] = F.sqrt(diag)
+        # A diagonal that all but vanishes means collinear features: no weights.
+        low[(j, j)] = F.when(diag > a[(j, j)] * 1e-12, F.sqrt(diag))
         for i in range(j + 1, k):
             off = a[(j, i)]
             for p in range(j):

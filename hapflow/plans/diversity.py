@@ -75,6 +75,12 @@ def fws_per_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.fws_per_sample(_lines(spark, tables_dir))
 
 
+def fws_by_sample_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fws of every sample with a VCF of its own, against the population's VCF."""
+    return H.fws_by_sample_file(
+        read_vcf_lines(spark, table_path(tables_dir, "sample_vcf_lines")), _lines(spark, tables_dir))
+
+
 def fws_fit_gradient_descent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fws from a 100-step gradient-descent fit per sample."""
     return H.fws_fit_gradient_descent(_lines(spark, tables_dir))

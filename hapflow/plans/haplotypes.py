@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hapflow.operators import haplotypes as Hp
 from hapflow.operators import homozygosity as Z
 from hapflow.operators.persist import checkpointed
-from hapflow.plans.cohorts import cohort_index_files_compat_job, cohort_members
+from hapflow.plans.cohorts import cohort_members
 from hapflow.sources.tables import table_path
 from hapflow.sources.vcf import read_vcf_lines
 
@@ -53,12 +53,6 @@ def vcf_to_haplotype_files_job(spark: SparkSession, tables_dir: str,
     return haps
 
 
-def vcf_to_haplotype_files_compat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Haplotype lines the older way, for comparison with its files."""
-    return Hp.vcf_to_haplotypes_compat(_lines(spark, tables_dir),
-                                       cohort_index_files_compat_job(spark, tables_dir))
-
-
 def ehhs_decay_profile_job(spark: SparkSession, tables_dir: str,
                            max_markers: int = Z.DEFAULT_MAX_MARKERS) -> DataFrame:
     """EHHS between each focal marker and its neighbours, per cohort."""

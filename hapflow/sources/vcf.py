@@ -54,6 +54,8 @@ def spread(df: DataFrame) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line of text files, numbered from 1 in each file.
 
+    ``file_name`` is the full path: folders may hold files of the same name.
+
     A text split is read by one task in file order, so inside a split the
     monotonically increasing id is consecutive: a line's number within its
     split is its id minus the split's smallest id.  A split's offset within its
@@ -62,7 +64,6 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     raw = (spark.read.text(list(paths))
            .select(F.col("value"),
-                   F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_id")))
@@ -75,7 +76,7 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     numbered = raw.join(broadcast_if_small(splits), ["_path", "_split"])
     return numbered.select(
         F.col("_id").alias("line_id"),
-        F.col("file_name"),
+        F.col("_path").alias("file_name"),
         (F.col("_off") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         F.col("value"))
 

@@ -45,3 +45,24 @@ def test_gradient_descent_fws_matches_loop(spark):
             w -= 1.0 / np.sqrt(i) * float(np.mean((w * x - y) * x))
         assert got[sample].weight == pytest.approx(w, rel=1e-9, abs=1e-12)
         assert got[sample].fws == pytest.approx(1 - w, rel=1e-9, abs=1e-12)
+
+
+def test_fws_from_a_sample_file_and_a_population_file(spark):
+    # Made-up lines: one sample, two population sites, the second repeated with another ALT.
+    from hapflow.operators.heterozygosity import fws_by_sample_file
+
+    def lines(name, rows):
+        head = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1"
+        values = [head] + [f"c1\t{pos}\t.\tA\t{alt}\t.\t.\tAF={af}\tGT\t0/1" for pos, alt, af in rows]
+        return spark.createDataFrame([(i, name, i, v) for i, v in enumerate(values)],
+                                     "line_id long, file_name string, line_no long, value string")
+
+    own = lines("S1.vcf", [(1, "C", 0.9), (2, "C", 0.5), (9, "C", 0.5)])
+    population = lines("all.vcf", [(1, "C", 0.22), (2, "C", 0.41), (2, "G", 0.43)])
+    het = lambda p: 1 - (p * p + (1 - p) ** 2)
+    x = [het(0.22), (het(0.41) + het(0.43)) / 2]
+    y = [het(0.9), het(0.5)]
+    slope = sum(a * b for a, b in zip(x, y)) / sum(a * a for a in x)
+    (row,) = fws_by_sample_file(own, population).collect()
+    assert (row.sample_id, row.n_sites, row.n_bins) == ("S1", 3, 2)
+    assert abs(row.slope - slope) < 1e-9 and abs(row.fws - 1 + slope) < 1e-9

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hapflow.operators.haplotypes import haplotype_panel, vcf_to_haplotypes
 from hapflow.plans import haplotypes as Hp
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
@@ -24,33 +25,32 @@ def test_matches_reference_sql(spark, scale, job, sql):
     assert assert_same_rows(job(spark, folder), sql, folder) > 0
 
 
-def test_scala_hash_order_of_small_ints(spark):
-    from pyspark.sql import functions as F
+# Made-up VCF lines: the second data line ends before the second sample's cell.
+SHORT_LINES = [
+    ("a.vcf", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS0\tS1"),
+    ("a.vcf", "Pfk3_07_v2\t10\t.\tA\tC\t.\t.\t.\tGT\t0/1\t1/1"),
+    ("a.vcf", "Pfk3_07_v2\t20\t.\tG\tT\t.\t.\t.\tGT\t1/1"),
+    ("a.vcf", "Pfk3_07_v2\t30\t.\tG\tT\t.\t.\t.\tGT\t0/0\t1/1"),
+    ("b.vcf", "Pfk3_07_v2\t10\t.\tA\tC\t.\t.\t.\tGT\t0/1\t1/1"),
+]
 
-    from hapflow.operators.haplotypes import scala_hash_order
 
-    def improve(h):
-        m = 0xFFFFFFFF
-        h = (h + (~(h << 9) & m)) & m
-        h ^= h >> 14
-        h = (h + ((h << 4) & m)) & m
-        return h ^ (h >> 10)
+def _short(spark):
+    lines = spark.createDataFrame([(i, f, i, v) for i, (f, v) in enumerate(SHORT_LINES)],
+                                  "line_id long, file_name string, line_no long, value string")
+    members = spark.createDataFrame([("pop", 0, "S0"), ("pop", 1, "S1")],
+                                    "cohort string, sample_index long, sample_id string")
+    return lines, members
 
-    keys = list(range(0, 60)) + [1000, 123456]
-    want = sorted(keys, key=lambda k: [(improve(k) >> s) & 31 for s in range(0, 35, 5)])
-    df = spark.createDataFrame([(k,) for k in keys], "k int")
-    got = [r.k for r in df.orderBy(scala_hash_order(F.col("k"))).collect()]
-    assert got == want
 
+def test_absent_cells_are_missing_codes_and_keep_their_place(spark):
+    haps, markers = vcf_to_haplotypes(*_short(spark), "7")
+    codes = {r.hap_id: r.line.split()[1:] for r in haps.collect()}
+    assert markers.count() == 3  # the line that both files hold is one marker
+    assert codes == {0: ["1", "2", "1"], 1: ["2", "2", "1"], 2: ["2", "0", "2"], 3: ["2", "0", "2"]}
 
-def test_compat_haplotype_lines_have_one_code_per_kept_line(spark):
-    from hapflow.plans import haplotypes as Hp
 
-    folder = tables_dir("sf0.001")
-    n_kept = Hp.vcf_snp_map_compat_job(spark, folder).count()
-    rows = Hp.vcf_to_haplotype_files_compat_job(spark, folder).collect()
-    assert rows
-    for r in rows:
-        parts = r.line.split(" ")
-        assert int(parts[0]) == r.hap_id and parts[-1] == ""
-        assert len(parts) - 2 <= n_kept
+def test_panel_has_every_haplotype_at_every_marker(spark):
+    panel = haplotype_panel(*_short(spark))
+    assert panel.count() == 4 * 4
+    assert panel.filter("hap_id = 2 and pos = 20").first().code == 0

@@ -78,3 +78,14 @@ def test_gradient_descent_matches_per_row_loop(spark):
         w = w - 1.0 / np.sqrt(i) * grad
     for name, v in zip(M.FEATURES, w):
         assert got[name] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def test_zero_maxima_and_collinear_features_give_nulls(spark):
+    from hapflow.operators import regression as R
+
+    people = spark.createDataFrame([(1, "A", 0.0, 0), (2, "B", 0.0, 0)],
+                                   "row_id long, rating string, income double, age int")
+    assert all(r.f_income is None and r.f_age is None for r in R.people_features(people).collect())
+    same = spark.createDataFrame([(0.5, 0.2, 0.2, 0.1), (0.7, 0.4, 0.4, 0.3), (0.3, 0.9, 0.9, 0.5)],
+                                 "f_rating double, f_income double, f_age double, label double")
+    assert None in list(R.solve_weights(R.sufficient_statistics(same), 3).first())

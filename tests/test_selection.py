@@ -38,7 +38,7 @@ def test_ehhs_around_focal_marker(spark):
 
 
 def test_ies_and_rsb(spark):
-    ies = Z.scan_ies(_panel(spark), max_markers=4)
+    ies = Z.scan_ies(_panel(spark))
     got = {(r.cohort, r.snp_index): r.ies for r in ies.collect()}
     expected = {"pop1": [525, 500, 683.333333, 630, 600],
                 "pop2": [100, 308.333333, 416.666667, 525, 316.666667]}
@@ -53,7 +53,7 @@ def test_ies_and_rsb(spark):
 
 
 def test_swapping_cohorts_negates_rsb(spark):
-    ies = Z.scan_ies(_panel(spark), max_markers=4)
+    ies = Z.scan_ies(_panel(spark))
     a = {r.snp_index: r.rsb for r in Z.rsb(ies, "pop1", "pop2").collect()}
     b = {r.snp_index: r.rsb for r in Z.rsb(ies, "pop2", "pop1").collect()}
     for k in a:
@@ -61,7 +61,7 @@ def test_swapping_cohorts_negates_rsb(spark):
 
 
 def test_ihh_per_core_allele(spark):
-    ihh = Z.scan_ihh(_panel(spark), max_markers=4).filter("snp_index = 2")
+    ihh = Z.scan_ihh(_panel(spark)).filter("snp_index = 2")
     got = {(r.cohort, r.code): r for r in ihh.collect()}
     assert got[("pop1", 1)].ihh == pytest.approx(866.666667, abs=1e-6)
     assert got[("pop1", 2)].ihh == pytest.approx(500, abs=1e-6)
@@ -157,3 +157,47 @@ def test_ihs_matches_pandas(spark):
     has = merged.want.notna()
     assert has.any()
     assert np.allclose(merged.ihs[has], merged.want[has])
+
+
+def _brute_ies(haps, positions, s, limit=0.05):
+    _, hom0 = _brute_hom(haps, s, s)
+    area, truncated = 0.0, False
+    for step in (1, -1):
+        last, t = 1.0, s + step
+        while 0 <= t < len(positions):
+            _, hom = _brute_hom(haps, min(s, t), max(s, t))
+            if hom is None:
+                break
+            area += (last + hom / hom0) / 2 * abs(positions[t] - positions[t - step])
+            last = hom / hom0
+            if last < limit:
+                break
+            t += step
+        truncated |= not (0 <= t < len(positions)) or hom is None
+    return area, truncated
+
+
+@pytest.mark.parametrize("block", [7, 32])
+def test_integrals_follow_long_curves_to_their_end(spark, block):
+    # Made-up haplotypes of 150 markers that differ at few of them, so curves decay slowly.
+    import random
+
+    rng = random.Random(5)
+    haps = [[2 if rng.random() < 0.01 else 1 for _ in range(150)] for _ in range(12)]
+    positions = [10 * i + i % 3 for i in range(150)]
+    panel = _panel(spark, {"pop": ["".join(map(str, h)) for h in haps]}, positions)
+    got = {r.snp_index: r for r in Z.scan_ies(panel, block=block).collect()}
+    assert len(got) == 150
+    for s in range(0, 150, 7):
+        area, truncated = _brute_ies(haps, positions, s)
+        assert got[s].ies == pytest.approx(area)
+        assert got[s].truncated == truncated
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 100, 4001])
+def test_median_is_exact(spark, n):
+    import statistics
+
+    values = [((i * 7919) % 1009) / 7 for i in range(n)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    assert Z.exact_median(df, "x") == pytest.approx(statistics.median(values))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from hapflow.plans import diversity as D
 from hapflow.sources.vcf import read_vcf_lines
@@ -31,7 +32,7 @@ def test_text_lines_keep_file_order_across_splits(spark, scratch):
     try:
         lines = read_vcf_lines(spark, paths)
         assert lines.rdd.getNumPartitions() > 2
-        got = lines.select("file_name", "line_no", "value")
+        got = lines.select(F.element_at(F.split("file_name", "/"), -1).alias("file_name"), "line_no", "value")
         want = spark.read.parquet(os.path.join(folder, "vcf_lines.parquet")).select(
             "file_name", "line_no", "value")
         assert got.count() == want.count()
@@ -48,4 +49,20 @@ def test_jobs_agree_on_text_and_table_input(spark, scratch):
     paths = _write_text_files(folder, scratch)
     from_text = population_het_by_maf_bin(read_vcf_lines(spark, paths))
     from_table = D.population_het_by_maf_bin_job(spark, folder)
-    assert sorted(from_text.collect()) == sorted(from_table.collect())
+    # Sums of floats depend on the order of the rows in their last digits.
+    rows = [sorted((r.bin, r.n_sites, round(r.mean_het, 12)) for r in df.collect())
+            for df in (from_text, from_table)]
+    assert rows[0] == rows[1]
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, scratch):
+    # Made-up single-line files: same name and position, different samples.
+    from hapflow.sources.vcf import scan_vcf_sample_columns
+
+    for folder, sample in (("x", "alice"), ("y", "bob")):
+        os.makedirs(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, "calls.vcf"), "w") as fh:
+            fh.write(f"#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\t{sample}\n")
+            fh.write("Pfk3_07_v2\t10\t.\tA\tC\t.\t.\tAF=0.5\tGT\t0/1\n")
+    lines = read_vcf_lines(spark, [f"{scratch}/x/calls.vcf", f"{scratch}/y/calls.vcf"])
+    assert {r.sample_id for r in scan_vcf_sample_columns(lines).collect()} == {"alice", "bob"}
