@@ -21,13 +21,14 @@ from hapflow.sources.vcf import data_lines
 
 
 def snp_sites(lines: DataFrame, with_cells: bool = False, chrom: str | None = None,
-              across_files: bool = False) -> DataFrame:
+              across_files: bool = False, with_key: bool = False) -> DataFrame:
     """Distinct SNP data lines with an integer position, of one chromosome if named.
 
     A repeated line counts once in each file, or once in all with ``across_files``.
 
     Columns: ``file_name, _digest, contig, chrom, pos, ref, alt`` and, with
-    ``with_cells``, the sample ``cells``.
+    ``with_cells``, the sample ``cells``; with ``with_key``, ``site_key`` is the
+    CHROM:POS:REF:ALT text under which annotations are stored.
     """
     d = with_digest(data_lines(lines))
     f = F.col("fields")
@@ -36,6 +37,8 @@ def snp_sites(lines: DataFrame, with_cells: bool = False, chrom: str | None = No
             V.as_long(V.field(f, 1)).alias("pos"), ref.alias("ref"), alt.alias("alt")]
     if with_cells:
         cols.append(V.sample_cells(f).alias("cells"))
+    if with_key:
+        cols.append(F.concat_ws(":", V.field(f, 0), V.field(f, 1), ref, alt).alias("site_key"))
     sites = d.filter(V.is_snp_site(ref, alt)).select(*cols).filter(F.col("pos").isNotNull())
     sites = sites.withColumn("chrom", V.short_chrom_name("contig"))
     if chrom is not None:

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 
 from hapflow.session import shared_dir
 
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as a step is written, and Python tasks get texts in batches of few rows,
+# as each batch is in memory several times over.
+STEP_CONF = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+             "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -23,12 +26,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     shared_dir(spark)
-    before = spark.conf.get(DROP_SHUFFLES, None)
-    spark.conf.set(DROP_SHUFFLES, "true")
+    before = {key: spark.conf.get(key, None) for key in STEP_CONF}
+    for key, value in STEP_CONF.items():
+        spark.conf.set(key, value)
     try:
         return df.select("*").checkpoint(eager=True)
     finally:
-        if before is None:
-            spark.conf.unset(DROP_SHUFFLES)
-        else:
-            spark.conf.set(DROP_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
