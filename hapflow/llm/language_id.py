@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapflow.llm.byte_arrays import chunks, encode, join_padded
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1_000
 PAD = b"    "
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -96,23 +97,23 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     likely than by chance, and never above the score that all but ``reject_share`` of the
     right predictions reach, so short but clean texts stay.
     """
-    usable = labelled.where(F.col(label_col).isNotNull() & has_letter(F.col(text_col)))
-    order = F.xxhash64(F.col(id_col))
-    picked = []
-    for (label,) in sorted(usable.select(label_col).distinct().collect()):
-        picked.append(usable.where(F.col(label_col) == label)
-                      .select(F.col(text_col).alias("text"), F.lit(label).alias("label"),
-                              order.alias("o")).orderBy("o", "text").limit(rows_per_language))
-    if not picked:
+    usable = labelled.where(F.col(label_col).isNotNull() & has_letter(F.col(text_col))).select(
+        F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(F.col(id_col)).alias("o"))
+    sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages; check the label column")
+    if not sizes:
         return None
-    sample = picked[0]
-    for more in picked[1:]:
-        sample = sample.unionByName(more)
+    size = F.create_map(*[F.lit(x) for r in sizes for x in (r.label, r.n)])[F.col("label")]
+    # Twice the wanted share of the hash range holds enough rows, and few reach the sort.
+    near = usable.where((F.col("o") / F.lit(2.0 ** 64) + 0.5) * size < 2 * rows_per_language + 100)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("o", "text"))
+    sample = near.withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
     found = sample.select("text", "label").mapInPandas(
         _features(bits), "label string, buckets binary, shares binary").collect()
     languages = sorted({r.label for r in found})
     rows = [(languages.index(r.label), np.frombuffer(r.buckets, "<i4"),
-             np.frombuffer(r.shares, "<f4")) for r in found]
+             np.frombuffer(r.shares, "<f4")) for r in sorted(found, key=lambda r: (r.label, r.buckets))]
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(rows))
     held = [rows[i] for i in order[: len(rows) // 5]] or rows
