@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 
 from hapflow.llm.byte_arrays import RangeHash, chunks, encode, join_padded, mix
 from hapflow.llm.components import connected_components
+from hapflow.operators.joins import broadcast_if_small
 from hapflow.operators.persist import checkpointed
 
 POSITIONS = 128
 WORDS = 5
+# Texts with candidate partners, of 32 bytes each, that every executor may hold at once.
+BROADCAST_ROWS = 500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -252,8 +255,9 @@ def similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     groups = connected_components(candidate_links(sketches, similarity, recall, bucket_rows))
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").join(copies.select(F.col("leader").alias("id"), "copies"), "id")
-    members = members.select("id", "component", "copies", "blocks",
-                             F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    members = broadcast_if_small(checkpointed(members.select(
+        "id", "component", "copies", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))),
+        max_rows=BROADCAST_ROWS, persist=False)
     sets = (texts.join(members, "id").dropDuplicates(["id"])
             .select("id", "component", "copies", "blocks", "block", "text")
             .mapInPandas(_shingle_sets, "id long, component long, copies long, blocks int, block int, grams binary"))
