@@ -169,7 +169,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
         return pd.DataFrame({"language": np.array(model.languages, dtype=object)[p.argmax(axis=1)],
                              "score": p.max(axis=1)})
 
-    return (kept.withColumn("_p", predict(F.col(text_col)))
+    # A filter on the result would be moved below this step and predict every text a second time.
+    once = predict.asNondeterministic()
+    return (kept.withColumn("_p", once(F.col(text_col)))
             .select(*[F.col(f"`{c}`") for c in kept.columns],
                     F.when(clear, F.col("_p.language")).otherwise(UNDETERMINED).alias(language_col),
                     F.when(clear, F.col("_p.score")).otherwise(0.0).alias(score_col),

@@ -222,3 +222,13 @@ def test_empty_tables(spark):
     assert exact_copy_groups(empty).count() == drop_exact_copies(empty).count() == 0
     assert J.similar_texts(empty).count() == remove_repeated_passages(empty).count() == 0
     assert pack_documents(empty, TOKENIZER).count() == M.mix_sources(empty, F.lit(1)).count() == 0
+
+
+def test_filter_on_accepted_languages_reads_every_text_once(spark):
+    # Texts made up for this test.
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(
+        [("the cat sat on the mat", "en"), ("le chat est sur le tapis", "fr")] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = identify_languages(docs, train_language_model(docs)).where("accepted")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1
