@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hapflow.functions import vcf as V
-from hapflow.operators.joins import HEADER_ROW_LIMIT, broadcast_if_small
+from hapflow.operators.joins import broadcast_headers
 from hapflow.operators.lines import DIGEST, first_copies, with_digest
 from hapflow.sources.vcf import data_lines, vcf_header_samples
 
@@ -81,7 +81,7 @@ def name_cells(sites: DataFrame, lines: DataFrame) -> DataFrame:
     broadcast once its size is known.  Cells without a named column are
     dropped.
     """
-    headers = broadcast_if_small(vcf_header_samples(lines), max_rows=HEADER_ROW_LIMIT)
+    headers = broadcast_headers(vcf_header_samples(lines))
     named = sites.join(headers, "file_name")
     cells = named.select("*", F.posexplode("cells").alias("sample_index", "cell")) \
                  .drop("cells")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # offsets, per-file counts) is broadcast instead of shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Row limit for per-file header rows, which carry the names of all samples
-# (about a kilobyte per file for a hundred samples).
-HEADER_ROW_LIMIT = 50_000
+# Limit for per-file header rows in sample names, of some ten to twenty bytes each, as a
+# file may have any number of samples.
+HEADER_NAME_LIMIT = 5_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
@@ -29,3 +29,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_headers(headers: DataFrame, persist: bool = True) -> DataFrame:
+    """``headers`` (``file_name, samples``) marked for broadcast when all files together have few names."""
+    if persist:
+        headers = headers.persist()
+    names = headers.agg(F.sum(F.coalesce(F.size("samples"), F.lit(0)) + 1)).first()[0] or 0
+    return F.broadcast(headers) if names <= HEADER_NAME_LIMIT else headers

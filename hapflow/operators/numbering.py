@@ -13,15 +13,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 16
 
 
+def quantile_blocks(df: DataFrame, key: str, n_blocks: int, block_col: str) -> DataFrame:
+    """Add ``block_col``: which of at most ``n_blocks`` ranges with about equally many rows holds ``key``.
+
+    The edges are approximate quantiles, computed once by a pass over the key alone.  Equal
+    keys share a block.  Rows with a null key are dropped.
+    """
+    shares = [i / n_blocks for i in range(1, n_blocks)]
+    edges = sorted(set(df.approxQuantile(key, shares, 0.25 / n_blocks)))
+    splits = [float("-inf"), *edges, float("inf")]
+    return Bucketizer(splits=splits, inputCol=key, outputCol=block_col, handleInvalid="skip").transform(df)
+
+
 def dense_index(df: DataFrame, order_by: Sequence[str], index_col: str = "index",
                 block_size: int = DEFAULT_BLOCK_SIZE, tie_break: Sequence[str] = (),
-                group_by: Sequence[str] = ()) -> DataFrame:
+                group_by: Sequence[str] = (), n_blocks: int | None = None) -> DataFrame:
     """Add ``index_col``: 0, 1, 2, ... in ``order_by`` order (per ``group_by``).
 
     The last ``order_by`` column must be integral; blocks hold the rows whose
@@ -29,12 +42,19 @@ def dense_index(df: DataFrame, order_by: Sequence[str], index_col: str = "index"
     ``block_size`` values, so a block never holds more than ``block_size`` rows
     per distinct key.  ``tie_break`` columns order rows with equal keys.
     ``group_by`` restarts the numbering for each group.
+
+    Positions and line numbers lie close together, so runs of values make full
+    blocks.  For keys spread over a wide range, such as random ids, every row would
+    become a block of its own: set ``n_blocks`` to cut the keys at quantiles instead.
     """
     order_by = list(order_by)
     lead, last = order_by[:-1], order_by[-1]
     group_by = list(group_by)
     block_keys = group_by + lead + ["_blk"]
-    blocked = df.withColumn("_blk", F.floor(F.col(last) / F.lit(block_size)))
+    if n_blocks:
+        blocked = quantile_blocks(df, last, n_blocks, "_blk")
+    else:
+        blocked = df.withColumn("_blk", F.floor(F.col(last) / F.lit(block_size)))
 
     ranked = blocked.withColumn(
         "_rn", F.row_number().over(

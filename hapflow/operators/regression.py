@@ -41,10 +41,14 @@ def people_features(people: DataFrame) -> DataFrame:
         F.try_divide(F.col("age").cast("double"), max_age).alias("f_age"))
 
 
+LABEL_BLOCKS = 1024  # parts of the row ids that are ranked side by side
+
+
 def ramp_labels(people: DataFrame) -> DataFrame:
     """``row_id, label``: the row at position i of n (by row_id) gets i / n."""
     n = people.agg(F.count(F.lit(1))).scalar()
-    indexed = dense_index(people.select("row_id"), ["row_id"], index_col="_i")
+    indexed = dense_index(people.select("row_id"), ["row_id"], index_col="_i",
+                          n_blocks=LABEL_BLOCKS)
     return indexed.select("row_id", (F.col("_i") / n).alias("label"))
 
 

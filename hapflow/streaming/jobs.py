@@ -21,7 +21,7 @@ from hapflow.functions import vcf as V
 from hapflow.functions.genotypes import is_valid_record
 from hapflow.operators.calls import CALLS_TABLE_COLUMNS
 from hapflow.operators.conform import UPSERT_COLUMNS, latest_per_key
-from hapflow.operators.joins import HEADER_ROW_LIMIT, broadcast_if_small
+from hapflow.operators.joins import broadcast_headers
 from hapflow.operators.lines import DIGEST, with_digest
 from hapflow.operators.records import encode_records
 from hapflow.sources.genotypes import GENOTYPE_SCHEMA
@@ -140,8 +140,8 @@ def stream_vcf_to_calls_table(spark: SparkSession, source: str, out_dir: str,
             F.min_by(F.struct("line_no", "samples"), "line_no").alias("h")).select(
             "file_name", "h.line_no", "h.samples")
         headers.write(known, batch_id)
-        known = broadcast_if_small(headers.read_before(batch_id + 1).select("file_name", "samples"),
-                                   max_rows=HEADER_ROW_LIMIT, persist=False)
+        known = broadcast_headers(headers.read_before(batch_id + 1).select("file_name", "samples"),
+                                  persist=False)
 
         f = F.col("fields")
         arrived = data_lines(batch).select(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hapflow.operators import regression as M
+from hapflow.operators.numbering import quantile_blocks
 from hapflow.plans import regression as R
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
@@ -89,3 +90,12 @@ def test_zero_maxima_and_collinear_features_give_nulls(spark):
     same = spark.createDataFrame([(0.5, 0.2, 0.2, 0.1), (0.7, 0.4, 0.4, 0.3), (0.3, 0.9, 0.9, 0.5)],
                                  "f_rating double, f_income double, f_age double, label double")
     assert None in list(R.solve_weights(R.sufficient_statistics(same), 3).first())
+
+
+def test_ramp_labels_of_scattered_ids_use_a_bounded_number_of_blocks(spark):
+    ids = spark.range(5000).select(F.xxhash64("id").alias("row_id"))
+    blocks = quantile_blocks(ids, "row_id", 16, "block").groupBy("block").count().collect()
+    assert len(blocks) <= 16 and max(b["count"] for b in blocks) < 2 * 5000 / 16
+    labels = {r.row_id: r.label for r in M.ramp_labels(ids).collect()}
+    assert labels == {row_id: i / 5000 for i, row_id in enumerate(sorted(labels))}
+    assert len(labels) == 5000
