@@ -42,21 +42,22 @@ def load_encoding(tokenizer_path: str):
     """The byte-level BPE vocabulary of a tokenizer's JSON file, loaded once per process.
 
     In such a file every byte is written as one printable character: itself, or the next free
-    one from code point 256 on.
+    one from code point 256 on.  The file's added tokens stand for their literal text wherever a
+    text that is encoded with ``allowed_special="all"`` holds it.
     """
     if tokenizer_path not in _encodings:
         import tiktoken
 
         with open(tokenizer_path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         _encodings[tokenizer_path] = tiktoken.Encoding(
-            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return _encodings[tokenizer_path]
 
 
@@ -73,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
                 n = len(ids)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from hapflow.llm.bit_sliced_index import top_k_inner_product
 from hapflow.llm.exact_copies import drop_exact_copies, exact_copy_groups
 from hapflow.llm.language_id import identify_languages, train_language_model
 from hapflow.llm.licence_scan import scan_licences
-from hapflow.llm.packing import load_encoding, pack_documents, plan_sequences
+from hapflow.llm.packing import load_encoding, pack_documents, plan_sequences, token_pieces
 from hapflow.llm.page_templates import extract_main_text
 from hapflow.llm.repeated_passages import remove_repeated_passages, repeated_spans, two_stage_suffix_order
 from hapflow.llm.shard_table import fill_slots, place_on_shards
@@ -165,6 +166,18 @@ def test_encoding_equals_the_tokenizer(docs):
         assert load_encoding(TOKENIZER).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_in_texts_are_one_id(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext|", "x<|endoftext|>\n\n y"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    rows = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), TOKENIZER).collect()
+    want = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+    assert want[0] == [64, 220, 50256, 275, 0]
+    assert {r.doc_id: (r.length, r.ids_crc32) for r in rows} == {
+        i: (len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())) for i, ids in want.items()}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 0.2, (300, 12)).round(1)
