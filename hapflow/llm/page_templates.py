@@ -1,10 +1,13 @@
 """Main text of web pages by deducing each site's template.
 
-The template of a host is found from all its pages: tokens (tags with their classes, and texts
-outside articles) that occur equally often on every page form an equivalence class; the
-classes that many pages share and that nest properly make up the template.  What is left
-between template tokens are the slots.  The main text is the content of the slots, without
-those inside menus, footers, adverts, forms and the like.
+The template of a host is found from all its pages: tokens (tags with their classes, and texts)
+that occur equally often on every page form an equivalence class; the classes that many pages
+share and that nest properly make up the template.  What is left between template tokens are
+the slots.  The main text is the content of the slots, without those inside menus, footers,
+adverts, forms and the like; if slots inside an article are open, only these count.
+
+Copies of an article also repeat its texts.  They have one title, while a site's own phrases
+stand under many, so a text inside articles needs different titles to count as template.
 
 Occurrence vectors are never built: a class is recognised by one hash, the exclusive or of
 hashes of (page, count), so even a host with a third of all pages is only aggregated.
@@ -12,6 +15,7 @@ hashes of (page, count), so even a host with a third of all pages is only aggreg
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -29,11 +33,14 @@ TAG = re.compile(
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
 LABEL = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
+TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main nav ol option p pre
     section summary table tbody td tfoot th thead tr ul""".split())
 MAIN = frozenset(["article", "main"])
+HEADINGS = frozenset(["h1", "h2", "h3"])
 ASIDE = frozenset("aside button dialog footer form menu nav object".split())
 
 # Words in a tag's class, id or role that mark content beside the main text.
@@ -50,6 +57,19 @@ class Page:
     main: list[str] = field(default_factory=list)
     other: list[str] = field(default_factory=list)
     tokens: list[str] = field(default_factory=list)
+    heading: str = ""
+
+
+def hash_of(token: str) -> int:
+    """A signed 64-bit hash, which stands for the token in all tables."""
+    return int.from_bytes(hashlib.blake2b(token.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def title_bit(source: str, page: Page) -> int:
+    """One of 64 bits for the page's title and first heading."""
+    title = TITLE.search(source)
+    bit = 1 << hash_of(f"{title[1] if title else ''}\n{page.heading}") % 64
+    return bit - (1 << 64) if bit >> 63 else bit
 
 
 def read_page(source: str) -> Page:
@@ -63,8 +83,7 @@ def read_page(source: str) -> Page:
         pieces.clear()
         if text:
             (page.main if in_main else page.other).append(text)
-            if not in_main:
-                page.tokens.append("=" + text)
+            page.tokens.append(("+" if in_main else "=") + text)
 
     for match in TAG.finditer(source):
         if not skipped and match.start() > at:
@@ -86,9 +105,10 @@ def read_page(source: str) -> Page:
         if name == "br":
             pieces.append(" ")
         elif name in BLOCKS or name in ASIDE:
+            if closes and name in HEADINGS and not page.heading:
+                page.heading = " ".join("".join(pieces).split())
             end_block()
-        if not in_main or name in MAIN:
-            page.tokens.append(f"</{name}>" if closes else f"<{name} {marks}>")
+        page.tokens.append(f"</{name}>" if closes else f"<{name} {marks}>")
         if closes:
             in_main -= name in MAIN and in_main > 0
         elif beside and name not in VOID and name not in ("body", "html"):
@@ -102,23 +122,28 @@ def read_page(source: str) -> Page:
 
 
 def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every distinct template candidate of every page: how often and where it occurs."""
+    """Every distinct token of every page: how often and where it occurs, and under which title.
+
+    Only texts inside articles tell titles apart; for other tokens all bits are set.
+    """
     for batch in batches:
         rows = []
         for host, page, source in zip(batch["host"], batch["page"], batch["html"]):
-            tokens = read_page(source).tokens
+            parsed = read_page(source)
+            tokens, title = parsed.tokens, title_bit(source, parsed)
             first = {t: i for i, t in reversed(list(enumerate(tokens)))}
-            rows += [(host, page, t, n, first[t] / len(tokens)) for t, n in Counter(tokens).items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "at"])
+            rows += [(host, page, hash_of(t), n, first[t] / len(tokens), title if t[0] == "+" else -1)
+                     for t, n in Counter(tokens).items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "at", "titles"])
 
 
-def nested_template(tokens: pd.DataFrame) -> list[str]:
+def nested_template(tokens: pd.DataFrame) -> list[int]:
     """The tokens of the classes that nest: each lies in one gap of every larger class.
 
     ``tokens`` has the columns token, vector (the class) and at (mean place on the page).
     """
     accepted: list[list[float]] = []
-    template: list[str] = []
+    template: list[int] = []
     classes = sorted((group.sort_values("at") for _, group in tokens.groupby("vector")),
                      key=lambda g: (-(g["at"].iloc[-1] - g["at"].iloc[0]), g["token"].iloc[0]))
     for group in classes:
@@ -131,24 +156,29 @@ def nested_template(tokens: pd.DataFrame) -> list[str]:
 
 
 def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
-    """The template of every host: ``host``, ``template`` (an array of tokens).
+    """The template of every host: ``host``, ``template`` (an array of hashes of tokens).
 
     ``pages`` has the columns host, page (a hash) and html.  Only tokens that at least
     ``min_pages`` pages and ``min_share`` of the host's pages hold count, which bounds a
-    template by the size of a page.
+    template by the size of a page.  A text inside articles also needs about half as many
+    titles as pages and, as a few articles can share a line by chance, six pages or half of the host's.
     """
-    tokens = pages.mapInPandas(_page_tokens, "host string, page long, token string, n long, at double")
+    tokens = pages.mapInPandas(_page_tokens, "host string, page long, token long, n long, at double, titles long")
     seen = tokens.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.avg("at").alias("at"),
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector")).where(F.col("pages") >= min_pages)
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.bit_count(F.bit_or("titles")).alias("bits"),
+        (F.max("titles") != -1).alias("inside")).where(
+        (F.col("pages") >= min_pages) & (F.col("bits") >= 64 * (1 - F.exp(-F.col("pages") / 128))))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
 
     def nest(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [nested_template(group)]})
 
-    frequent = seen.join(sizes, "host").where(F.col("pages") >= min_share * F.col("all_pages"))
+    share = F.col("pages") / F.col("all_pages")
+    frequent = seen.join(sizes, "host").where(
+        (share >= min_share) & (~F.col("inside") | (F.col("pages") >= 6) | (share >= 0.5)))
     return frequent.select("host", "token", "vector", "at").groupBy("host").applyInPandas(
-        nest, "host string, template array<string>")
+        nest, "host string, template array<long>")
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
@@ -156,9 +186,10 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     """``pages`` with the main text of every page in ``text_col``, in place of the HTML.
 
     Blocks are joined by a blank line in page order; character references are decoded and white
-    space inside a block becomes one space.  A page with an article gives the whole article,
-    also where other pages repeat it.  A page without one gives its open slots: all
-    blocks that the host's template doesn't hold.  Null or empty HTML gives an empty text.
+    space inside a block becomes one space.  A page gives its open slots: all blocks that the
+    host's template doesn't hold.  Where some of them lie in an article, only those are
+    taken.  An article that other pages copy stays whole, also if only its heading differs.  Null
+    or empty HTML gives an empty text.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"://([^/?#]*)", 1))
     source = F.coalesce(F.col(html_col), F.lit(""))
@@ -170,10 +201,10 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
         out = []
         for source, template in zip(sources, templates):
             page = read_page(source)
-            blocks = page.main
-            if not blocks:
-                fixed = set(template) if template is not None else ()
-                blocks = [b for b in page.other if "=" + b not in fixed]
+            fixed = set(template) if template is not None else ()
+            blocks = [b for b in page.main if hash_of("+" + b) not in fixed]
+            if all(b == page.heading for b in blocks):
+                blocks = page.main or [b for b in page.other if hash_of("=" + b) not in fixed]
             out.append("\n\n".join(blocks))
         return pd.Series(out, dtype=object)
 

@@ -210,6 +210,16 @@ def test_main_text_of_pages(spark):
     assert (got[4], got[5], got[6], got[7]) == ("Only here", "", "", "cut off")
 
 
+def test_phrases_that_a_site_repeats_inside_articles(spark):
+    # Made-up pages: six articles with the same closing line, and four copies of one article.
+    page = "<html><title>{0}</title><body><article><h1>{0}</h1><p>{1}</p><p>Get our letter every week</p></article>"
+    pages = [(i, "http://a.example/p", page.format(f"Title {i}", f"Story {i}")) for i in range(6)]
+    pages += [(i, "http://a.example/p", page.format("Copied", "Told four times")) for i in range(6, 10)]
+    got = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n\nStory {i}" if i < 6 else "Copied\n\nTold four times" for i in range(10)}
+
+
 def test_languages_and_licences(spark, docs):
     # Two made-up languages with letters of their own, and licence lines among their texts.
     rng = random.Random(4)
