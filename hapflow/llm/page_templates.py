@@ -19,8 +19,9 @@ import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ TAG = re.compile(
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
-LABEL = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+LABEL = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 
@@ -40,22 +41,43 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main nav ol option p pre
     section summary table tbody td tfoot th thead tr ul""".split())
 MAIN = frozenset(["article", "main"])
-HEADINGS = frozenset(["h1", "h2", "h3"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 ASIDE = frozenset("aside button dialog footer form menu nav object".split())
 
-# Words in a tag's class, id or role that mark content beside the main text.
+# Start tags that end an open element of the same kind, and the elements that this stops at.
+SIBLINGS = {name: (kind, within) for kind, within in [
+    (("li",), ("ul", "ol", "menu")), (("dt", "dd"), ("dl",)), (("td", "th"), ("tr", "table")), (("tr",), ("table",)),
+    (("thead", "tbody", "tfoot"), ("table",))] for name in kind}
+
+# Words in a tag's class, id or role that may mark content beside the main text.
 ASIDE_WORDS = re.compile(r"""(?<![a-z])(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|
     consent|contentinfo|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|
     notices?|pagination|popup|promo[a-z]*|recommended|related|replies|reply|respond|search|share|sidebar|
     social|sponsor[a-z]*|subscribe|toolbar|widget)(?![a-z])""", re.X)
 
 
+class Block(NamedTuple):
+    """A text and, if labels mark elements in or around it, its parts with the marks of each."""
+
+    text: str
+    parts: list[tuple[str, tuple[str, ...]]]
+
+
+class Element(NamedTuple):
+    """An open element, with what holds for all that is inside it."""
+
+    name: str
+    skipped: bool = False
+    main: bool = False
+    marks: tuple[str, ...] = ()
+
+
 @dataclass
 class Page:
     """The blocks of one page and the tokens that may belong to its site's template."""
 
-    main: list[str] = field(default_factory=list)
-    other: list[str] = field(default_factory=list)
+    main: list[Block] = field(default_factory=list)
+    other: list[Block] = field(default_factory=list)
     tokens: list[str] = field(default_factory=list)
     heading: str = ""
 
@@ -72,55 +94,104 @@ def title_bit(source: str, page: Page) -> int:
     return bit - (1 << 64) if bit >> 63 else bit
 
 
+def end_elements(stack: list[Element], names: tuple[str, ...], within: Container[str]) -> None:
+    """End the innermost open element of these names, and all inside it, unless one of ``within`` is nearer."""
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i].name in names:
+            del stack[i:]
+            return
+        if stack[i].name in within:
+            return
+
+
+def joined(parts: list[tuple[str, tuple[str, ...]]]) -> str:
+    """The text of all parts, with one space for all white space."""
+    return " ".join("".join(text for text, _ in parts).split())
+
+
 def read_page(source: str) -> Page:
-    """Split a page into the blocks of its articles and the blocks of other open slots."""
+    """Split a page into the blocks of its articles and the blocks of other open slots.
+
+    An element ends at its end tag, where its parent ends, or where HTML implies its end tag.
+    """
     page, pieces, at = Page(), [], 0
-    in_main = skipped_depth = 0
-    skipped = ""
+    stack = [Element("")]
 
     def end_block() -> None:
-        text = " ".join("".join(pieces).split())
-        pieces.clear()
+        text = joined(pieces)
         if text:
-            (page.main if in_main else page.other).append(text)
-            page.tokens.append(("+" if in_main else "=") + text)
+            main = stack[-1].main
+            (page.main if main else page.other).append(Block(text, pieces[:] if any(m for _, m in pieces) else []))
+            page.tokens.append(("+" if main else "=") + text)
+        pieces.clear()
 
     for match in TAG.finditer(source):
-        if not skipped and match.start() > at:
-            pieces.append(html.unescape(source[at:match.start()]))
+        if not stack[-1].skipped and match.start() > at:
+            pieces.append((html.unescape(source[at:match.start()]), stack[-1].marks))
         at = match.end()
         name = (match["name"] or "").lower()
         if not name:
             continue
-        closes = bool(match["close"])
-        marks = "" if closes else " ".join(m.strip("\"'").lower() for m in LABEL.findall(match["attributes"]))
-        beside = name in ASIDE or name == "header" and not in_main or bool(marks and ASIDE_WORDS.search(marks))
-        if skipped:
-            if name == skipped:
-                skipped_depth += -1 if closes else 1
-            if closes and skipped_depth == 0 or name in MAIN and not closes and not beside and not in_main:
-                skipped = ""
-            if skipped or closes:
-                continue
+        closes, block = bool(match["close"]), name in BLOCKS or name in ASIDE
         if name == "br":
-            pieces.append(" ")
-        elif name in BLOCKS or name in ASIDE:
+            pieces.append((" ", stack[-1].marks))
+        elif block:
             if closes and name in HEADINGS and not page.heading:
-                page.heading = " ".join("".join(pieces).split())
+                page.heading = joined(pieces)
             end_block()
-        page.tokens.append(f"</{name}>" if closes else f"<{name} {marks}>")
         if closes:
-            in_main -= name in MAIN and in_main > 0
-        elif beside and name not in VOID and name not in ("body", "html"):
-            skipped, skipped_depth = name, 1
-        else:
-            in_main += name in MAIN or marks == "main"
-    if not skipped:
-        pieces.append(html.unescape(source[at:]))
+            if not stack[-1].skipped:
+                page.tokens.append(f"</{name}>")
+            end_elements(stack, (name,), () if block else BLOCKS | ASIDE)
+            continue
+        if block:
+            end_elements(stack, ("p",), BLOCKS | ASIDE)
+        if name in SIBLINGS:
+            end_elements(stack, *SIBLINGS[name])
+        _, skipped, main, marks = stack[-1]
+        labels = [(kind.lower(), value.strip("\"'").lower()) for kind, value in LABEL.findall(match["attributes"])]
+        label = " ".join(value for _, value in labels)
+        # An id often names a heading's or section's subject.
+        telling = " ".join(value for kind, value in labels if kind != "id" or not main and name not in HEADINGS)
+        word = name not in ("body", "html") and ASIDE_WORDS.search(telling)
+        if (name in MAIN or label == "main") and not main and not word:
+            skipped, main, marks = False, True, ()
+        if not skipped:
+            page.tokens.append(f"<{name} {label}>")
+            if word:
+                marks += (f"*{name} {word[0]}",)
+                page.tokens.append(marks[-1])
+        skipped = skipped or name in ASIDE or name == "header" and not main
+        if name not in VOID:
+            stack.append(Element(name, skipped, main, marks))
+    if not stack[-1].skipped:
+        pieces.append((html.unescape(source[at:]), stack[-1].marks))
     end_block()
     return page
 
 
+def main_blocks(page: Page, template: Container[int] | None) -> list[str]:
+    """The texts of the slots that the template leaves open, of those in articles if there are any.
+
+    A marked element is left out if the template holds its mark.  Without a template, marks
+    count outside articles only.
+    """
+    fixed = template or ()
+
+    def unmarked(blocks: list[Block], trusted: bool) -> list[tuple[str, str]]:
+        """Whole texts, and what is left of them without marked parts."""
+        left = [(b.text, joined([(t, marks) for t, marks in b.parts if not marks or not trusted and not any(
+            hash_of(m) in fixed for m in marks)]) if b.parts else b.text) for b in blocks]
+        return [(whole, text) for whole, text in left if text]
+
+    article = unmarked(page.main, False)
+    blocks = [text for whole, text in article if hash_of("+" + whole) not in fixed]
+    if all(text == page.heading for text in blocks):
+        blocks = [text for _, text in article] or [
+            text for whole, text in unmarked(page.other, template is None) if hash_of("=" + whole) not in fixed]
+    return blocks
+
+
 def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every distinct token of every page: how often and where it occurs, and under which title.
 
@@ -200,11 +271,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     def main_text(sources: pd.Series, templates: pd.Series) -> pd.Series:
         out = []
         for source, template in zip(sources, templates):
-            page = read_page(source)
-            fixed = set(template) if template is not None else ()
-            blocks = [b for b in page.main if hash_of("+" + b) not in fixed]
-            if all(b == page.heading for b in blocks):
-                blocks = page.main or [b for b in page.other if hash_of("=" + b) not in fixed]
+            blocks = main_blocks(read_page(source), None if template is None else set(template))
             out.append("\n\n".join(blocks))
         return pd.Series(out, dtype=object)
 

@@ -220,6 +220,25 @@ def test_phrases_that_a_site_repeats_inside_articles(spark):
     assert got == {i: f"Title {i}\n\nStory {i}" if i < 6 else "Copied\n\nTold four times" for i in range(10)}
 
 
+def test_labels_alone_remove_nothing_from_articles(spark):
+    # A made-up page with labels that name a subject, and paragraphs without end tags.
+    page = ("<body><article><h1>Trees</h1><h2 id='related-work'>Related work</h2><section id='search'><p>Search trees"
+            "</section><p class='notice'>Note<p>One</p><p>Two</p><aside><p>ad</aside><ul><li class='share'>a<li>b</ul>"
+            "<div><form><p>Your mail</div><p>End</article>")
+    got = extract_main_text(spark.createDataFrame([(1, "http://a.example/p", page)], "page_id long, url string, html string"))
+    assert got.first().text.split("\n\n") == [
+        "Trees", "Related work", "Search trees", "Note", "One", "Two", "a", "b", "End"]
+
+
+def test_a_marked_paragraph_ends_where_the_next_begins(spark):
+    # Made-up pages of one site, all with a notice that has no end tag.
+    page = ("<title>{0}</title><article><h1>{0}</h1><p class='notice'>Seen {0} times"
+            "<p>First {0}</p><p>Second <i class='ad'>now</i> {0}</p></article>")
+    pages = [(i, "http://a.example/p", page.format(i)) for i in range(6)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"{i}\n\nFirst {i}\n\nSecond {i}" for i in range(6)}
+
+
 def test_languages_and_licences(spark, docs):
     # Two made-up languages with letters of their own, and licence lines among their texts.
     rng = random.Random(4)
