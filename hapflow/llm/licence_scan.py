@@ -4,8 +4,8 @@ Paragraphs are hashed word n-grams; a multinomial logistic regression tells the
 families apart from each other and from ordinary text.  It is trained on notices made
 from the licence names below and on a bounded sample of the corpus.  The probability
 that a paragraph needs comes from the sample's other half.  A predicted family is
-confirmed by comparing the paragraph with that family's names; a notice of which no family
-is confirmed is reported as ``unknown``.  All steps are Spark columns and Spark ML stages.
+confirmed by comparing the paragraph with that family's names and version; without a version
+it is reported as, say, ``GPL``, and a notice of any other licence as ``unknown``.  All steps are Spark columns and Spark ML stages.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ LICENCE_NAMES: Mapping[str, Sequence[str]] = {
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 License"],
-    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero public domain dedication"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero public domain dedication"],
 }
 
 # What stands before a licence's name in a notice.
@@ -44,6 +44,11 @@ VERBS = ["licensed under", "released under", "available under", "distributed und
          "published under"]
 
 
+# The first number after a licence's name, but no year.
+VERSION = (r"(?:licen[sc]es?|gpl|mpl|apache|bsd|attribution|\bcc0?)(?!\w*licen)\D{0,90}?"
+           r"(\d{1,2}(?:\.\d{1,2})*)(?!\d)")
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words and numbers of a text."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -74,22 +79,56 @@ def may_name_licence(value: Column) -> Column:
     return F.lower(value).rlike(rf"\b(?:licen[sc]\w*|{'|'.join(sorted(named))})\b")
 
 
+def unversioned(name: str) -> str:
+    """A licence's name without its version."""
+    return re.sub(r",? *(version )?\bv?\d[\d.]*(?!\w)", "", name)
+
+
 def notices(docs: DataFrame) -> DataFrame:
     """Training notices ``value`` with their family's ``label`` (from 1)."""
     families = [F.struct(F.lit(float(i)).alias("label"), F.lit(name).alias("name"))
-                for i, names in enumerate(LICENCE_NAMES.values(), 1) for name in names]
+                for i, names in enumerate(LICENCE_NAMES.values(), 1)
+                for name in sorted({*names, *map(unversioned, names)})]
     return (docs.sparkSession.range(1).select(F.explode(F.array(*families)).alias("f"))
             .select("f", F.explode(F.array(*map(F.lit, OPENINGS))).alias("opening"))
             .select("f", "opening", F.explode(F.array(*map(F.lit, VERBS))).alias("verb"))
-            .select(F.concat_ws(" ", "opening", "verb", F.lit("the"), "f.name").alias("value"), "f.label"))
+            .select("f", "opening", "verb", F.explode(F.array(F.lit("the"), F.lit(None))).alias("the"))
+            .select(F.concat_ws(" ", "opening", "verb", "the", "f.name").alias("value"), "f.label"))
+
+
+def version_in(text: Column) -> Column:
+    """The version that a notice names, without ending zeros; empty if it names none."""
+    digits = F.regexp_replace(F.regexp_replace(F.lower(text), r"\btwo-clause", "bsd 2-clause"),
+                              r"\bthree-clause", "bsd 3-clause")
+    digits = F.regexp_replace(digits, r"\b([23]-clause)", "bsd $1")
+    return F.regexp_replace(F.regexp_extract(digits, VERSION, 1), r"(\.0)+$", "")
+
+
+def without_version(family: str) -> str:
+    """``GPL`` for ``GPL-3.0``."""
+    return re.sub(r"-\d.*", "", family)
+
+
+def licence_named(text: Column, family: Column) -> Column:
+    """The family if the text names its version, its name alone if none, ``unknown`` if another."""
+    versions = {name: re.sub(r"(\.0)+$", "", found[1]) for name in LICENCE_NAMES
+                if (found := re.search(r"-(\d[\d.]*)", name))}
+    named, out = version_in(text), family
+    for name, version in versions.items():
+        out = F.when(family == name, F.when(named == version, name).when(
+            named == "", without_version(name)).otherwise(UNKNOWN)).otherwise(out)
+    return out
 
 
 def confirmation(words: Column, label: Column) -> Column:
-    """The largest share of the words of one of the family's names that the paragraph holds."""
+    """The largest share of the words of one of the family's names that the paragraph holds.
+
+    Versions don't count: see :func:`licence_named`.
+    """
     shares = F.lit(0.0)
     for i, names in enumerate(LICENCE_NAMES.values(), 1):
         of_names = [F.size(F.array_intersect(words, part)) / F.size(part)
-                    for part in (F.array_distinct(words_of(F.lit(name))) for name in names)]
+                    for part in (F.array_distinct(words_of(F.lit(unversioned(name)))) for name in names)]
         shares = F.when(label == i, F.greatest(*of_names)).otherwise(shares)
     return shares
 
@@ -99,7 +138,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
                   features: int = 1 << 12, confirmed_from: float = 0.75) -> DataFrame:
     """One row per licence notice in ``docs``.
 
-    Columns: the id column, paragraph (line number from 0), licence (a family or ``unknown``),
+    Columns: the id column, paragraph (line number from 0), licence (a family, its name alone or ``unknown``),
     score (probability that the line is a notice) and similarity (see :func:`confirmation`).
     Null and empty texts have no rows.  Every line of every text is classified; only the
     examples of ordinary text come from a sample of at most ``sample_docs`` documents and
@@ -133,5 +172,5 @@ def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     names = F.array(*map(F.lit, LICENCE_NAMES))
     return (found.withColumn("best", best).withColumn("similarity", similarity)
             .select(F.col("id").alias(id_col), "paragraph",
-                    F.when(F.col("similarity") >= confirmed_from, F.element_at(names, F.col("best").cast("int")))
-                    .otherwise(UNKNOWN).alias("licence"), "score", "similarity"))
+                    F.when(F.col("similarity") >= confirmed_from, licence_named(
+                        F.col("value"), F.element_at(names, F.col("best").cast("int")))).otherwise(UNKNOWN).alias("licence"), "score", "similarity"))

@@ -259,6 +259,28 @@ def test_languages_and_licences(spark, docs):
     assert {(r.doc_id, r.paragraph, r.licence) for r in got} == {(i, 1, "MIT") for i in range(0, 200, 10)}
 
 
+NOTICES = {
+    "Licensed under the GNU General Public License, version 2.": "unknown",
+    "Licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "Released under the GNU General Public License.": "GPL",
+    "Licensed under CC BY 3.0.": "unknown",
+    "Licensed under CC BY 4.0.": "CC-BY-4.0",
+    "Available under the Mozilla Public License 1.1": "unknown",
+    "Available under the Mozilla Public License, v. 2.0, since 2019": "MPL-2.0",
+    "Released under the BSD 2-Clause License": "unknown",
+    "Released under the three-clause BSD license": "BSD-3-Clause",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+}
+
+
+def test_versions_of_licences(spark):
+    # Notices made up for this test, among lines of invented words.
+    rng = random.Random(5)
+    rows = [(i, " ".join(words(rng, 20))) for i in range(100)] + list(enumerate(NOTICES, 100))
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licence for r in got} == dict(enumerate(NOTICES.values(), 100))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert exact_copy_groups(empty).count() == drop_exact_copies(empty).count() == 0
