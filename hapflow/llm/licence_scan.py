@@ -1,22 +1,25 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
-Paragraphs are hashed word n-grams; a multinomial logistic regression tells the licence
+Paragraphs are sets of words and word pairs; a multinomial logistic regression tells the licence
 families apart from each other and from ordinary text.  It is trained on notices made
-from the licence names below and on a bounded sample of the corpus.  The probability
+from the licence names below, on the lines and paragraphs of the licence texts in the folder
+``licences`` and on a bounded sample of the corpus.  The probability
 that a paragraph needs comes from the sample's other half.  A predicted family is
 confirmed by comparing the paragraph with that family's names and version; without a version
-it is reported as, say, ``GPL``, and a notice of any other licence as ``unknown``.  All steps are Spark columns and Spark ML stages.
+it is reported as, say, ``GPL``.  A part of a licence's text is confirmed by its word pairs.  All
+other notices, and parts that several licences share, are reported as ``unknown``.  All steps are Spark columns and Spark ML stages.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapflow.operators.persist import checkpointed
@@ -38,6 +41,11 @@ LICENCE_NAMES: Mapping[str, Sequence[str]] = {
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero public domain dedication"],
 }
 
+# Notices and names of licences outside these families.
+OTHER_NAMES = ["Unlicense", "ISC License", "Artistic License", "Eclipse Public License", "zlib License",
+               "Boost Software License", "GNU Free Documentation License"]
+OTHER_NOTICES = ["All rights reserved.", "Copyright by the authors. All rights reserved.", "All rights reserved worldwide"]
+
 # What stands before a licence's name in a notice.
 OPENINGS = ["", "This work is", "This file is", "This text is made", "All content on this site is", "The code is"]
 VERBS = ["licensed under", "released under", "available under", "distributed under the terms of",
@@ -54,13 +62,16 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def with_features(paragraphs: DataFrame, features: int) -> DataFrame:
-    """Adds ``words`` and the hashed presence of every word and word pair of ``value``."""
-    grams = paragraphs.withColumn("words", words_of(F.col("value"))).withColumn(
-        "grams", F.concat("words", F.transform(
-            F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, 2_000_000_000).alias("b")),
-            lambda p: F.concat_ws(" ", p["a"], p["b"]))))
-    return HashingTF(numFeatures=features, binary=True, inputCol="grams", outputCol="features").transform(grams)
+def pairs_of(words: Column) -> Column:
+    """All pairs of neighbouring words."""
+    return F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, 2_000_000_000).alias("b")),
+                       lambda p: F.concat_ws(" ", p["a"], p["b"]))
+
+
+def with_grams(paragraphs: DataFrame) -> DataFrame:
+    """Adds ``words`` and ``grams``, every word and word pair of ``value``."""
+    return paragraphs.withColumn("words", words_of(F.col("value"))).withColumn(
+        "grams", F.concat("words", pairs_of(F.col("words"))))
 
 
 def paragraphs_of(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
@@ -69,14 +80,35 @@ def paragraphs_of(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
         "paragraph", "value")).where(F.col("value").rlike(r"\p{L}"))
 
 
-def may_name_licence(value: Column) -> Column:
-    """Whether the text holds 'licence' in some form or any word of a licence's name.
+def licence_texts(spark: SparkSession) -> DataFrame:
+    """The known licence texts: ``licence`` (the file's name), ``label`` of its family and ``text``."""
+    families = [*LICENCE_NAMES]
+    files = sorted((Path(__file__).parent / "licences").glob("*.txt"))
+    rows = [F.struct(F.lit(f.stem).alias("licence"), F.lit(float(
+        families.index(f.stem) + 1 if f.stem in families else len(families) + 1)).alias("label"),
+        F.lit(f.read_text(encoding="utf-8")).alias("text")) for f in files]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
-    Other lines share no word with what the classifier has learned to be a licence.
-    """
-    named = {w for names in LICENCE_NAMES.values() for name in names
-             for w in re.findall(r"\w+", name.lower()) if not w.isdigit()}
-    return F.lower(value).rlike(rf"\b(?:licen[sc]\w*|{'|'.join(sorted(named))})\b")
+
+def text_parts(texts: DataFrame) -> DataFrame:
+    """Every line and every paragraph of the texts as ``value`` with its ``label``."""
+    parts = F.concat(F.split("text", "\n"), F.transform(
+        F.split("text", r"\n\s*\n"), lambda part: F.regexp_replace(part, r"\s+", " ")))
+    return texts.select(F.explode(parts).alias("value"), "label").where(F.size(words_of(F.col("value"))) >= 4).distinct()
+
+
+def with_text_match(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Adds ``match``: the largest share of a paragraph's word pairs in one text, and whose texts have it."""
+    known = texts.select(F.struct("licence", F.array_distinct(pairs_of(words_of(F.col("text")))).alias("pairs")).alias(
+        "known")).agg(F.collect_list("known").alias("known"))
+    pairs = F.array_distinct(pairs_of(F.col("words")))
+    shares = F.transform("known", lambda k: F.struct(
+        (F.size(F.array_intersect(F.col("pairs"), k["pairs"])) / F.greatest(F.size("pairs"), F.lit(1))).alias("share"), k["licence"].alias("licence")))
+    best = F.array_max("shares")["share"]
+    return (found.withColumn("pairs", pairs).crossJoin(F.broadcast(known)).withColumn("shares", shares)
+            .withColumn("match", F.struct(best.alias("share"), F.transform(
+                F.filter("shares", lambda x: x["share"] == best), lambda x: x["licence"]).alias("licences")))
+            .drop("known", "pairs", "shares"))
 
 
 def unversioned(name: str) -> str:
@@ -89,6 +121,8 @@ def notices(docs: DataFrame) -> DataFrame:
     families = [F.struct(F.lit(float(i)).alias("label"), F.lit(name).alias("name"))
                 for i, names in enumerate(LICENCE_NAMES.values(), 1)
                 for name in sorted({*names, *map(unversioned, names)})]
+    other = float(len(LICENCE_NAMES) + 1)
+    families += [F.struct(F.lit(other).alias("label"), F.lit(name).alias("name")) for name in OTHER_NAMES]
     return (docs.sparkSession.range(1).select(F.explode(F.array(*families)).alias("f"))
             .select("f", F.explode(F.array(*map(F.lit, OPENINGS))).alias("opening"))
             .select("f", "opening", F.explode(F.array(*map(F.lit, VERBS))).alias("verb"))
@@ -135,42 +169,59 @@ def confirmation(words: Column, label: Column) -> Column:
 
 def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                   sample_docs: int = 400, sample_paragraphs: int = 3000,
-                  features: int = 1 << 12, confirmed_from: float = 0.75) -> DataFrame:
+                  features: int = 1 << 18, confirmed_from: float = 0.75) -> DataFrame:
     """One row per licence notice in ``docs``.
 
     Columns: the id column, paragraph (line number from 0), licence (a family, its name alone or ``unknown``),
-    score (probability that the line is a notice) and similarity (see :func:`confirmation`).
+    score (probability that the line is a notice) and similarity (see :func:`confirmation` and
+    :func:`with_text_match`).
     Null and empty texts have no rows.  Every line of every text is classified; only the
     examples of ordinary text come from a sample of at most ``sample_docs`` documents and
     ``sample_paragraphs`` lines.
     """
     sample = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias(text_col)).orderBy(
         F.xxhash64(id_col), text_col).limit(sample_docs)
-    plain = checkpointed(paragraphs_of(sample, text_col, id_col).limit(sample_paragraphs)
-                         .where(~F.lower("value").rlike("licen[sc]|creative commons|public domain"))
+    texts = licence_texts(docs.sparkSession)
+    lines = paragraphs_of(sample, text_col, id_col).limit(sample_paragraphs).withColumn("words", words_of(F.col("value")))
+    plain = checkpointed(with_text_match(lines, texts).where(F.col("match.share") < confirmed_from)
+                         .where(~F.lower("value").rlike(
+                             "licen[sc]|creative commons|public domain|rights reserved|hereby granted|redistribution and"))
                          .select("value", F.pmod(F.xxhash64("value"), F.lit(2)).alias("half")))
     training = notices(docs).unionByName(plain.where("half = 0").select("value", F.lit(0.0).alias("label")))
+    training = training.unionByName(text_parts(texts)).unionByName(docs.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, OTHER_NOTICES))).alias("value"), F.lit(len(LICENCE_NAMES) + 1.0).alias("label")))
     # Added so that lines which hold a few of the notices' words are known to be ordinary.
-    common = [F.lit(f"{o} {v} the".strip()) for o in OPENINGS for v in VERBS]
+    common = [F.lit(f"{o} {v} the".strip()) for o in OPENINGS for v in VERBS] + [F.lit("")]
     training = training.unionByName(docs.sparkSession.range(1).select(
         F.explode(F.array(*common)).alias("value"), F.lit(0.0).alias("label")))
-    model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3).fit(
-        with_features(checkpointed(training.coalesce(1)), features).select("features", "label"))
+    training = checkpointed(training.coalesce(1))
+    known = training.where("label > 0").count()
+    # Ordinary text weighs as much as all licences, and so does the empty line: unknown words are ordinary.
+    weight = F.when(F.col("label") > 0, 1.0).when(F.col("value") == "", float(known)).otherwise(
+        known / (training.count() - known))
+    examples = with_grams(training.withColumn("weight", weight))
+    vectors = CountVectorizer(binary=True, vocabSize=features, inputCol="grams", outputCol="features").fit(examples)
+    model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3, weightCol="weight").fit(
+        vectors.transform(examples).select("features", "label", "weight"))
 
     def classified(paragraphs: DataFrame) -> DataFrame:
         p = vector_to_array("probability")
-        return model.transform(with_features(paragraphs, features)).withColumn(
+        return model.transform(vectors.transform(with_grams(paragraphs))).withColumn(
             "score", 1 - F.get(p, F.lit(0))).drop("rawPrediction", "features", "grams").withColumn("p", p)
 
     ordinary = classified(plain.where("half = 1")).agg(F.max("score")).first()[0] or 0.0
     threshold = min(0.9, max(0.5, ordinary))
-    lines = paragraphs_of(docs, text_col, id_col).where(may_name_licence(F.col("value")))
-    found = classified(lines).where(F.col("score") > threshold)
-    families = F.slice("p", 2, len(LICENCE_NAMES))
+    lines = paragraphs_of(docs, text_col, id_col)
+    found = with_text_match(classified(lines).where(F.col("score") > threshold), texts)
+    families = F.slice("p", 2, len(LICENCE_NAMES) + 1)
     best = F.array_position(families, F.array_max(families))
     similarity = confirmation(F.col("words"), F.col("best"))
-    names = F.array(*map(F.lit, LICENCE_NAMES))
+    names = F.array(*map(F.lit, [*LICENCE_NAMES, UNKNOWN]))
+    share, licences = F.coalesce("match.share", F.lit(0.0)), F.col("match.licences")
+    of_text = (share >= confirmed_from) & (F.size(licences) == 1) & F.get(licences, F.lit(0)).isin(*LICENCE_NAMES)
     return (found.withColumn("best", best).withColumn("similarity", similarity)
             .select(F.col("id").alias(id_col), "paragraph",
                     F.when(F.col("similarity") >= confirmed_from, licence_named(
-                        F.col("value"), F.element_at(names, F.col("best").cast("int")))).otherwise(UNKNOWN).alias("licence"), "score", "similarity"))
+                        F.col("value"), F.element_at(names, F.col("best").cast("int"))))
+                    .when(of_text, F.get(licences, F.lit(0))).otherwise(UNKNOWN).alias("licence"),
+                    "score", F.greatest("similarity", share).alias("similarity")))

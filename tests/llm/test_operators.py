@@ -281,6 +281,20 @@ def test_versions_of_licences(spark):
     assert {r.doc_id: r.licence for r in got} == dict(enumerate(NOTICES.values(), 100))
 
 
+def test_parts_of_licence_texts(spark):
+    parts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "MIT",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "BSD-3-Clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": "unknown",
+        "Released under the Unlicense": "unknown",
+        "All rights reserved.": "unknown",
+    }
+    rng = random.Random(6)
+    rows = [(i, " ".join(words(rng, 20))) for i in range(100)] + list(enumerate(parts, 100))
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licence for r in got} == dict(enumerate(parts.values(), 100))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert exact_copy_groups(empty).count() == drop_exact_copies(empty).count() == 0
