@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapflow.llm.bit_sliced_index import top_k_inner_product
+from hapflow.llm.boundary_encoding import decode_ids, encode_texts, share_vocabulary
 from hapflow.llm.chosen_path_join import similar_texts
 from hapflow.llm.exact_copies import exact_copy_groups
 from hapflow.llm.language_id import identify_languages, train_language_model
@@ -17,6 +18,8 @@ from hapflow.llm.packing import pack_documents
 from hapflow.llm.page_templates import extract_main_text
 from hapflow.llm.repeated_passages import remove_repeated_passages
 from hapflow.llm.shard_table import place_on_shards
+from hapflow.llm.source_divergence import source_divergence
+from hapflow.llm.whitening import whiten
 from hapflow.operators.persist import checkpointed
 from hapflow.sources.tables import read_table
 
@@ -86,3 +89,22 @@ def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document remains without passages of 100 bytes seen earlier."""
     return remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def encoded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of the token ids of every document, and the digest of the text they decode to."""
+    vocabulary = share_vocabulary(spark, tokenizer_file("word_bpe_49k.json"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and by which terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four leading components, with unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
