@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Words and fragments that a task remembers, and the longest that it does.
-MEMORY_ENTRIES = 500_000
+MEMORY_ENTRIES = 250_000
 MEMORY_LENGTH = 64
 
 # Characters at which Python splits a text although they are no white space in Unicode.
@@ -57,7 +57,7 @@ class Memory(dict):
 
 
 class BoundaryEncoder:
-    """Turns texts into packed token ids, and these into texts."""
+    """Turns texts into packed token ids."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -75,7 +75,6 @@ class BoundaryEncoder:
         self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in added}
         self.special_pattern = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or "(?!)")
-        self.tokens = {i: token for token, i in [*model["vocab"].items(), *self.special.items()]}
         self.fragments = Memory(lambda text: [t.id for t in self.inner.tokenize(text)])
         self.words = Memory(self.encode_word)
 
@@ -96,10 +95,11 @@ class BoundaryEncoder:
         ids = []
         for piece in self.pieces(word):
             start = 0
-            for i, pair in enumerate(zip(piece, piece[1:]), 1):
-                if pair not in self.joined:
-                    ids += self.fragments[piece[start:i]]
-                    start = i
+            if not self.joined.issuperset(zip(piece, piece[1:])):
+                for i, pair in enumerate(zip(piece, piece[1:]), 1):
+                    if pair not in self.joined:
+                        ids += self.fragments[piece[start:i]]
+                        start = i
             ids += [t.id for t in self.last.tokenize(piece[start:])]
         return pack(ids)
 
@@ -114,19 +114,29 @@ class BoundaryEncoder:
         normal = self.library.normalizer.normalize_str(word)
         return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
 
+
+class TokenTexts:
+    """Turns packed token ids into texts."""
+
+    def __init__(self, spec: str):
+        settings = json.loads(spec)
+        self.tokens = {i: token for token, i in settings["model"]["vocab"].items()}
+        self.tokens |= {t["id"]: t["content"] for t in settings["added_tokens"]}
+
     def decode(self, packed: bytes) -> str:
-        """The tokens of packed ids with a space between them, as the vocabulary names no decoder."""
+        """The tokens with a space between them, as the vocabulary names no decoder."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
 
 
-_encoders: dict[int, BoundaryEncoder] = {}
+_loaded: dict[tuple[type, int], object] = {}
 
 
-def encoder_of(spec: Broadcast) -> BoundaryEncoder:
-    """The encoder of a broadcast vocabulary, built once per Python process."""
-    if spec.value[0] not in _encoders:
-        _encoders[spec.value[0]] = BoundaryEncoder(spec.value[1])
-    return _encoders[spec.value[0]]
+def loaded(kind: type, vocabulary: Broadcast):
+    """A coder for a broadcast vocabulary, built once per Python process."""
+    number, spec = vocabulary.value
+    if (kind, number) not in _loaded:
+        _loaded[kind, number] = kind(spec)
+    return _loaded[kind, number]
 
 
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -145,9 +155,9 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast, text_col: str = "text",
     """
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_of(vocabulary)
+        coder = loaded(BoundaryEncoder, vocabulary)
         for batch in texts:
-            yield pd.Series([encoder.encode(text or "") for text in batch], dtype=object)
+            yield pd.Series([coder.encode(text or "") for text in batch], dtype=object)
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -157,8 +167,8 @@ def decode_ids(encoded: DataFrame, vocabulary: Broadcast, ids_col: str = "ids",
     """``encoded`` with the text of its packed ids in ``text_col``; null ids give an empty text."""
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_of(vocabulary)
+        coder = loaded(TokenTexts, vocabulary)
         for batch in ids:
-            yield pd.Series([encoder.decode(packed or b"") for packed in batch], dtype=object)
+            yield pd.Series([coder.decode(packed or b"") for packed in batch], dtype=object)
 
     return encoded.withColumn(text_col, decode(F.col(ids_col)))

@@ -13,20 +13,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hapflow.llm.boundary_encoding import BoundaryEncoder, decode_ids, encode_texts, share_vocabulary
+from hapflow.llm.boundary_encoding import BoundaryEncoder, TokenTexts, decode_ids, encode_texts, share_vocabulary
 from hapflow.llm.source_divergence import source_divergence
 from hapflow.llm.whitening import whiten
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(VOCABULARY)
 with open(VOCABULARY, encoding="utf-8") as file:
-    ENCODER = BoundaryEncoder(file.read())
+    SPEC = file.read()
+ENCODER, TEXTS = BoundaryEncoder(SPEC), TokenTexts(SPEC)
 
 
 def assert_encodes_like_the_library(text):
     ids = LIBRARY.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == ids
-    assert ENCODER.decode(ENCODER.encode(text)) == LIBRARY.decode(ids, skip_special_tokens=False)
+    assert TEXTS.decode(ENCODER.encode(text)) == LIBRARY.decode(ids, skip_special_tokens=False)
 
 
 @settings(deadline=None, max_examples=400)
