@@ -27,16 +27,18 @@ from hapflow.operators.persist import checkpointed
 # Bytes of a text that belong to terms: letters, in lower case, and all of any non-ASCII character.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
+# Terms, counted once for each source, that a task holds before it passes their sums on.
+HELD_TERMS = 400_000
+
 # Probabilities are integers with this value for certainty.
 SCALE = 1_000_000_000
 
 GROUP = ["lang", "source"]
 
 
-def term_counts(text: str) -> dict[str, int]:
+def terms_of(text: str) -> list[bytes]:
     """The terms of a text: runs of letters and non-ASCII characters, with only A-Z lower-cased."""
-    found = Counter(text.encode().translate(TERM_BYTES).split())
-    return {term.decode(): n for term, n in found.items()}
+    return text.encode().translate(TERM_BYTES).split()
 
 
 def collapsed_texts(docs: DataFrame) -> DataFrame:
@@ -53,19 +55,30 @@ def collapsed_texts(docs: DataFrame) -> DataFrame:
 
 
 def weighted_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences and documents of every term in each source of a batch of collapsed texts."""
+    """Occurrences and documents of every term in each source, summed over many collapsed texts."""
+    def sums() -> pd.DataFrame:
+        parts = [pd.DataFrame({"lang": lang, "source": source, "term": [t.decode() for t in counts],
+                               "n": counts.values(), "n_docs": map(docs[lang, source].__getitem__, counts)})
+                 for (lang, source), counts in occurrences.items() if counts]
+        return pd.concat(parts) if parts else pd.DataFrame(columns=["lang", "source", "term", "n", "n_docs"])
+
+    occurrences, docs = defaultdict(Counter), defaultdict(Counter)
     for batch in batches:
-        found: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
         for lang, text, copies in zip(batch["lang"], batch["text"], batch["copies"]):
-            counts = term_counts(text)
+            terms = terms_of(text)
             for copy in copies:
-                source, n = copy["source"], copy["n"]
-                for term, count in counts.items():
-                    sums = found[lang, source, term]
-                    sums[0] += count * n
-                    sums[1] += n
-        yield pd.DataFrame([(*key, *sums) for key, sums in found.items()],
-                           columns=["lang", "source", "term", "n", "n_docs"])
+                group, n = (lang, copy["source"]), copy["n"]
+                if n == 1:
+                    occurrences[group].update(terms)
+                    docs[group].update(set(terms))
+                else:
+                    occurrences[group].update({t: count * n for t, count in Counter(terms).items()})
+                    docs[group].update(dict.fromkeys(terms, n))
+        if sum(map(len, occurrences.values())) > HELD_TERMS:
+            yield sums()
+            occurrences.clear()
+            docs.clear()
+    yield sums()
 
 
 def probability(count: Column, total: Column, n_terms: Column) -> Column:
@@ -80,7 +93,7 @@ def distance(p: Column, q: Column) -> Column:
 def shared_term_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per pair of sources, the correction for terms that occur in both.
 
-    A row holds a term's sources with their probabilities ``p`` and those of absent terms ``z``.
+    A row lists a term's sources, their probabilities ``p`` and those of absent terms, ``z``.
     Entries are compared with those one, two, ... places further on in the same term, so only
     sums per pair are held and leave the task.
     """
@@ -88,18 +101,20 @@ def shared_term_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (p - q) ** 2 // q
 
     for batch in batches:
-        size = batch["entries"].str.len().to_numpy()
-        flat = pd.DataFrame.from_records([e for entries in batch["entries"] for e in entries])
+        size = batch["source"].str.len().to_numpy()
         term, lang = np.repeat(np.arange(len(size)), size), np.repeat(batch["lang"].to_numpy(), size)
-        source, p, z = flat["source"].to_numpy(), flat["p"].to_numpy(), flat["z"].to_numpy()
+        source, p, z = (np.concatenate(batch[c].to_numpy()) for c in ("source", "p", "z"))
+        group, names = pd.MultiIndex.from_arrays([lang, source]).factorize()
         sums = []
         for apart in range(1, size.max()):
             a = np.flatnonzero(term[apart:] == term[:-apart])
             for g, h in ((a, a + apart), (a + apart, a)):
                 value = f(p[g], p[h]) - f(p[g], z[h]) - f(z[g], p[h]) + f(z[g], z[h])
-                pairs = pd.DataFrame({"lang": lang[g], "source": source[g], "item": source[h], "value": value})
-                sums.append(pairs.groupby(["lang", "source", "item"], as_index=False)["value"].sum())
-        yield pd.concat(sums)
+                sums.append(pd.Series(value).groupby(group[g] * len(names) + group[h]).sum())
+        total = pd.concat(sums).groupby(level=0).sum()
+        first, second = names[total.index // len(names)], names[total.index % len(names)]
+        yield pd.DataFrame({"lang": first.get_level_values(0), "source": first.get_level_values(1),
+                            "item": second.get_level_values(1), "value": total.to_numpy()})
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> DataFrame:
@@ -161,7 +176,7 @@ def source_pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
     theirs = levels.select("lang", F.col("item").alias("source"), F.col("source").alias("item"),
                            (F.col("n") * distance(z_other, F.col("p"))).alias("value"))
     shared = (shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "z")).alias("entries"))
-              .filter(F.size("entries") > 1).select("lang", "entries")
+              .filter(F.size("entries") > 1).select("lang", "entries.source", "entries.p", "entries.z")
               .mapInPandas(shared_term_sums, "lang string, source string, item string, value long"))
     return (rest.unionByName(mine).unionByName(theirs).unionByName(shared).groupBy(*pair)
             .agg(F.sum("value").alias("value")).select(*GROUP, F.lit("pair").alias("part"), "item", "value"))
