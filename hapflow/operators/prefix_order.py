@@ -1,0 +1,184 @@
+"""Areas under haplotype-homozygosity curves by a positional Burrows-Wheeler transform.
+
+Markers are read in order along a chromosome.  Haplotypes are kept sorted by their codes read
+backwards from the current marker, together with the marker from which each one has agreed with
+its neighbour in that order.  Haplotypes that agree all the way from a focal marker to the
+current one are then neighbours, so class sizes are the lengths of runs in one short array and
+no two haplotypes are ever compared.  A missing code ends the agreement with every other haplotype.
+
+A task holds the haplotypes of one cohort and the focal markers whose curves are still above the
+limit, never a whole chromosome.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+AREAS = ("cohort string, chrom string, snp_index long, pos long, core int, n_core long, "
+         "area double, truncated boolean")
+AREA_COLUMNS = [field.split()[0] for field in AREAS.split(", ")]
+
+
+# A focal marker and the state of its curves, one for each core allele (or one for all haplotypes).
+FOCUS = np.dtype([("marker", int), ("snp_index", int), ("pos", int), ("n", int, 2), ("at_focus", float, 2),
+                  ("last", float, 2), ("area", float, 2), ("open", bool, 2), ("truncated", bool, 2)])
+
+
+class PrefixOrder:
+    """Haplotypes sorted by their codes read backwards from the latest marker."""
+
+    def __init__(self):
+        self.markers = 0
+        self.order = np.zeros(0, dtype=np.int64)
+        self.agree_from = np.zeros(0, dtype=np.int64)  # first marker of the agreement with the one before
+        self.called_from = np.zeros(0, dtype=np.int64)  # first marker of the unbroken calls, by haplotype
+
+    def grow(self, n: int) -> None:
+        """Take up haplotypes that had no code until now."""
+        new = np.arange(len(self.order), n)
+        self.order = np.append(self.order, new)
+        self.agree_from = np.append(self.agree_from, np.full(len(new), self.markers))
+        self.called_from = np.append(self.called_from, np.full(len(new), self.markers))
+
+    def add(self, codes: np.ndarray) -> None:
+        """Sort by the next marker's codes (by haplotype; 0 is missing)."""
+        here, after, parts, starts = codes[self.order], self.markers + 1, [], []
+        for code in (1, 2):
+            at = np.flatnonzero(here == code)
+            parts.append(at)
+            if len(at):
+                starts.append([after])
+            if len(at) > 1:
+                starts.append(np.maximum.reduceat(self.agree_from[:at[-1] + 1], at[:-1] + 1))
+        missing = np.flatnonzero(here == 0)
+        self.order = self.order[np.concatenate([*parts, missing])]
+        self.agree_from = np.concatenate([*starts, np.full(len(missing), after)]).astype(np.int64)
+        self.called_from[codes == 0] = after
+        self.markers = after
+
+    def pairs_since(self, markers: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Called haplotypes, and ordered pairs that agree, from each of ``markers`` on, by label 1 and 2.
+
+        ``labels`` has a row per marker and a column per haplotype; haplotypes that agree share a label.
+        """
+        n, size = labels.shape
+        edges = self.agree_from > markers[:, None]
+        edges[:, 0] = True
+        at = np.flatnonzero(edges)
+        length = np.diff(np.append(at, n * size))
+        row = at // size
+        label = labels[row, self.order[at % size]]
+        pairs = np.bincount(row * 3 + label, length * (length - 1), n * 3).reshape(n, 3)[:, 1:]
+        called = self.called_from <= markers[:, None]
+        return np.stack([(called & (labels == k)).sum(axis=1) for k in (1, 2)], axis=1), pairs
+
+
+def homozygosity(n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The share of ordered pairs that agree; not a number below two haplotypes."""
+    return np.divide(pairs, n * (n - 1.0), out=np.full(n.shape, np.nan), where=n >= 2)
+
+
+class CurveAreas:
+    """Areas of the curves of one cohort, chromosome and direction, marker by marker."""
+
+    def __init__(self, by_core: bool, limit: float):
+        self.by_core, self.limit = by_core, limit
+        self.order, self.haplotypes, self.last_pos = PrefixOrder(), pd.Index([], dtype="int64"), 0
+        self.labels, self.foci = np.zeros((0, 0), dtype=np.int8), np.zeros(0, dtype=FOCUS)
+        self.done: list[np.ndarray] = []
+
+    def add(self, snp_index: int, pos: int, hap_ids: np.ndarray, codes: np.ndarray) -> None:
+        """The next marker: it extends all open curves and opens its own."""
+        slots = self.haplotypes.get_indexer(hap_ids)
+        if (slots < 0).any():
+            self.haplotypes = self.haplotypes.append(pd.Index(hap_ids[slots < 0]))
+            slots = self.haplotypes.get_indexer(hap_ids)
+            self.order.grow(len(self.haplotypes))
+            self.labels = np.pad(self.labels, ((0, 0), (0, len(self.haplotypes) - self.labels.shape[1])))
+        column = np.zeros(len(self.haplotypes), dtype=np.int8)
+        column[slots] = codes
+        self.order.add(column)
+        if len(self.foci):
+            self.extend(abs(pos - self.last_pos))
+        self.start(snp_index, pos, column)
+        self.last_pos = pos
+
+    def extend(self, step: int) -> None:
+        """Add a trapezoid to every open curve; the first value below the limit is the last one used."""
+        foci = self.foci
+        n, pairs = self.order.pairs_since(foci["marker"], self.labels)
+        value = homozygosity(n, pairs) / foci["at_focus"]
+        goes_on = foci["open"] & ~np.isnan(value)
+        foci["area"] += np.where(goes_on, (foci["last"] + value) / 2 * step, 0)
+        foci["last"] = value
+        foci["truncated"] &= ~(goes_on & (value < self.limit))
+        foci["open"] = goes_on & (value >= self.limit)
+        left = foci["open"].any(axis=1)
+        self.done.append(foci[~left])
+        self.foci, self.labels = foci[left], self.labels[left]
+
+    def start(self, snp_index: int, pos: int, column: np.ndarray) -> None:
+        """Open the curves of a focal marker that has agreeing haplotypes; all count as truncated until they decay."""
+        counts = np.bincount(column, minlength=3)[1:]
+        n, pairs = counts, counts * (counts - 1)
+        if not self.by_core:
+            n, pairs = np.array([n.sum(), 0]), np.array([pairs.sum(), 0])
+        first = homozygosity(n, pairs)
+        focus = np.array([(self.order.markers - 1, snp_index, pos, n, first, 1, 0, first > 0, True)], dtype=FOCUS)
+        if (first > 0).any():
+            self.foci = np.append(self.foci, focus)
+            self.labels = np.vstack([self.labels, column if self.by_core else np.minimum(column, 1)])
+        else:
+            self.done.append(focus)
+
+    def finished(self, rest: bool = False) -> pd.DataFrame:
+        """The curves closed since the last call, or with ``rest`` all others too."""
+        foci = np.concatenate([*self.done, self.foci[:len(self.foci) if rest else 0]])
+        self.done = []
+        curves = [pd.DataFrame({
+            "snp_index": foci["snp_index"], "pos": foci["pos"], "core": k + 1 if self.by_core else 0,
+            "n_core": foci["n"][:, k], "area": np.where(foci["at_focus"][:, k] > 0, foci["area"][:, k], np.nan),
+            "truncated": foci["truncated"][:, k]}) for k in range(2 if self.by_core else 1)]
+        found = pd.concat(curves)
+        return found[found["n_core"] > 0] if self.by_core else found
+
+
+def curve_areas(panel: DataFrame, by_core: bool, limit: float) -> DataFrame:
+    """The area under each focal marker's homozygosity curve on both sides together.
+
+    A curve is relative to the focal marker's own homozygosity and ends with its first value below
+    ``limit``.  If missing codes or the chromosome's end come first, the area so far counts and
+    ``truncated`` is set.  The area is null where no two haplotypes agree at the focal marker.
+    Columns: ``cohort, chrom, snp_index, pos, core, n_core, area, truncated``; ``core`` is 0 unless
+    ``by_core``.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        curves, group = None, None
+        for batch in batches:
+            for (cohort, chrom, side), rows in batch.groupby(["cohort", "chrom", "side"], sort=False):
+                if (cohort, chrom, side) != group:
+                    if curves:
+                        yield curves.finished(rest=True).assign(cohort=group[0], chrom=group[1])
+                    curves, group = CurveAreas(by_core, limit), (cohort, chrom, side)
+                for marker in zip(rows["snp_index"], rows["pos"], rows["hap_ids"], rows["codes"]):
+                    curves.add(*marker)
+                if curves.done:
+                    yield curves.finished().assign(cohort=cohort, chrom=chrom)
+        if curves:
+            yield curves.finished(rest=True).assign(cohort=group[0], chrom=group[1])
+
+    group = ["cohort", "chrom", "side"]
+    codes = F.collect_list(F.struct(F.col("hap_id").cast("int").alias("hap_id"),
+                                    F.col("code").cast("tinyint").alias("code")))
+    columns = panel.groupBy("cohort", "chrom", "snp_index", "pos").agg(codes.alias("c")).select(
+        "cohort", "chrom", "snp_index", "pos", F.col("c.hap_id").alias("hap_ids"), F.col("c.code").alias("codes"),
+        F.explode(F.array(F.lit(1), F.lit(-1))).alias("side"))
+    ordered = columns.repartition(*group).sortWithinPartitions(*group, F.col("side") * F.col("snp_index"))
+    keys = ["cohort", "chrom", "snp_index", "pos", "core", "n_core"]
+    return ordered.mapInPandas(lambda batches: (b[AREA_COLUMNS] for b in run(batches)), AREAS).groupBy(*keys).agg(
+        F.sum(F.nanvl("area", F.lit(None).cast("double"))).alias("area"), F.bool_or("truncated").alias("truncated"))

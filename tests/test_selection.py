@@ -177,16 +177,19 @@ def _brute_ies(haps, positions, s, limit=0.05):
     return area, truncated
 
 
-@pytest.mark.parametrize("block", [7, 32])
-def test_integrals_follow_long_curves_to_their_end(spark, block):
+@pytest.mark.parametrize("batch_rows,missing", [(7, 0), (32, 0), (10_000, 0.002)])
+def test_integrals_follow_long_curves_to_their_end(spark, batch_rows, missing):
     # Made-up haplotypes of 150 markers that differ at few of them, so curves decay slowly.
     import random
 
     rng = random.Random(5)
-    haps = [[2 if rng.random() < 0.01 else 1 for _ in range(150)] for _ in range(12)]
+    haps = [[0 if rng.random() < missing else 2 if rng.random() < 0.01 else 1 for _ in range(150)]
+            for _ in range(12)]
     positions = [10 * i + i % 3 for i in range(150)]
     panel = _panel(spark, {"pop": ["".join(map(str, h)) for h in haps]}, positions)
-    got = {r.snp_index: r for r in Z.scan_ies(panel, block=block).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    got = {r.snp_index: r for r in Z.scan_ies(panel).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(got) == 150
     for s in range(0, 150, 7):
         area, truncated = _brute_ies(haps, positions, s)
@@ -194,6 +197,24 @@ def test_integrals_follow_long_curves_to_their_end(spark, block):
         assert got[s].truncated == truncated
 
 
+def test_ihh_of_real_panels_matches_brute_force(spark):
+    panel = Hp._panel(spark, tables_dir("odd"))
+    haps: dict[tuple, dict[int, tuple[int, int]]] = {}
+    for r in panel.collect():
+        haps.setdefault((r.cohort, r.chrom, r.hap_id), {})[r.snp_index] = (r.pos, r.code)
+    found = [r for r in Z.scan_ihh(panel).collect() if r.snp_index % 13 == 0]
+    for r in found:
+        mine = [v for k, v in haps.items() if k[:2] == (r.cohort, r.chrom) and v[r.snp_index][1] == r.code]
+        index = sorted(mine[0])
+        codes, positions = [[h[i][1] for i in index] for h in mine], [mine[0][i][0] for i in index]
+        if len(mine) < 2:
+            assert r.ihh is None and r.truncated
+        else:
+            area, truncated = _brute_ies(codes, positions, index.index(r.snp_index))
+            assert r.ihh == pytest.approx(area) and r.truncated == truncated
+    assert len(found) > 20
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 100, 4001])
 def test_median_is_exact(spark, n):
     import statistics
