@@ -7,7 +7,7 @@ exist only at the export boundary, one chromosome at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hapflow.functions import vcf as V
@@ -140,48 +140,67 @@ def cohort_allele_frequency(panel: DataFrame) -> DataFrame:
                        (F.col("r.n_code") / F.col("n_called")).alias("freq"))
 
 
-def _assemble(calls: DataFrame, order_col: str, rank: DataFrame) -> DataFrame:
-    """Two haplotype rows per member from its calls, codes in ``order_col`` order."""
-    per_sample = calls.groupBy("cohort", "sample_index").agg(
+def _assemble(calls: DataFrame, order_col: str, rank: DataFrame, *groups: str) -> DataFrame:
+    """Two haplotype rows per member (and value of ``groups``) from its calls, codes in ``order_col`` order."""
+    per_sample = calls.groupBy("cohort", "sample_index", *groups).agg(
         F.array_sort(F.collect_list(F.struct(order_col, "code1", "code2"))).alias("calls"))
     ranked = per_sample.join(rank, ["cohort", "sample_index"])
     phases = F.array(
         F.struct(F.lit(0).alias("phase"), F.transform("calls", lambda c: c["code1"]).alias("codes")),
         F.struct(F.lit(1).alias("phase"), F.transform("calls", lambda c: c["code2"]).alias("codes")))
-    out = ranked.select("cohort", "sample_id", "rank", F.explode(phases).alias("p"))
-    out = out.select("cohort", (F.col("rank") * 2 + F.col("p.phase")).alias("hap_id"),
+    out = ranked.select("cohort", *groups, "sample_id", "rank", F.explode(phases).alias("p"))
+    out = out.select("cohort", *groups, (F.col("rank") * 2 + F.col("p.phase")).alias("hap_id"),
                      "sample_id", F.col("p.codes").alias("codes"))
     return out.withColumn("line", haplotype_line("hap_id", "codes"))
 
 
-def chromosome_markers(lines: DataFrame, chrom: str, with_cells: bool = True) -> DataFrame:
-    """SNP markers of one chromosome (short name), indexed by pos, ref and alt."""
+def chromosome_markers(lines: DataFrame, chrom: str | None = None, with_cells: bool = True) -> DataFrame:
+    """SNP markers of one chromosome (short name) or of all, indexed within each by pos, ref and alt."""
     sites = snp_sites(lines, with_cells=with_cells, chrom=chrom, across_files=True)
-    return dense_index(sites, ["pos"], index_col="marker_index",
+    return dense_index(sites, ["pos"], index_col="marker_index", group_by=["chrom"],
                        tie_break=["ref", "alt", "file_name", DIGEST])
 
 
-def vcf_to_haplotypes(lines: DataFrame, members: DataFrame, chrom: str) -> tuple[DataFrame, DataFrame]:
-    """Haplotype lines per cohort and the marker map of one chromosome.
+def vcf_to_haplotypes(lines: DataFrame, members: DataFrame, chrom: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Haplotype lines per cohort and the marker map of one chromosome, or of every one.
 
-    Returns ``(haplotypes, snp_map)``: ``cohort, hap_id, sample_id, line`` and
-    ``marker_index, pos, line``.
+    Returns ``(haplotypes, snp_map)``: ``cohort, chrom, hap_id, sample_id, line`` and
+    ``chrom, marker_index, pos, line``.
     """
     markers = checkpointed(chromosome_markers(lines, chrom))
     ranked = broadcast_if_small(rank_members(
         members.select("cohort", "sample_index", "sample_id"), "sample_index"))
-    cells = member_cells(markers, members, "marker_index")
+    cells = member_cells(markers, members, "chrom", "marker_index")
     calls = cells.join(ranked.select("cohort", "sample_index"), "sample_index") \
         .withColumn("c", V.cell_codes(F.col("cell"))).select(
-        "cohort", "sample_index", "marker_index",
+        "cohort", "sample_index", "chrom", "marker_index",
         F.col("c.code1").alias("code1"), F.col("c.code2").alias("code2"))
-    haps = _assemble(calls, "marker_index", ranked).select("cohort", "hap_id", "sample_id", "line")
-    snp_id = marker_id(F.lit(chrom), F.col("marker_index"))
-    snp_map = markers.select("marker_index", "pos",
-                             map_line(snp_id, F.lit(chrom), F.col("pos")).alias("line"))
+    haps = _assemble(calls, "marker_index", ranked, "chrom").select("cohort", "chrom", "hap_id", "sample_id", "line")
+    snp_id = marker_id(F.col("chrom"), F.col("marker_index"))
+    snp_map = markers.select("chrom", "marker_index", "pos",
+                             map_line(snp_id, F.col("chrom"), F.col("pos")).alias("line"))
     return haps, snp_map
 
 
+def read_haplotype_folders(spark: SparkSession, haplotypes: str, snp_maps: str) -> DataFrame:
+    """The long panel of all cohorts and chromosomes from folders of haplotype and marker-map files.
+
+    Files lie under ``cohort=<name>/chrom=<name>`` and ``chrom=<name>``.  A marker's index is the
+    number in its id, a code's marker its place in the haplotype line.  Columns: ``cohort, hap_id,
+    chrom, pos, snp_index, code``.
+    """
+    fields = F.split(F.trim("value"), " ")
+    markers = spark.read.schema("value string, chrom string").text(snp_maps).select(
+        "chrom", F.substring_index(F.get(fields, 0), "_", -1).try_cast("bigint").alias("snp_index"),
+        F.get(fields, 2).try_cast("bigint").alias("pos"))
+    lines = spark.read.schema("value string, cohort string, chrom string").text(haplotypes)
+    codes = lines.select("cohort", "chrom", F.get(fields, 0).try_cast("bigint").alias("hap_id"),
+                         F.posexplode(F.slice(fields, 2, F.size(fields))).alias("snp_index", "code"))
+    return codes.join(broadcast_if_small(markers), ["chrom", "snp_index"]).select(
+        "cohort", "hap_id", "chrom", "pos", F.col("snp_index").cast("bigint").alias("snp_index"),
+        F.col("code").try_cast("int").alias("code"))
+
+
 def read_haplotype_panel(spark, hap_path: str, map_path: str, cohort: str,
                          chrom: str) -> DataFrame:
     """Long panel of one cohort from a haplotype file and its marker map.

@@ -50,7 +50,7 @@ def vcf_to_haplotype_files_job(spark: SparkSession, tables_dir: str,
     """Haplotype lines of one chromosome per cohort."""
     haps, _ = Hp.vcf_to_haplotypes(_lines(spark, tables_dir), cohort_members(spark, tables_dir),
                                    chrom)
-    return haps
+    return haps.drop("chrom")
 
 
 def ehhs_decay_profile_job(spark: SparkSession, tables_dir: str,

@@ -71,11 +71,11 @@ def test_ihh_per_core_allele(spark):
 
 
 def test_normal_tail_matches_math_erfc(spark):
-    scores = [0.0, 0.3, 1.0, 2.5, 5.0, 12.0]
+    scores = [0.0, 0.3, 1.0, 2.5, 2.8284, 2.8285, 5.0, 12.0, 37.0]
     df = spark.createDataFrame([(s,) for s in scores], "s double")
     got = [r.p for r in df.select(two_sided_neg_log10_p(F.col("s")).alias("p")).collect()]
     for s, p in zip(scores, got):
-        assert p == pytest.approx(-math.log10(math.erfc(abs(s) / math.sqrt(2))), abs=1e-6)
+        assert p == pytest.approx(-math.log10(math.erfc(abs(s) / math.sqrt(2))), abs=1e-11)
 
 
 def _brute_hom(codes_by_hap, lo, hi):
