@@ -194,8 +194,10 @@ def read_haplotype_folders(spark: SparkSession, haplotypes: str, snp_maps: str)
         "chrom", F.substring_index(F.get(fields, 0), "_", -1).try_cast("bigint").alias("snp_index"),
         F.get(fields, 2).try_cast("bigint").alias("pos"))
     lines = spark.read.schema("value string, cohort string, chrom string").text(haplotypes)
-    codes = lines.select("cohort", "chrom", F.get(fields, 0).try_cast("bigint").alias("hap_id"),
-                         F.posexplode(F.slice(fields, 2, F.size(fields))).alias("snp_index", "code"))
+    # Each line is split before it is exploded; else it would be split again for every one of its codes.
+    rows = lines.select("cohort", "chrom", fields.alias("f")).select(
+        "cohort", "chrom", F.get("f", 0).try_cast("bigint").alias("hap_id"), F.slice("f", 2, F.size("f")).alias("codes"))
+    codes = rows.select("cohort", "chrom", "hap_id", F.posexplode("codes").alias("snp_index", "code"))
     return codes.join(broadcast_if_small(markers), ["chrom", "snp_index"]).select(
         "cohort", "hap_id", "chrom", "pos", F.col("snp_index").cast("bigint").alias("snp_index"),
         F.col("code").try_cast("int").alias("code"))
@@ -220,8 +222,8 @@ def read_haplotype_panel(spark, hap_path: str, map_path: str, cohort: str,
     haps = spark.read.text(hap_path).filter(F.length(F.trim("value")) > 0)
     hparts = F.split(F.rtrim(F.col("value")), " ")
     codes = haps.select(F.get(hparts, 0).try_cast("bigint").alias("hap_id"),
-                        F.posexplode(F.slice(hparts, 2, F.size(hparts) - 1))
-                        .alias("snp_index", "code_text"))
+                        F.slice(hparts, 2, F.size(hparts) - 1).alias("codes")) \
+        .select("hap_id", F.posexplode("codes").alias("snp_index", "code_text"))
     panel = codes.join(markers, "snp_index").filter(F.col("chrom") == chrom)
     return panel.select(F.lit(cohort).alias("cohort"), "hap_id", "chrom", "pos",
                         F.col("snp_index").cast("bigint").alias("snp_index"),

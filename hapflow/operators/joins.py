@@ -37,3 +37,14 @@ def broadcast_headers(headers: DataFrame, persist: bool = True) -> DataFrame:
         headers = headers.persist()
     names = headers.agg(F.sum(F.coalesce(F.size("samples"), F.lit(0)) + 1)).first()[0] or 0
     return F.broadcast(headers) if names <= HEADER_NAME_LIMIT else headers
+
+
+def group_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the rows of each group in one partition and the groups spread over all cores.
+
+    For groups that take long although they are small: without a number of partitions, Spark
+    would put them together by size and leave most cores idle.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

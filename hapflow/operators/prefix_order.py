@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hapflow.operators.joins import group_rows
+
 AREAS = ("cohort string, chrom string, snp_index long, pos long, core int, n_core long, "
          "area double, truncated boolean")
 AREA_COLUMNS = [field.split()[0] for field in AREAS.split(", ")]
@@ -96,7 +98,7 @@ class CurveAreas:
         """The next marker: it extends all open curves and opens its own."""
         slots = self.haplotypes.get_indexer(hap_ids)
         if (slots < 0).any():
-            self.haplotypes = self.haplotypes.append(pd.Index(hap_ids[slots < 0]))
+            self.haplotypes = pd.Index(np.concatenate([self.haplotypes, hap_ids[slots < 0]]))
             slots = self.haplotypes.get_indexer(hap_ids)
             self.order.grow(len(self.haplotypes))
             self.labels = np.pad(self.labels, ((0, 0), (0, len(self.haplotypes) - self.labels.shape[1])))
@@ -178,7 +180,7 @@ def curve_areas(panel: DataFrame, by_core: bool, limit: float) -> DataFrame:
     columns = panel.groupBy("cohort", "chrom", "snp_index", "pos").agg(codes.alias("c")).select(
         "cohort", "chrom", "snp_index", "pos", F.col("c.hap_id").alias("hap_ids"), F.col("c.code").alias("codes"),
         F.explode(F.array(F.lit(1), F.lit(-1))).alias("side"))
-    ordered = columns.repartition(*group).sortWithinPartitions(*group, F.col("side") * F.col("snp_index"))
+    ordered = group_rows(columns, *group).sortWithinPartitions(*group, F.col("side") * F.col("snp_index"))
     keys = ["cohort", "chrom", "snp_index", "pos", "core", "n_core"]
     return ordered.mapInPandas(lambda batches: (b[AREA_COLUMNS] for b in run(batches)), AREAS).groupBy(*keys).agg(
         F.sum(F.nanvl("area", F.lit(None).cast("double"))).alias("area"), F.bool_or("truncated").alias("truncated"))

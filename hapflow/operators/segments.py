@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hapflow.operators.joins import group_rows
+
 # Samples on each side of a square.
 SQUARE = 32
 
@@ -100,7 +102,7 @@ def shared_segments(markers: DataFrame, n_samples: int, min_positions: int = 20,
             yield runs.take(group[0])
 
     keys = ["chrom", "a", "b"]
-    return pairs.repartition(*keys).sortWithinPartitions(*keys, "pos").mapInPandas(run, SEGMENTS)
+    return group_rows(pairs, *keys).sortWithinPartitions(*keys, "pos").mapInPandas(run, SEGMENTS)
 
 
 def name_segments(segments: DataFrame, names: list[str]) -> DataFrame:
