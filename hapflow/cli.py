@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapflow.operators import calls as C
+from hapflow.operators import genes as G
 from hapflow.operators import haplotypes as Hp
 from hapflow.operators import heterozygosity as H
 from hapflow.operators import records as R
@@ -23,6 +24,8 @@ from hapflow.operators.conform import conform_table
 from hapflow.operators.haplotypes import read_haplotype_panel
 from hapflow.operators.homozygosity import rsb, scan_ies
 from hapflow.operators.persist import checkpointed
+from hapflow.plans.population import population_structure as components
+from hapflow.plans.selection import scan_through_files
 from hapflow.session import build_session
 from hapflow.sources import samples as Sm
 from hapflow.sources.genotypes import load_genotypes_validated, read_genotypes
@@ -68,6 +71,21 @@ def selection_scan(spark, a):
     write_keyed_table(table, ["snp_index"], f"{a.out}/rsb")
 
 
+def candidate_genes(spark, a):
+    """Scan two named cohorts through haplotype files; genes with the strongest signals first -> <out>/genes."""
+    first, second = a.cohorts
+    scan = checkpointed(scan_through_files(read_vcf_lines(spark, a.vcf_lines),
+                                           _members(spark, a.sample_sheet, a.cohort_files), first, second, a.out))
+    write_keyed_table(scan, ["chrom", "snp_index"], f"{a.out}/rsb")
+    genes = G.candidate_genes(scan, G.gene_ranges(spark.read.parquet(a.annotations)))
+    genes.orderBy(F.desc("top_score"), "chrom", "cds_start").write.mode("overwrite").parquet(f"{a.out}/genes")
+
+
+def population_structure(spark, a):
+    """Principal components of the samples -> <out>/components (Parquet)."""
+    components(read_vcf_lines(spark, a.vcf_lines)).write.mode("overwrite").parquet(f"{a.out}/components")
+
+
 def fws_file_pair(spark, a):
     """Fws with one VCF as sample and population file -> <out>/fws_file_pair."""
     table = H.fws_file_pair_compat(read_vcf_lines(spark, a.vcf_lines))
@@ -191,6 +209,8 @@ JOBS = {
     "fws": (fws, ["vcf_lines"]),
     "fws-by-sample-file": (fws_by_sample_file, ["sample_vcf", "vcf_lines"]),
     "selection-scan": (selection_scan, ["haplotypes", "snp_map", "cohorts", "chrom"]),
+    "candidate-genes": (candidate_genes, ["vcf_lines", "sample_sheet", "cohort_files", "annotations", "cohorts"]),
+    "population-structure": (population_structure, ["vcf_lines"]),
     "fws-file-pair": (fws_file_pair, ["vcf_lines"]),
     "cohort-index-files": (cohort_index_files, ["sample_sheet", "cohort_files"]),
     "vcf-to-haplotype-files": (vcf_to_haplotype_files,

@@ -1,14 +1,18 @@
-"""Jobs on relatedness: shared segments, independent markers and the ancestry of samples."""
+"""Jobs on samples and cohorts as populations: relatedness, ancestry, diversity and missing calls."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hapflow.operators.diversity import diversity_windows, missing_calls
 from hapflow.operators.linkage import prune_linked, sample_components
 from hapflow.operators.marker_codes import marker_codes, sample_names
 from hapflow.operators.persist import checkpointed
 from hapflow.operators.segments import name_segments, shared_segments
-from hapflow.sources.tables import table_path
+from hapflow.plans.cohorts import _SHEET_CTE
+from hapflow.plans.haplotypes import _PANEL_CTE, haplotype_panel_job
+from hapflow.sources.samples import scan_sample_metadata
+from hapflow.sources.tables import read_table, table_path
 from hapflow.sources.vcf import read_vcf_lines
 
 
@@ -42,3 +46,62 @@ def population_structure(lines: DataFrame, components: int = 4) -> DataFrame:
 def population_structure_pca_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the samples group by ancestry."""
     return population_structure(read_vcf_lines(spark, table_path(tables_dir, "vcf_lines")))
+
+
+def diversity_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nucleotide diversity and Tajima's D of each cohort in sliding windows of 50,000 bases."""
+    return diversity_windows(checkpointed(haplotype_panel_job(spark, tables_dir)))
+
+
+def missing_call_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where genotype calls are missing, by population, contig and filter."""
+    return missing_calls(read_vcf_lines(spark, table_path(tables_dir, "vcf_lines")),
+                         scan_sample_metadata(read_table(spark, tables_dir, "sample_sheet")))
+
+
+DIVERSITY_WINDOWS_SQL = "WITH " + _PANEL_CTE + """,
+counts AS (
+  SELECT cohort, chrom, pos, snp_index, count(*) FILTER (WHERE code = 1) AS c1, count(*) FILTER (WHERE code = 2) AS c2
+  FROM panel GROUP BY ALL
+),
+starts AS (SELECT UNNEST(range(0, (SELECT max(pos) FROM counts), 10000)) AS window_start),
+windows AS (
+  SELECT cohort, chrom, window_start, (count(*) FILTER (WHERE c1 > 0 AND c2 > 0))::BIGINT AS s,
+         sum(2 * c1 * c2 / ((c1 + c2) * (c1 + c2 - 1))) AS pi
+  FROM counts JOIN starts ON window_start < pos AND pos <= window_start + 50000 WHERE c1 + c2 >= 2 GROUP BY ALL
+),
+sizes AS (
+  SELECT cohort, n, list_sum(list_transform(range(1, n), lambda i: 1 / i)) AS a1,
+         list_sum(list_transform(range(1, n), lambda i: 1 / (i * i))) AS a2
+  FROM (SELECT cohort, count(DISTINCT hap_id) AS n FROM panel GROUP BY cohort)
+),
+constants AS (
+  SELECT *, ((n + 1) / (3 * (n - 1)) - 1 / a1) / a1 AS e1,
+         (2 * (n * n + n + 3) / (9 * n * (n - 1)) - (n + 2) / (a1 * n) + a2 / (a1 * a1)) / (a1 * a1 + a2) AS e2
+  FROM sizes
+)
+SELECT cohort, chrom, window_start, s AS n_segregating, pi,
+       CASE WHEN s > 0 AND n >= 4 THEN (pi - s / a1) / sqrt(e1 * s + e2 * s * (s - 1)) END AS tajima_d
+FROM windows JOIN constants USING (cohort)
+"""
+
+MISSING_CALL_REPORT_SQL = "WITH " + _SHEET_CTE.strip() + r""",
+data AS (
+  SELECT DISTINCT file_name, value, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f
+  FROM vcf_lines WHERE NOT starts_with(value, '#')
+),
+cells AS (
+  SELECT f[1] AS contig, f[7] AS filter, UNNEST(range(0, len(f) - 9)) AS sample_index,
+         regexp_split_to_array(split_part(UNNEST(list_slice(f, 10, len(f))), ':', 1), '[/|]') AS al
+  FROM data
+)
+SELECT population, contig, filter, grouping(population) = 1 AS all_populations, grouping(contig) = 1 AS all_contigs,
+       grouping(filter) = 1 AS all_filters, count(*)::BIGINT AS n_calls, sum(missing)::BIGINT AS n_missing,
+       sum(missing) / count(*) AS missing_share
+FROM (
+  SELECT s.population, c.contig, c.filter,
+         (NOT coalesce(regexp_full_match(al[1], '[0-9]+'), false)
+          AND NOT coalesce(regexp_full_match(al[2], '[0-9]+'), false))::INTEGER AS missing
+  FROM cells c LEFT JOIN samples s ON s.sample_index = c.sample_index)
+GROUP BY CUBE (population, contig, filter)
+"""

@@ -129,3 +129,14 @@ def diversity_bins(spark, d):
     from hapflow.plans import diversity
 
     return diversity.population_het_by_maf_bin_job(spark, d).orderBy("bin").collect()
+
+
+def test_candidate_genes_and_population_structure(spark, scratch):
+    d = tables_dir("odd")
+    cli.main(["candidate-genes", "--vcf-lines", f"{d}/vcf_lines.parquet", "--sample-sheet", f"{d}/sample_sheet.parquet",
+              "--cohort-files", f"{d}/cohort_files.parquet", "--annotations", f"{d}/site_annotations.parquet",
+              "--cohorts", "moruli", "kessa", "--out", scratch])
+    scores = [r.top_score for r in spark.read.parquet(f"{scratch}/genes").collect()]
+    assert scores and scores == sorted(scores, reverse=True)
+    cli.main(["population-structure", "--vcf-lines", f"{d}/vcf_lines.parquet", "--out", scratch])
+    assert spark.read.parquet(f"{scratch}/components").select("component").distinct().count() == 4

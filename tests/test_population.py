@@ -11,10 +11,21 @@ import pytest
 from hapflow.operators.linkage import prune_linked, sample_components, standardised
 from hapflow.operators.marker_codes import marker_codes, sample_names
 from hapflow.operators.segments import name_segments, shared_segments
+from hapflow.plans import annotations as A
 from hapflow.plans import population as P
+from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (P.diversity_windows_job, P.DIVERSITY_WINDOWS_SQL), (P.missing_call_report_job, P.MISSING_CALL_REPORT_SQL),
+    (A.annotations_as_of_release_job, A.ANNOTATIONS_AS_OF_RELEASE_SQL)], ids=["windows", "missing", "as_of"])
+def test_matches_reference_sql(spark, scale, job, sql):
+    folder = tables_dir(scale)
+    assert assert_same_rows(job(spark, folder), sql, folder) > 0
+
+
 def made_up_lines(spark, n_samples=9, n_markers=260, seed=3):
     """Made-up VCF lines of two files with other sample orders, repeats, gaps and several markers a position."""
     rng = random.Random(seed)
