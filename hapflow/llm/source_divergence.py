@@ -28,7 +28,7 @@ from hapflow.operators.persist import checkpointed
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 # Terms, counted once for each source, that a task holds before it passes their sums on.
-HELD_TERMS = 400_000
+HELD_TERMS = 600_000
 
 # Probabilities are integers with this value for certainty.
 SCALE = 1_000_000_000
@@ -127,8 +127,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     language.  Equal values are ranked by item in binary order.  No documents give no rows.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    # Dealt out by term once; sums per source and totals per term then need no further shuffle.
     counts = (collapsed_texts(docs).mapInPandas(weighted_terms, "lang string, source string, term string, n long, n_docs long")
-              .groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
+              .repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
     by_term = Window.partitionBy("lang", "term")
     kept = checkpointed(counts.withColumn("docs_of_term", F.sum("n_docs").over(by_term))
                         .withColumn("n_lang", F.sum("n").over(by_term))
