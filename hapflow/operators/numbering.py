@@ -23,13 +23,9 @@ DEFAULT_BLOCK_SIZE = 1 << 16
 def quantile_blocks(df: DataFrame, key: str, n_blocks: int, block_col: str) -> DataFrame:
     """Add ``block_col``: which of at most ``n_blocks`` ranges with about equally many rows holds ``key``.
 
-    The edges are approximate quantiles, computed once by a pass over the key alone, and fewer where
-    that many rows do not fill the blocks.  Equal keys share a block.  Rows with a null key are dropped.
+    The edges are approximate quantiles, computed once by a pass over the key alone.  Equal
+    keys share a block.  Rows with a null key are dropped.
     """
-    df = df.filter(F.col(key).isNotNull())
-    n_blocks = min(n_blocks, df.count() // DEFAULT_BLOCK_SIZE + 1)
-    if n_blocks == 1:
-        return df.withColumn(block_col, F.lit(0))
     shares = [i / n_blocks for i in range(1, n_blocks)]
     edges = sorted(set(df.approxQuantile(key, shares, 0.25 / n_blocks)))
     splits = [float("-inf"), *edges, float("inf")]
@@ -56,7 +52,10 @@ def dense_index(df: DataFrame, order_by: Sequence[str], index_col: str = "index"
     group_by = list(group_by)
     block_keys = group_by + lead + ["_blk"]
     if n_blocks:
-        blocked = quantile_blocks(df, last, n_blocks, "_blk")
+        # No more blocks than full ones need; quantiles are slow to find and a small table is one block.
+        n_blocks = min(n_blocks, df.filter(F.col(last).isNotNull()).count() // block_size + 1)
+        blocked = quantile_blocks(df, last, n_blocks, "_blk") if n_blocks > 1 else \
+            df.filter(F.col(last).isNotNull()).withColumn("_blk", F.lit(0))
     else:
         blocked = df.withColumn("_blk", F.floor(F.col(last) / F.lit(block_size)))
 
