@@ -61,6 +61,20 @@ def load_encoding(tokenizer_path: str):
     return _encodings[tokenizer_path]
 
 
+def token_ids(text: str, tokenizer_path: str) -> list[int]:
+    """The ids of a text, with added tokens as single ids.
+
+    The fast encoder's pattern gives up on white space of hundreds of thousands of characters in a
+    row; such a text goes through the slower library that the file belongs to.
+    """
+    try:
+        return load_encoding(tokenizer_path).encode(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(tokenizer_path).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
                  text_col: str = "text", id_col: str = "doc_id", end_id: int = 0) -> DataFrame:
     """The pieces of every document: its token ids, then ``end_id``, cut where too long.
@@ -70,11 +84,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     full.  A null text counts as empty and gives one piece.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", tokenizer_path), end_id], dtype="<u4")
                 n = len(ids)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))

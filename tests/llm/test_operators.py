@@ -18,7 +18,7 @@ from hapflow.llm.bit_sliced_index import top_k_inner_product
 from hapflow.llm.exact_copies import drop_exact_copies, exact_copy_groups
 from hapflow.llm.language_id import identify_languages, train_language_model
 from hapflow.llm.licence_scan import scan_licences
-from hapflow.llm.packing import load_encoding, pack_documents, plan_sequences, token_pieces
+from hapflow.llm.packing import load_encoding, pack_documents, plan_sequences, token_ids, token_pieces
 from hapflow.llm.page_templates import extract_main_text
 from hapflow.llm.repeated_passages import remove_repeated_passages, repeated_spans, two_stage_suffix_order
 from hapflow.llm.shard_table import fill_slots, place_on_shards
@@ -310,3 +310,11 @@ def test_filter_on_accepted_languages_reads_every_text_once(spark):
     kept = identify_languages(docs, train_language_model(docs)).where("accepted")
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython [") == 1
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "\n" * 1_000_000 + "<|endoftext|>x", "a" * 100_000],
+                         ids=["spaces", "line feeds", "letters"])
+def test_token_ids_of_long_runs(text):
+    from tokenizers import Tokenizer
+
+    assert token_ids(text, TOKENIZER) == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
