@@ -7,7 +7,9 @@ from the licence names below, on the lines and paragraphs of the licence texts i
 that a paragraph needs comes from the sample's other half.  A predicted family is
 confirmed by comparing the paragraph with that family's names and version; without a version
 it is reported as, say, ``GPL``.  A part of a licence's text is confirmed by its word pairs.  All
-other notices, and parts that several licences share, are reported as ``unknown``.  All steps are Spark columns and Spark ML stages.
+other notices, and parts that several licences share, are reported as ``unknown``.  Lines find the
+notices; the lines of a wrapped notice are then joined and judged as one.  All steps are Spark columns
+and Spark ML stages.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pathlib import Path
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hapflow.operators.persist import checkpointed
@@ -52,6 +54,9 @@ VERBS = ["licensed under", "released under", "available under", "distributed und
          "published under"]
 
 
+# A line that its writer broke: long, and not at the end of a sentence.
+WRAPPED = r"^.{50,}[^.!?:\s]\s*$"
+
 # The first number after a licence's name, but no year.
 VERSION = (r"(?:licen[sc]es?|gpl|mpl|apache|bsd|attribution|\bcc0?)(?!\w*licen)\D{0,90}?"
            r"(\d{1,2}(?:\.\d{1,2})*)(?!\d)")
@@ -75,19 +80,38 @@ def with_grams(paragraphs: DataFrame) -> DataFrame:
 
 
 def paragraphs_of(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """One row per line that holds a letter: the id, ``paragraph`` (from 0) and ``value``."""
-    return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias(
+    """One row per line that holds a letter: the id, the text's hash, ``paragraph`` (from 0) and ``value``."""
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(F.col(text_col), "\n")).alias(
         "paragraph", "value")).where(F.col("value").rlike(r"\p{L}"))
 
 
+def join_wrapped(lines: DataFrame) -> DataFrame:
+    """Neighbouring lines joined where the first was broken: see ``WRAPPED``.
+
+    Columns: id, ``paragraph`` (the first line's number), ``n_lines``, ``value`` and the largest ``score``.
+    Repeated rows of one text count once.
+    """
+    in_text = Window.partitionBy("id", "text_hash").orderBy("paragraph")
+    step = F.col("paragraph") - F.lag("paragraph").over(in_text)
+    goes_on = (step == 0) | ((step == 1) & F.lag("value").over(in_text).rlike(WRAPPED))
+    runs = lines.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(in_text))
+    return runs.groupBy("id", "text_hash", "_run").agg(
+        F.array_sort(F.collect_set(F.struct("paragraph", "value"))).alias("_lines"), F.max("score").alias("score")).select(
+        "id", F.col("_lines")[0]["paragraph"].alias("paragraph"), F.size("_lines").alias("n_lines"),
+        F.array_join("_lines.value", " ").alias("value"), "score")
+
+
 def licence_texts(spark: SparkSession) -> DataFrame:
-    """The known licence texts: ``licence`` (the file's name), ``label`` of its family and ``text``."""
+    """The known licence texts: ``licence`` (the file's name), ``label`` of its family and ``text``.
+
+    They are written to the shared folder once, so that later plans do not hold them.
+    """
     families = [*LICENCE_NAMES]
     files = sorted((Path(__file__).parent / "licences").glob("*.txt"))
     rows = [F.struct(F.lit(f.stem).alias("licence"), F.lit(float(
         families.index(f.stem) + 1 if f.stem in families else len(families) + 1)).alias("label"),
         F.lit(f.read_text(encoding="utf-8")).alias("text")) for f in files]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    return checkpointed(spark.range(1).select(F.inline(F.array(*rows))))
 
 
 def text_parts(texts: DataFrame) -> DataFrame:
@@ -169,13 +193,14 @@ def confirmation(words: Column, label: Column) -> Column:
 
 def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                   sample_docs: int = 400, sample_paragraphs: int = 3000,
-                  features: int = 1 << 18, confirmed_from: float = 0.75) -> DataFrame:
+                  features: int = 1 << 14, confirmed_from: float = 0.75) -> DataFrame:
     """One row per licence notice in ``docs``.
 
-    Columns: the id column, paragraph (line number from 0), licence (a family, its name alone or ``unknown``),
-    score (probability that the line is a notice) and similarity (see :func:`confirmation` and
-    :func:`with_text_match`).
-    Null and empty texts have no rows.  Every line of every text is classified; only the
+    Columns: the id column, paragraph (number of its first line, from 0), licence (a family, its name alone or
+    ``unknown``), score (probability that a line of it is a notice), similarity (see :func:`confirmation` and
+    :func:`with_text_match`) and n_lines.
+    The model knows the ``features`` most frequent words and word pairs that several training rows hold.
+    Null and empty texts have no rows, and repeated rows count once.  Every line of every text is classified; only the
     examples of ordinary text come from a sample of at most ``sample_docs`` documents and
     ``sample_paragraphs`` lines.
     """
@@ -200,28 +225,28 @@ def scan_licences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     weight = F.when(F.col("label") > 0, 1.0).when(F.col("value") == "", float(known)).otherwise(
         known / (training.count() - known))
     examples = with_grams(training.withColumn("weight", weight))
-    vectors = CountVectorizer(binary=True, vocabSize=features, inputCol="grams", outputCol="features").fit(examples)
+    vectors = CountVectorizer(binary=True, vocabSize=features, minDF=2.0, inputCol="grams", outputCol="features").fit(examples)
     model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3, weightCol="weight").fit(
         vectors.transform(examples).select("features", "label", "weight"))
 
     def classified(paragraphs: DataFrame) -> DataFrame:
-        p = vector_to_array("probability")
         return model.transform(vectors.transform(with_grams(paragraphs))).withColumn(
-            "score", 1 - F.get(p, F.lit(0))).drop("rawPrediction", "features", "grams").withColumn("p", p)
+            "p", vector_to_array("probability")).drop("rawPrediction", "probability", "prediction", "features", "grams")
 
-    ordinary = classified(plain.where("half = 1")).agg(F.max("score")).first()[0] or 0.0
+    is_notice = (1 - F.get("p", F.lit(0))).alias("score")
+    ordinary = classified(plain.where("half = 1")).agg(F.max(is_notice)).first()[0] or 0.0
     threshold = min(0.9, max(0.5, ordinary))
-    lines = paragraphs_of(docs, text_col, id_col)
-    found = with_text_match(classified(lines).where(F.col("score") > threshold), texts)
+    lines = classified(paragraphs_of(docs, text_col, id_col)).select("id", "text_hash", "paragraph", "value", is_notice)
+    found = with_text_match(classified(join_wrapped(lines.where(F.col("score") > threshold))), texts)
     families = F.slice("p", 2, len(LICENCE_NAMES) + 1)
-    best = F.array_position(families, F.array_max(families))
-    similarity = confirmation(F.col("words"), F.col("best"))
+    found = found.withColumn("best", F.array_position(families, F.array_max(families)).cast("int")).withColumn(
+        "similarity", confirmation(F.col("words"), F.col("best")))
     names = F.array(*map(F.lit, [*LICENCE_NAMES, UNKNOWN]))
     share, licences = F.coalesce("match.share", F.lit(0.0)), F.col("match.licences")
     of_text = (share >= confirmed_from) & (F.size(licences) == 1) & F.get(licences, F.lit(0)).isin(*LICENCE_NAMES)
-    return (found.withColumn("best", best).withColumn("similarity", similarity)
-            .select(F.col("id").alias(id_col), "paragraph",
-                    F.when(F.col("similarity") >= confirmed_from, licence_named(
-                        F.col("value"), F.element_at(names, F.col("best").cast("int"))))
-                    .when(of_text, F.get(licences, F.lit(0))).otherwise(UNKNOWN).alias("licence"),
-                    "score", F.greatest("similarity", share).alias("similarity")))
+    # The numbers in a passage of a licence are seldom its version, so its text decides first.
+    licence = F.when(of_text & (F.col("n_lines") > 1), F.get(licences, F.lit(0))).when(
+        F.col("similarity") >= confirmed_from, licence_named(F.col("value"), F.element_at(names, F.col("best")))).when(
+        of_text, F.get(licences, F.lit(0))).otherwise(UNKNOWN)
+    return found.select(F.col("id").alias(id_col), "paragraph", licence.alias("licence"), "score",
+                        F.greatest("similarity", share).alias("similarity"), "n_lines")

@@ -318,3 +318,18 @@ def test_token_ids_of_long_runs(text):
     from tokenizers import Tokenizer
 
     assert token_ids(text, TOKENIZER) == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+
+
+def test_wrapped_notices_are_one_row(spark):
+    # Documents made up for this test; the second holds two notices in neighbouring lines, the third is there twice.
+    rng = random.Random(7)
+    wrapped = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               'of this software and associated documentation files (the "Software"), to deal\n'
+               "in the Software without restriction, including without limitation the rights\n"
+               "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell")
+    rows = [(i, " ".join(words(rng, 20))) for i in range(100)] + [
+        (100, "An ordinary line.\n" + wrapped), (101, "Released under the MIT License.\nLicensed under CC BY 4.0."),
+        (102, wrapped), (102, wrapped), (103, None), (104, "")]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.n_lines, r.licence) for r in got) == [
+        (100, 1, 4, "MIT"), (101, 0, 1, "MIT"), (101, 1, 1, "CC-BY-4.0"), (102, 0, 4, "MIT")]
