@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapflow.functions import vcf as V
 from hapflow.operators.calls import name_cells
-from hapflow.operators.haplotypes import snp_sites
+from hapflow.operators.haplotypes import member_cells, snp_sites
 from hapflow.operators.joins import broadcast_if_small
 from hapflow.operators.lines import DIGEST
 from hapflow.operators.records import dedup_calls
@@ -56,6 +56,46 @@ def gene_fst(lines: DataFrame, members: DataFrame, annotations: DataFrame,
         F.count(F.lit(1)).alias("n_markers"), F.try_divide(F.sum("num"), F.sum("den")).alias("fst"))
 
 
+def population_fst(lines: DataFrame, samples: DataFrame, block_bases: int = 100_000) -> DataFrame:
+    """Genome-wide FST between every two populations, with its standard error by a block jackknife.
+
+    ``samples`` holds ``sample_index, population``; null and empty populations are ignored.  Hudson's
+    estimator as a ratio of sums over markers with two called haplotypes or more in both populations.  Each
+    marker is counted once; blocks of ``block_bases`` are then left out by subtracting their sums.
+    Columns: ``population_a, population_b, n_markers, n_blocks, fst, std_error``.
+    """
+    chosen = broadcast_if_small(samples.filter(F.col("population") != "").select("sample_index", "population"))
+    marker = ["file_name", DIGEST, "chrom", "pos"]
+    coded = member_cells(snp_sites(lines, with_cells=True), chosen, *marker).join(chosen, "sample_index").withColumn(
+        "c", V.cell_codes(F.col("cell")))
+
+    def haplotypes(code: int) -> Column:
+        return F.sum((F.col("c.code1") == code).cast("int") + (F.col("c.code2") == code).cast("int"))
+
+    counts = coded.groupBy(*marker, "population").agg(haplotypes(1).alias("ref"), haplotypes(2).alias("alt"))
+    n = F.col("ref") + F.col("alt")
+    by_marker = counts.filter(n >= 2).groupBy(*marker).agg(F.sort_array(F.collect_list(F.struct(
+        "population", n.alias("n"), (F.col("alt") / n).alias("p")))).alias("all"))
+    pairs = by_marker.select("chrom", F.floor(F.col("pos") / block_bases).alias("block"), "all",
+                             F.posexplode("all").alias("i", "a")).select(
+        "chrom", "block", "a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("b"))
+    p1, p2 = F.col("a.p"), F.col("b.p")
+    within = p1 * (1 - p1) / (F.col("a.n") - 1) + p2 * (1 - p2) / (F.col("b.n") - 1)
+    pair = [F.col("a.population").alias("population_a"), F.col("b.population").alias("population_b")]
+    blocks = pairs.groupBy(*pair, "chrom", "block").agg(
+        F.count(F.lit(1)).alias("m"), F.sum((p1 - p2) * (p1 - p2) - within).alias("num"),
+        F.sum(p1 * (1 - p2) + p2 * (1 - p1)).alias("den"))
+    names = ["population_a", "population_b"]
+    whole = Window.partitionBy(*names)
+    left_out = blocks.select(
+        *names, "m", "num", "den", F.try_divide(F.sum("num").over(whole) - F.col("num"),
+                                                F.sum("den").over(whole) - F.col("den")).alias("f"))
+    b = F.count(F.lit(1))
+    return left_out.groupBy(*names).agg(
+        F.sum("m").alias("n_markers"), b.alias("n_blocks"), F.try_divide(F.sum("num"), F.sum("den")).alias("fst"),
+        F.when((b >= 2) & (F.count("f") == b), F.sqrt((b - 1) * F.var_pop("f"))).alias("std_error"))
+
+
 def compare_call_stores(lines: DataFrame, encoded: DataFrame) -> DataFrame:
     """Every call of the VCF lines and of the coded genotype records, side by side.
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hapflow.operators.ancestry import cohort_ancestry
+from hapflow.operators.comparison import population_fst
 from hapflow.operators.diversity import diversity_windows, missing_calls
 from hapflow.operators.linkage import prune_linked, sample_components
 from hapflow.operators.marker_codes import marker_codes, sample_names
 from hapflow.operators.persist import checkpointed
 from hapflow.operators.segments import name_segments, shared_segments
-from hapflow.plans.cohorts import _SHEET_CTE
+from hapflow.plans.cohorts import _SHEET_CTE, cohort_members
 from hapflow.plans.haplotypes import _PANEL_CTE, haplotype_panel_job
 from hapflow.sources.samples import scan_sample_metadata
 from hapflow.sources.tables import read_table, table_path
@@ -59,6 +61,19 @@ def missing_call_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                          scan_sample_metadata(read_table(spark, tables_dir, "sample_sheet")))
 
 
+def population_fst_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FST between every two populations, with the standard error that tells real differences from chance."""
+    return population_fst(read_vcf_lines(spark, table_path(tables_dir, "vcf_lines")),
+                          scan_sample_metadata(read_table(spark, tables_dir, "sample_sheet")))
+
+
+def cohort_ancestry_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migration between two sites: which cohort each stretch of all other samples most likely comes from."""
+    return cohort_ancestry(read_vcf_lines(spark, table_path(tables_dir, "vcf_lines")),
+                           scan_sample_metadata(read_table(spark, tables_dir, "sample_sheet")),
+                           cohort_members(spark, tables_dir), "kessa", "moruli")
+
+
 DIVERSITY_WINDOWS_SQL = "WITH " + _PANEL_CTE + """,
 counts AS (
   SELECT cohort, chrom, pos, snp_index, count(*) FILTER (WHERE code = 1) AS c1, count(*) FILTER (WHERE code = 2) AS c2
@@ -105,3 +120,40 @@ FROM (
   FROM cells c LEFT JOIN samples s ON s.sample_index = c.sample_index)
 GROUP BY CUBE (population, contig, filter)
 """
+
+POPULATION_FST_ERRORS_SQL = "WITH " + _PANEL_CTE + """,
+cells AS (
+  SELECT m.snp_index, m.chrom, m.pos // 100000 AS block, s.population,
+         regexp_split_to_array(split_part(coalesce(m.f[10 + s.sample_index], ''), ':', 1), '[/|]') AS al
+  FROM markers m CROSS JOIN samples s WHERE s.population <> ''
+),
+counts AS (
+  SELECT snp_index, chrom, block, population, count(*) FILTER (WHERE allele IN ('0', '1')) AS n,
+         count(*) FILTER (WHERE allele = '1') AS n_alt
+  FROM (SELECT * EXCLUDE al, UNNEST([al[1], al[2]]) AS allele FROM cells) GROUP BY ALL
+),
+parts AS (
+  SELECT a.population AS population_a, b.population AS population_b, a.chrom, a.block,
+         a.n_alt / a.n AS p1, b.n_alt / b.n AS p2,
+         (p1 - p2) ** 2 - p1 * (1 - p1) / (a.n - 1) - p2 * (1 - p2) / (b.n - 1) AS num,
+         p1 * (1 - p2) + p2 * (1 - p1) AS den
+  FROM counts a JOIN counts b ON a.snp_index = b.snp_index AND a.population < b.population
+  WHERE a.n >= 2 AND b.n >= 2
+),
+without AS (
+  SELECT k.population_a, k.population_b, k.chrom, k.block,
+         sum(p.num) / nullif(coalesce(sum(p.den), 0), 0) AS f
+  FROM (SELECT DISTINCT population_a, population_b, chrom, block FROM parts) k
+  LEFT JOIN parts p ON p.population_a = k.population_a AND p.population_b = k.population_b
+                   AND (p.chrom, p.block) <> (k.chrom, k.block)
+  GROUP BY ALL
+),
+errors AS (
+  SELECT population_a, population_b, count(*)::BIGINT AS n_blocks,
+         CASE WHEN count(*) >= 2 AND count(f) = count(*) THEN sqrt((count(*) - 1) * var_pop(f)) END AS std_error
+  FROM without GROUP BY ALL
+)
+SELECT population_a, population_b, count(*)::BIGINT AS n_markers, any_value(n_blocks) AS n_blocks,
+       sum(num) / nullif(sum(den), 0) AS fst, any_value(std_error) AS std_error
+FROM parts JOIN errors USING (population_a, population_b) GROUP BY population_a, population_b
+"""

@@ -26,3 +26,16 @@ def stream_genotype_upsert_calls_job(spark: SparkSession, tables_dir: str) -> Da
     """Deduplicated genotype calls, merged by a streaming job."""
     return S.stream_genotype_upsert_calls(
         spark, table_path(tables_dir, "genotypes"), scratch_path(spark, "stream-upsert"))
+
+
+def stream_annotations_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotations per day and impact, counted by a streaming job."""
+    return S.stream_annotations_per_day(
+        spark, table_path(tables_dir, "site_annotations"), scratch_path(spark, "stream-days"))
+
+
+STREAM_ANNOTATIONS_PER_DAY_SQL = """
+SELECT DATE '1970-01-01' + (epoch_us(annotated_at) // 86400000000)::INTEGER AS day, impact,
+       count(*)::BIGINT AS n_annotations, (count(*) FILTER (WHERE gene IS NULL))::BIGINT AS n_without_gene
+FROM site_annotations GROUP BY ALL
+"""

@@ -259,3 +259,37 @@ def annotations_upsert_store(spark: SparkSession, source: str, out_dir: str,
                    trigger)
     run_available(query)
     return table.read_latest()
+
+
+DAILY_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("impact", T.StringType()),
+    T.StructField("n_annotations", T.LongType()), T.StructField("n_without_gene", T.LongType()),
+])
+
+
+def stream_annotations_per_day(spark: SparkSession, source: str, out_dir: str,
+                               max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                               max_delay: str = "190 days") -> DataFrame:
+    """Annotations per UTC day of ``annotated_at`` and impact, late records included.
+
+    A record counts if it is at most ``max_delay`` older than the newest one before it; the state of
+    days beyond that is dropped.  Each batch's counts are merged into the table by their maximum,
+    as a day's counts only grow.  A null impact has rows of its own.  Returns the table.
+    """
+    trigger = trigger or {"availableNow": True}
+    rows = file_stream(spark, source, ANNOTATION_SCHEMA, max_files_per_trigger)
+    seconds = F.unix_timestamp(F.col("w.start"))
+    counts = rows.withWatermark("annotated_at", max_delay).groupBy(
+        F.window("annotated_at", "1 day").alias("w"), "impact").agg(
+        F.count(F.lit(1)).alias("n_annotations"), F.count_if(F.col("gene").isNull()).alias("n_without_gene")).select(
+        F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")).alias("day"), "impact", "n_annotations",
+        "n_without_gene")
+    table = VersionedTable(spark, f"{out_dir}/days", DAILY_SCHEMA)
+
+    def sink(updates: DataFrame, batch_id: int) -> None:
+        merged = table.read_before(batch_id).unionByName(updates).groupBy("day", "impact").agg(
+            F.max("n_annotations").alias("n_annotations"), F.max("n_without_gene").alias("n_without_gene"))
+        table.write(merged, batch_id)
+
+    run_available(_start(counts, "update", sink, f"{out_dir}/checkpoint", trigger))
+    return table.read_latest()
