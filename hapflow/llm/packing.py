@@ -23,7 +23,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapflow.operators.persist import checkpointed
@@ -226,9 +226,21 @@ def lay_out(counts: Mapping[int, int], capacity: int, groups: int, large_share:
     return layout
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, bucket_rows: int = 20_000) -> DataFrame:
+def spread_evenly(index: Column, total: int, block: int) -> Column:
+    """Renumbers 0 to ``total`` - 1 so that every ``block`` neighbours come from all over the old order."""
+    strides = max(1, total // block)
+    each, longer = divmod(total, strides)
+    start = index % strides
+    return start * each + F.least(start, F.lit(longer)) + F.floor(index / strides)
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, bucket_rows: int = 20_000,
+                block_sequences: int = 512) -> DataFrame:
     """``pieces`` with their ``sequence_id`` and ``offset``; the pieces of a sequence leave no gaps.
 
+    The plan goes by length, and sources differ in length.  Sequences are therefore numbered so that each block
+    of about ``block_sequences`` of them holds all parts of the plan, and so the sources in their shares.
+
     Needs the columns doc_id, piece and length.  Pieces of one length are numbered in buckets,
     so a length that a third of all pieces share is spread over many tasks.
     """
@@ -238,7 +250,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, bucket_rows: int = 20_0
     keyed = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     sizes = keyed.groupBy("length", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    slots = plan_sequences(counts, capacity).slots or [(0, 0, 0, 0, 0)]
+    layout = plan_sequences(counts, capacity)
+    slots = layout.slots or [(0, 0, 0, 0, 0)]
     plan = spark.createDataFrame(pd.DataFrame(
         slots, columns=["length", "_from", "_count", "_first", "offset"], dtype="int64"))
     before = sizes.select("length", "_bucket", (F.sum("_n").over(
@@ -250,7 +263,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, bucket_rows: int = 20_0
               & (F.col("_index") < F.col("_from") + F.col("_count")))
     return numbered.join(F.broadcast(plan), inside).select(
         *[numbered[c] for c in pieces.columns],
-        (F.col("_first") + F.col("_index") - F.col("_from")).alias("sequence_id"), "offset")
+        spread_evenly(F.col("_first") + F.col("_index") - F.col("_from"), layout.sequences, block_sequences).alias(
+            "sequence_id"), "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
