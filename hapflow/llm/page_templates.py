@@ -6,6 +6,10 @@ share and that nest properly make up the template.  What is left between templat
 the slots.  The main text is the content of the slots, without those inside menus, footers,
 adverts, forms and the like; if slots inside an article are open, only these count.
 
+Labels such as "comments" or "newsletter" mark elements that may be beside the text.  A mark counts where the
+site's template holds it, and everywhere if several sites use it; so small sites and elements that
+few pages have are treated like the rest.
+
 Copies of an article also repeat its texts.  They have one title, while a site's own phrases
 stand under many, so a text inside articles needs different titles to count as template.
 
@@ -27,6 +31,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hapflow.operators.persist import checkpointed
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -87,6 +93,11 @@ def hash_of(token: str) -> int:
     return int.from_bytes(hashlib.blake2b(token.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def mark_of(name: str, word: str) -> str:
+    """The token of a marked element; there are a few thousand at most, whatever the pages hold."""
+    return f"*{name if name in BLOCKS or name in ASIDE else 'inline'} {word[:6]}"
+
+
 def title_bit(source: str, page: Page) -> int:
     """One of 64 bits for the page's title and first heading."""
     title = TITLE.search(source)
@@ -159,7 +170,7 @@ def read_page(source: str) -> Page:
         if not skipped:
             page.tokens.append(f"<{name} {label}>")
             if word:
-                marks += (f"*{name} {word[0]}",)
+                marks += (mark_of(name, word[0]),)
                 page.tokens.append(marks[-1])
         skipped = skipped or name in ASIDE or name == "header" and not main
         if name not in VOID:
@@ -170,18 +181,18 @@ def read_page(source: str) -> Page:
     return page
 
 
-def main_blocks(page: Page, template: Container[int] | None) -> list[str]:
+def main_blocks(page: Page, template: Container[int] | None, common_marks: Container[int] = ()) -> list[str]:
     """The texts of the slots that the template leaves open, of those in articles if there are any.
 
-    A marked element is left out if the template holds its mark.  Without a template, marks
-    count outside articles only.
+    A marked element is left out if the template or ``common_marks`` hold its mark.  Without a template,
+    all other marks count outside articles only.
     """
     fixed = template or ()
 
     def unmarked(blocks: list[Block], trusted: bool) -> list[tuple[str, str]]:
         """Whole texts, and what is left of them without marked parts."""
         left = [(b.text, joined([(t, marks) for t, marks in b.parts if not marks or not trusted and not any(
-            hash_of(m) in fixed for m in marks)]) if b.parts else b.text) for b in blocks]
+            hash_of(m) in fixed or hash_of(m) in common_marks for m in marks)]) if b.parts else b.text) for b in blocks]
         return [(whole, text) for whole, text in left if text]
 
     article = unmarked(page.main, False)
@@ -203,9 +214,9 @@ def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             parsed = read_page(source)
             tokens, title = parsed.tokens, title_bit(source, parsed)
             first = {t: i for i, t in reversed(list(enumerate(tokens)))}
-            rows += [(host, page, hash_of(t), n, first[t] / len(tokens), title if t[0] == "+" else -1)
+            rows += [(host, page, hash_of(t), n, first[t] / len(tokens), title if t[0] == "+" else -1, t[0] == "*")
                      for t, n in Counter(tokens).items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "at", "titles"])
+        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "at", "titles", "mark"])
 
 
 def nested_template(tokens: pd.DataFrame) -> list[int]:
@@ -226,28 +237,43 @@ def nested_template(tokens: pd.DataFrame) -> list[int]:
     return template
 
 
-def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
-    """The template of every host: ``host``, ``template`` (an array of hashes of tokens).
+def site_tokens(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """The marks of every host, and its other tokens that at least ``min_pages`` of its pages hold.
 
-    ``pages`` has the columns host, page (a hash) and html.  Only tokens that at least
-    ``min_pages`` pages and ``min_share`` of the host's pages hold count, which bounds a
-    template by the size of a page.  A text inside articles also needs about half as many
-    titles as pages and, as a few articles can share a line by chance, six pages or half of the host's.
+    ``pages`` has the columns host, page (a hash) and html.  A text inside articles also needs about half as
+    many titles as pages.  Columns: ``host, token, pages, at, vector, mark`` and ``inside`` (of articles).
     """
-    tokens = pages.mapInPandas(_page_tokens, "host string, page long, token long, n long, at double, titles long")
+    tokens = pages.mapInPandas(
+        _page_tokens, "host string, page long, token long, n long, at double, titles long, mark boolean")
+    bits = F.bit_count(F.bit_or("titles"))
     seen = tokens.groupBy("host", "token").agg(
-        F.count(F.lit(1)).alias("pages"), F.avg("at").alias("at"),
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.bit_count(F.bit_or("titles")).alias("bits"),
-        (F.max("titles") != -1).alias("inside")).where(
-        (F.col("pages") >= min_pages) & (F.col("bits") >= 64 * (1 - F.exp(-F.col("pages") / 128))))
+        F.count(F.lit(1)).alias("pages"), F.avg("at").alias("at"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
+        F.max("mark").alias("mark"), bits.alias("bits"), (F.max("titles") != -1).alias("inside"))
+    repeated = (F.col("pages") >= min_pages) & (F.col("bits") >= 64 * (1 - F.exp(-F.col("pages") / 128)))
+    return checkpointed(seen.where(F.col("mark") | repeated).drop("bits"))
+
+
+def marks_of_many_sites(tokens: DataFrame, min_sites: int = 3) -> frozenset[int]:
+    """The marks that several hosts use; see :func:`mark_of` for their bound."""
+    sites = tokens.where("mark").groupBy("token").agg(F.count(F.lit(1)).alias("sites"))
+    return frozenset(r["token"] for r in sites.where(F.col("sites") >= min_sites).collect())
+
+
+def site_templates(tokens: DataFrame, pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
+    """The template of every host: ``host``, ``template`` (an array of hashes of tokens).
+
+    Only tokens that at least ``min_pages`` pages and ``min_share`` of the host's pages hold count, which bounds
+    a template by the size of a page.  As articles can share a line by chance, a text inside articles has
+    to stand on half of the host's pages.
+    """
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
 
     def nest(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [nested_template(group)]})
 
     share = F.col("pages") / F.col("all_pages")
-    frequent = seen.join(sizes, "host").where(
-        (share >= min_share) & (~F.col("inside") | (F.col("pages") >= 6) | (share >= 0.5)))
+    frequent = tokens.where(F.col("pages") >= min_pages).join(sizes, "host").where(
+        share >= F.when(F.col("inside"), 0.5).otherwise(min_share))
     return frequent.select("host", "token", "vector", "at").groupBy("host").applyInPandas(
         nest, "host string, template array<long>")
 
@@ -267,14 +293,17 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     parsed = pages.select(host.alias("host"), F.xxhash64(id_col, url_col).alias("page"), source.alias("html"))
     rest = [c for c in pages.columns if c not in (html_col, text_col)]
 
+    tokens = site_tokens(parsed)
+    common_marks = marks_of_many_sites(tokens)
+
     @F.pandas_udf("string")
     def main_text(sources: pd.Series, templates: pd.Series) -> pd.Series:
         out = []
         for source, template in zip(sources, templates):
-            blocks = main_blocks(read_page(source), None if template is None else set(template))
+            blocks = main_blocks(read_page(source), None if template is None else set(template), common_marks)
             out.append("\n\n".join(blocks))
         return pd.Series(out, dtype=object)
 
-    templates = site_templates(parsed).withColumnRenamed("host", "_host")
+    templates = site_templates(tokens, parsed).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
     return (pages.withColumn("_host", host).join(templates, "_host", "left")
-            .select(*[F.col(f"`{c}`") for c in rest], main_text(source, F.col("template")).alias(text_col)))
+            .select(*[F.col(f"`{c}`") for c in rest], main_text(source, F.col("_template")).alias(text_col)))

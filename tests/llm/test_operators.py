@@ -333,3 +333,24 @@ def test_wrapped_notices_are_one_row(spark):
     got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.paragraph, r.n_lines, r.licence) for r in got) == [
         (100, 1, 4, "MIT"), (101, 0, 1, "MIT"), (101, 1, 1, "CC-BY-4.0"), (102, 0, 4, "MIT")]
+
+
+def test_page_texts_do_not_depend_on_the_size_of_a_site(spark):
+    # Made-up pages: sites of one, two, three and ten pages, all with furniture inside the article.
+    page = ("<title>{0}</title><body><article><h1>{0}</h1><p>Story {0}</p>{1}<div class='newsletter'>Write to us {0}</div>"
+            "<div class='advert'>Buy {0}</div><p class='cookie-notice'>We use cookies</p>{2}</article>")
+    comments = "<section class='comments'><p>I read {0}</p></section>"
+    pages = []
+    for site, n in enumerate([1, 2, 3, 10]):
+        for k in range(n):
+            title = f"T{site}-{k}"
+            shared = "<p>A line that some articles share</p>" if k % 3 == 0 else ""
+            pages.append((len(pages), f"http://s{site}.example/p", page.format(
+                title, shared, comments.format(title) if k == 0 else ""), "x"))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, template string")
+    got = {r.page_id: r for r in extract_main_text(table).collect()}
+    for page_id, _, source, _ in pages:
+        title = source[7:source.index("</title>")]
+        line = "\n\nA line that some articles share" * ("some articles" in source)
+        assert (got[page_id].text, got[page_id].template) == (f"{title}\n\nStory {title}{line}", "x")
+    assert extract_main_text(table.limit(0)).count() == 0
