@@ -24,6 +24,8 @@ from hapflow.operators.conform import conform_table
 from hapflow.operators.haplotypes import read_haplotype_panel
 from hapflow.operators.homozygosity import rsb, scan_ies
 from hapflow.operators.persist import checkpointed
+from hapflow.plans.comparison import write_clone_groups
+from hapflow.plans.merging import write_merged_vcfs
 from hapflow.plans.population import population_structure as components
 from hapflow.plans.selection import scan_through_files
 from hapflow.session import build_session
@@ -86,6 +88,17 @@ def population_structure(spark, a):
     components(read_vcf_lines(spark, a.vcf_lines)).write.mode("overwrite").parquet(f"{a.out}/components")
 
 
+def clone_groups(spark, a):
+    """Samples of the same clone -> <out>/groups (Parquet); one of each group -> <out>/chosen (id list)."""
+    groups = write_clone_groups(read_vcf_lines(spark, a.vcf_lines), f"{a.out}/chosen")
+    groups.write.mode("overwrite").parquet(f"{a.out}/groups")
+
+
+def merge_vcfs(spark, a):
+    """Single-sample VCFs merged into one VCF per chromosome -> <out>/vcf; lines left out -> <out>/quarantine."""
+    _report(sites=write_merged_vcfs(read_vcf_lines(spark, a.sample_vcf), a.out).count())
+
+
 def fws_file_pair(spark, a):
     """Fws with one VCF as sample and population file -> <out>/fws_file_pair."""
     table = H.fws_file_pair_compat(read_vcf_lines(spark, a.vcf_lines))
@@ -211,6 +224,8 @@ JOBS = {
     "selection-scan": (selection_scan, ["haplotypes", "snp_map", "cohorts", "chrom"]),
     "candidate-genes": (candidate_genes, ["vcf_lines", "sample_sheet", "cohort_files", "annotations", "cohorts"]),
     "population-structure": (population_structure, ["vcf_lines"]),
+    "clone-groups": (clone_groups, ["vcf_lines"]),
+    "merge-vcfs": (merge_vcfs, ["sample_vcf"]),
     "fws-file-pair": (fws_file_pair, ["vcf_lines"]),
     "cohort-index-files": (cohort_index_files, ["sample_sheet", "cohort_files"]),
     "vcf-to-haplotype-files": (vcf_to_haplotype_files,
@@ -232,7 +247,7 @@ JOBS = {
 }
 
 _OPTIONS = {
-    "sample_vcf": dict(required=True, nargs="+", help="VCF lines table or files of single samples"),
+    "sample_vcf": dict(required=True, nargs="+", help="VCF lines table, files or folder of single samples"),
     "haplotypes": dict(required=True, nargs=2, help="haplotype files of the two cohorts"),
     "snp_map": dict(required=True, help="marker map of the haplotype files"),
     "cohorts": dict(required=True, nargs=2, help="names of the two cohorts"),

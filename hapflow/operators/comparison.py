@@ -138,6 +138,8 @@ def _dose(genotype: str) -> int:
 def _pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per file and pair of sample columns: markers called in both, and the summed difference.
 
+    Each column is also paired with itself, which counts the markers it is called at.
+
     The difference of two doses is the number of thresholds (1 and 2) that lie between them,
     which turns the sums over all markers into products of 0/1 matrices.
     """
@@ -165,25 +167,34 @@ def _compare_block(left: np.ndarray, right: np.ndarray, a: int, b: int) -> pd.Da
         high_l, high_r = at_least(left, least), at_least(right, least)
         apart = apart + high_l.T @ known_r + known_l.T @ high_r - 2 * high_l.T @ high_r
     i, j = np.nonzero(n)
-    i, j = i[i + a < j + b], j[i + a < j + b]
+    i, j = i[i + a <= j + b], j[i + a <= j + b]
     return pd.DataFrame({"a": i + a, "b": j + b, "n": n[i, j].astype(np.int64), "apart": apart[i, j].astype(np.int64)})
 
 
-def sample_pair_similarity(lines: DataFrame) -> DataFrame:
-    """Mean genotype similarity of every two samples over the SNP markers called in both.
+def sample_pair_sums(lines: DataFrame) -> DataFrame:
+    """SNP markers called in both of two samples (``n``), and their summed difference in alternate alleles (``apart``).
 
-    Similarity at a marker is 1 - |difference in alternate alleles| / 2.  Samples are known by
-    name, also across files.  Tasks compare whole blocks of samples over their own lines, so
-    only sums per pair are shuffled.  Columns: ``sample_a, sample_b, n_markers, similarity``.
+    Samples are known by name, also across files, and each is paired with itself too.  Tasks compare
+    whole blocks of samples over their own lines, so only sums per pair are shuffled.  Columns:
+    ``sample_a, sample_b`` (in binary order), ``n, apart``.
     """
-    genotypes = F.regexp_replace(F.array_join("cells", "\t"), ":[^\t]*", "")
-    sums = (snp_sites(lines, with_cells=True).select("file_name", genotypes.alias("genotypes"))
+    sums = (snp_sites(lines, with_cells=True).select("file_name", F.array_join("cells", "\t").alias("genotypes"))
             .mapInPandas(_pair_sums, "file_name string, a long, b long, n long, apart long")
             .groupBy("file_name", "a", "b").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart")))
     names = scan_vcf_sample_columns(lines)
     for side in ("a", "b"):
         sums = sums.join(names.select("file_name", F.col("sample_index").alias(side),
                                       F.col("sample_id").alias(f"name_{side}")), ["file_name", side])
-    return (sums.filter("name_a <> name_b")
+    return (sums.filter("a = b OR name_a <> name_b")
             .groupBy(F.least("name_a", "name_b").alias("sample_a"), F.greatest("name_a", "name_b").alias("sample_b"))
-            .agg(F.sum("n").alias("n_markers"), (1 - F.sum("apart") / (2 * F.sum("n"))).alias("similarity")))
+            .agg(F.sum("n").alias("n"), F.sum("apart").alias("apart")))
+
+
+def sample_pair_similarity(lines: DataFrame) -> DataFrame:
+    """Mean genotype similarity of every two samples over the SNP markers called in both.
+
+    Similarity at a marker is 1 - |difference in alternate alleles| / 2.  Columns: ``sample_a,
+    sample_b, n_markers, similarity``.
+    """
+    return sample_pair_sums(lines).filter("sample_a <> sample_b").select(
+        "sample_a", "sample_b", F.col("n").alias("n_markers"), (1 - F.col("apart") / (2 * F.col("n"))).alias("similarity"))

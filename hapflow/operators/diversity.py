@@ -1,4 +1,4 @@
-"""Diversity within a cohort along the genome, and where its calls are missing."""
+"""Diversity along the genome and over the years, and where calls are missing."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hapflow.functions import vcf as V
+from hapflow.operators.haplotypes import member_cells, snp_sites
 from hapflow.operators.joins import broadcast_if_small
 from hapflow.operators.lines import DIGEST, first_copies, with_digest
 from hapflow.sources.vcf import data_lines
@@ -69,3 +70,31 @@ def missing_calls(lines: DataFrame, samples: DataFrame) -> DataFrame:
         *[(F.grouping(c) == 1).alias(flag) for flag, c in flags.items()],
         F.sum("n").alias("n_calls"), F.sum("missing").alias("n_missing"))
     return report.withColumn("missing_share", F.col("n_missing") / F.col("n_calls"))
+
+
+def variant_spread(lines: DataFrame, samples: DataFrame) -> DataFrame:
+    """Yearly change of each marker's alternate allele frequency within a population.
+
+    ``samples`` holds ``sample_index, population, year``; samples without a population or year do not count.
+    The change is the slope of a least-squares line through the called alleles (0 or 1) over their
+    years, from sums that every task adds up for itself.  Markers seen in one year only are left out.
+    Columns: ``population, chrom, pos, ref, alt, n_alleles, alt_freq, yearly_change``.
+    """
+    dated = samples.filter((F.col("population") != "") & F.col("year").isNotNull())
+    chosen = broadcast_if_small(dated.select("sample_index", "population", "year"))
+    marker = ["chrom", "pos", "ref", "alt"]
+    calls = member_cells(snp_sites(lines, with_cells=True), chosen, *marker).join(chosen, "sample_index").withColumn(
+        "c", V.cell_codes(F.col("cell")))
+
+    def alleles(counts) -> Column:
+        return counts(F.col("c.code1")).cast("int") + counts(F.col("c.code2")).cast("int")
+
+    # Whole numbers in doubles are exact here, and counting years from 2000 keeps them small.
+    n, alt, x = F.col("n"), F.col("n_alt"), (F.col("year") - F.lit(2000.0))
+    sums = calls.select("population", *marker, "year", alleles(lambda c: c > 0).alias("n"),
+                        alleles(lambda c: c == 2).alias("n_alt")).filter(n > 0).groupBy("population", *marker).agg(
+        F.sum("n").alias("n"), F.sum("n_alt").alias("n_alt"), F.sum(n * x).alias("x"), F.sum(n * x * x).alias("xx"),
+        F.sum(alt * x).alias("xy"), (F.min("year") < F.max("year")).alias("years_differ"))
+    slope = (n * F.col("xy") - F.col("x") * alt) / (n * F.col("xx") - F.col("x") * F.col("x"))
+    return sums.filter("years_differ").select(
+        "population", *marker, n.alias("n_alleles"), (alt / n).alias("alt_freq"), slope.alias("yearly_change"))

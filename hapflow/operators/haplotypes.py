@@ -27,7 +27,8 @@ def snp_sites(lines: DataFrame, with_cells: bool = False, chrom: str | None = No
     A repeated line counts once in each file, or once in all with ``across_files``.
 
     Columns: ``file_name, _digest, contig, chrom, pos, ref, alt`` and, with
-    ``with_cells``, the sample ``cells``; with ``with_key``, ``site_key`` is the
+    ``with_cells``, the genotypes of the samples as ``cells`` (their other fields would only
+    make the shuffle larger); with ``with_key``, ``site_key`` is the
     CHROM:POS:REF:ALT text under which annotations are stored.
     """
     d = with_digest(data_lines(lines))
@@ -36,14 +37,15 @@ def snp_sites(lines: DataFrame, with_cells: bool = False, chrom: str | None = No
     cols = ["file_name", DIGEST, V.field(f, 0).alias("contig"),
             V.as_long(V.field(f, 1)).alias("pos"), ref.alias("ref"), alt.alias("alt")]
     if with_cells:
-        cols.append(V.sample_cells(f).alias("cells"))
+        cols.append(F.regexp_replace(F.array_join(V.sample_cells(f), "\t"), ":[^\t]*", "").alias("cells"))
     if with_key:
         cols.append(F.concat_ws(":", V.field(f, 0), V.field(f, 1), ref, alt).alias("site_key"))
     sites = d.filter(V.is_snp_site(ref, alt)).select(*cols).filter(F.col("pos").isNotNull())
     sites = sites.withColumn("chrom", V.short_chrom_name("contig"))
     if chrom is not None:
         sites = sites.filter(F.col("chrom") == chrom)
-    return sites.dropDuplicates([DIGEST] if across_files else ["file_name", DIGEST])
+    sites = sites.dropDuplicates([DIGEST] if across_files else ["file_name", DIGEST])
+    return sites.withColumn("cells", F.split("cells", "\t")) if with_cells else sites
 
 
 def member_cells(markers: DataFrame, members: DataFrame, *keys: str) -> DataFrame:

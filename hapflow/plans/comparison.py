@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hapflow.operators import comparison as C
+from hapflow.operators.clones import clone_groups
 from hapflow.operators.persist import checkpointed
 from hapflow.operators.records import encode_records
 from hapflow.plans.cohorts import cohort_members
@@ -13,6 +14,7 @@ from hapflow.plans.haplotypes import _PANEL_CTE, _SNP_MARKERS_CTE
 from hapflow.plans.vcf import VCF_TO_CALLS_TABLE_SQL
 from hapflow.session import scratch_path
 from hapflow.sources.genotypes import read_genotypes
+from hapflow.sources.sinks import write_ordered_text
 from hapflow.sources.tables import read_table, table_path
 from hapflow.sources.vcf import read_vcf_lines
 
@@ -45,6 +47,22 @@ def sample_pair_similarity_job(spark: SparkSession, tables_dir: str) -> DataFram
     return C.sample_pair_similarity(read_vcf_lines(spark, table_path(tables_dir, "vcf_lines")))
 
 
+def write_clone_groups(lines: DataFrame, chosen_path: str) -> DataFrame:
+    """Clone groups of all samples; the chosen ones are written as an id list, one per line."""
+    groups = checkpointed(clone_groups(lines))
+    write_ordered_text(groups.filter("chosen"), "sample_id", ["sample_id"], chosen_path)
+    return groups
+
+
+def clone_groups_job(spark: SparkSession, tables_dir: str, chosen_path: str | None = None) -> DataFrame:
+    """Samples that carry the same clone, and one of each group for a selection scan.
+
+    The id list goes to ``chosen_path``, by default a fresh folder in the shared one.
+    """
+    return write_clone_groups(read_vcf_lines(spark, table_path(tables_dir, "vcf_lines")),
+                              chosen_path or scratch_path(spark, "chosen-samples"))
+
+
 # --- reference SQL -----------------------------------------------------------
 
 GENE_FST_BETWEEN_COHORTS_SQL = "WITH " + _PANEL_CTE + """,
@@ -91,7 +109,7 @@ SELECT sample_id, contig,
 FROM compared GROUP BY sample_id, contig
 """
 
-SAMPLE_PAIR_SIMILARITY_SQL = "WITH " + _SNP_MARKERS_CTE.strip() + r""",
+_DOSES_CTE = _SNP_MARKERS_CTE.strip() + r""",
 header AS (
   SELECT file_name, string_split(regexp_replace(arg_min(value, line_no), '\t+$', ''), chr(9)) AS h
   FROM vcf_lines WHERE starts_with(value, '#CHROM') GROUP BY file_name
@@ -106,8 +124,30 @@ doses AS (
   FROM (SELECT *, regexp_split_to_array(split_part(cell, ':', 1), '[/|]') AS al FROM cells)
   WHERE al[1] IN ('0', '1') AND al[2] IN ('0', '1') AND sample_id IS NOT NULL
 )
+"""
+
+SAMPLE_PAIR_SIMILARITY_SQL = "WITH " + _DOSES_CTE + """
 SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, count(*)::BIGINT AS n_markers,
        avg(1 - abs(a.dose - b.dose) / 2) AS similarity
 FROM doses a JOIN doses b ON a.snp_index = b.snp_index AND a.sample_id < b.sample_id
 GROUP BY a.sample_id, b.sample_id
 """
+
+CLONE_GROUPS_SQL = "WITH RECURSIVE " + _DOSES_CTE.strip() + """,
+links AS (
+  SELECT a.sample_id AS a, b.sample_id AS b
+  FROM doses a JOIN doses b ON a.snp_index = b.snp_index AND a.sample_id <> b.sample_id
+  GROUP BY ALL HAVING 10 * sum(2 - abs(a.dose - b.dose)) >= 19 * count(*)
+),
+samples AS (SELECT DISTINCT UNNEST(list_slice(h, 10, len(h))) AS sample_id FROM header),
+reached AS (
+  SELECT sample_id, sample_id AS other FROM samples
+  UNION
+  SELECT r.sample_id, l.b FROM reached r JOIN links l ON l.a = r.other
+),
+groups AS (SELECT sample_id, min(other) AS group_id, count(*)::BIGINT AS group_size FROM reached GROUP BY sample_id),
+called AS (SELECT sample_id, count(*)::BIGINT AS n FROM doses GROUP BY sample_id)
+SELECT sample_id, group_id, group_size, coalesce(n, 0)::BIGINT AS n_called,
+       row_number() OVER (PARTITION BY group_id ORDER BY coalesce(n, 0) DESC, sample_id) = 1 AS chosen
+FROM groups LEFT JOIN called USING (sample_id)
+"""

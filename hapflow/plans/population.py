@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hapflow.operators.ancestry import cohort_ancestry
 from hapflow.operators.comparison import population_fst
-from hapflow.operators.diversity import diversity_windows, missing_calls
+from hapflow.operators.diversity import diversity_windows, missing_calls, variant_spread
 from hapflow.operators.linkage import prune_linked, sample_components
 from hapflow.operators.marker_codes import marker_codes, sample_names
 from hapflow.operators.persist import checkpointed
 from hapflow.operators.segments import name_segments, shared_segments
 from hapflow.plans.cohorts import _SHEET_CTE, cohort_members
-from hapflow.plans.haplotypes import _PANEL_CTE, haplotype_panel_job
-from hapflow.sources.samples import scan_sample_metadata
+from hapflow.plans.haplotypes import _PANEL_CTE, _SNP_MARKERS_CTE, haplotype_panel_job
+from hapflow.sources.samples import scan_sample_metadata, scan_sample_years
 from hapflow.sources.tables import read_table, table_path
 from hapflow.sources.vcf import read_vcf_lines
 
@@ -74,6 +74,12 @@ def cohort_ancestry_segments_job(spark: SparkSession, tables_dir: str) -> DataFr
                            cohort_members(spark, tables_dir), "kessa", "moruli")
 
 
+def variant_spread_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variants that spread or vanish within a population, such as those of drug resistance."""
+    return variant_spread(read_vcf_lines(spark, table_path(tables_dir, "vcf_lines")),
+                          scan_sample_years(read_table(spark, tables_dir, "sample_sheet")))
+
+
 DIVERSITY_WINDOWS_SQL = "WITH " + _PANEL_CTE + """,
 counts AS (
   SELECT cohort, chrom, pos, snp_index, count(*) FILTER (WHERE code = 1) AS c1, count(*) FILTER (WHERE code = 2) AS c2
@@ -157,3 +163,22 @@ SELECT population_a, population_b, count(*)::BIGINT AS n_markers, any_value(n_bl
        sum(num) / nullif(sum(den), 0) AS fst, any_value(std_error) AS std_error
 FROM parts JOIN errors USING (population_a, population_b) GROUP BY population_a, population_b
 """
+
+VARIANT_SPREAD_BY_YEAR_SQL = "WITH " + _SNP_MARKERS_CTE.strip() + r""",
+numbered AS (
+  SELECT string_split(value, chr(9)) AS s, row_number() OVER (ORDER BY line_no) - 1 AS sample_index FROM sample_sheet
+  WHERE NOT (line_no = (SELECT min(line_no) FROM sample_sheet) AND starts_with(value, 'sample'))
+),
+dated AS (
+  SELECT sample_index, regexp_replace(s[3], '^\s+|\s+$', '', 'g') AS population,
+         TRY_CAST(regexp_replace(s[4], '^\s+|\s+$', '', 'g') AS INTEGER) AS year FROM numbered
+),
+alleles AS (
+  SELECT population, year, chrom, pos, ref, alt,
+         UNNEST(regexp_split_to_array(split_part(f[10 + sample_index], ':', 1), '[/|]')[1:2]) AS allele
+  FROM markers CROSS JOIN dated WHERE population <> '' AND year IS NOT NULL
+)
+SELECT population, chrom, pos, ref, alt, count(*)::BIGINT AS n_alleles, avg((allele = '1')::INTEGER) AS alt_freq,
+       regr_slope((allele = '1')::INTEGER, year) AS yearly_change
+FROM alleles WHERE allele IN ('0', '1') GROUP BY population, chrom, pos, ref, alt HAVING min(year) < max(year)
+"""

@@ -20,6 +20,15 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _sheet_rows(sheet: DataFrame, header_prefix: str) -> DataFrame:
+    """Sample lines in file order as ``sample_index`` and tab ``parts``; only the first line can be a header."""
+    first_line_no = sheet.agg(F.min("line_no")).scalar()
+    body = sheet.filter(~((F.col("line_no") == first_line_no)
+                          & F.col("value").startswith(header_prefix)))
+    return dense_index(body, ["line_no"], index_col="sample_index").select(
+        "sample_index", F.split("value", "\t").alias("parts"))
+
+
 def scan_sample_metadata(sheet: DataFrame, header_prefix: str = "sample") -> DataFrame:
     """Samples with a 0-based index in file order after the header.
 
@@ -27,17 +36,16 @@ def scan_sample_metadata(sheet: DataFrame, header_prefix: str = "sample") -> Dat
     id starts the same way is a real sample.  Columns: ``sample_index,
     sample_id, accession, population``.
     """
-    first_line_no = sheet.agg(F.min("line_no")).scalar()
-    body = sheet.filter(~((F.col("line_no") == first_line_no)
-                          & F.col("value").startswith(header_prefix)))
-    indexed = dense_index(body, ["line_no"], index_col="sample_index")
-    parts = F.split("value", "\t")
-    return indexed.select(
-        "sample_index",
-        strip_ws(F.get(parts, 0)).alias("sample_id"),
-        strip_ws(F.get(parts, 1)).alias("accession"),
-        strip_ws(F.get(parts, 2)).alias("population"),
-    )
+    return _sheet_rows(sheet, header_prefix).select(
+        "sample_index", *[strip_ws(F.get("parts", i)).alias(name)
+                          for i, name in enumerate(["sample_id", "accession", "population"])])
+
+
+def scan_sample_years(sheet: DataFrame, header_prefix: str = "sample") -> DataFrame:
+    """``sample_index, population, year`` of every sample; a year that is no integer is null."""
+    return _sheet_rows(sheet, header_prefix).select(
+        "sample_index", strip_ws(F.get("parts", 2)).alias("population"),
+        strip_ws(F.get("parts", 3)).try_cast("int").alias("year"))
 
 
 def scan_sample_metadata_compat(sheet: DataFrame, header_prefix: str = "sample") -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["vcf_lines", "genotypes", "sample_sheet", "cohort_files", "people",
-          "site_annotations"]
+          "site_annotations", "sample_vcf_lines"]
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

@@ -6,7 +6,9 @@ import glob
 import os
 
 from hapflow import cli
+from hapflow.operators.haplotypes import vcf_snp_map
 from hapflow.plans import cohorts, haplotypes
+from hapflow.sources.vcf import read_vcf_lines
 from tests.conftest import tables_dir
 
 
@@ -140,3 +142,27 @@ def test_candidate_genes_and_population_structure(spark, scratch):
     assert scores and scores == sorted(scores, reverse=True)
     cli.main(["population-structure", "--vcf-lines", f"{d}/vcf_lines.parquet", "--out", scratch])
     assert spark.read.parquet(f"{scratch}/components").select("component").distinct().count() == 4
+
+
+def test_merged_vcfs_are_read_like_any_other(spark, scratch):
+    # Made-up files: two of one sample, one without a sample and a line without a position.
+    head = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
+    files = {"a.vcf": [head + "\ts2", "c1\t9\t.\tA\tC\t.\t.\tAF=0\tGT:DP\t0/1:7", "c1\tx\t.\tA\tC\t.\t.\t.\tGT\t0/1"],
+             "b.vcf": [head + "\ts2", "c1\t9\t.\tA\tC\t.\t.\tAF=1\tGT\t1/1", "c2\t5\t.\tG\tT\t.\t.\t.\tGT"],
+             "c.vcf": [head + "\ts1\t", "c1\t9\t.\tA\tC\t.\t.\t.\tGT\t1|10", "c1\t3\t.\tA\tC\t.\t.\t.\tGT\t0"],
+             "d.vcf": [head, "c1\t9\t.\tA\tC\t.\t.\t.\tGT\t0/0"]}
+    os.makedirs(f"{scratch}/in")
+    for name, lines in files.items():
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    cli.main(["merge-vcfs", "--sample-vcf", f"{scratch}/in", "--out", f"{scratch}/out"])
+    fixed = ".\t.\t"
+    assert _lines(f"{scratch}/out/vcf/chrom=c1") == [
+        "##fileformat=VCFv4.2", head + "\ts1\ts2",
+        f"c1\t3\t.\tA\tC\t{fixed}AF=0.0\tGT\t0\t./.", f"c1\t9\t.\tA\tC\t{fixed}AF=0.75\tGT:DP\t1|10\t0/1:7"]
+    assert _lines(f"{scratch}/out/vcf/chrom=c2")[2:] == [f"c2\t5\t.\tG\tT\t{fixed}AF=.\tGT\t./.\t./."]
+    left_out = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert sorted((r.file_name[-5:], r.line_no, r.reason) for r in left_out) == [
+        ("a.vcf", 3, "bad_pos"), ("d.vcf", 2, "no_sample")]
+    merged = read_vcf_lines(spark, [f"{scratch}/out/vcf/chrom=c1", f"{scratch}/out/vcf/chrom=c2"])
+    assert [(r.chrom, r.pos) for r in vcf_snp_map(merged).orderBy("snp_index").collect()] == [("c1", 3), ("c1", 9), ("c2", 5)]

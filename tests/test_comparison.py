@@ -6,6 +6,7 @@ import pytest
 
 from hapflow.operators import comparison as C
 from hapflow.plans import comparison as P
+from hapflow.plans.merging import MERGE_SAMPLE_VCFS_SQL, merge_sample_vcfs_job
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 
@@ -13,6 +14,8 @@ CASES = [
     (P.gene_fst_between_cohorts_job, P.GENE_FST_BETWEEN_COHORTS_SQL),
     (P.reconcile_vcf_genotypes_job, P.RECONCILE_VCF_GENOTYPES_SQL),
     (P.sample_pair_similarity_job, P.SAMPLE_PAIR_SIMILARITY_SQL),
+    (P.clone_groups_job, P.CLONE_GROUPS_SQL),
+    (merge_sample_vcfs_job, MERGE_SAMPLE_VCFS_SQL),
 ]
 
 
@@ -61,3 +64,16 @@ def test_fst_does_not_depend_on_the_order_of_cohorts(spark):
     there = {r.gene_id: r.fst for r in P.gene_fst_between_cohorts_job(spark, folder).collect()}
     back = {r.gene_id: r.fst for r in P.gene_fst_between_cohorts_job(spark, folder, "moruli", "kessa").collect()}
     assert there == {gene: pytest.approx(fst, abs=1e-12) for gene, fst in back.items()}
+
+
+def test_clones_linked_through_a_chain_are_one_group(spark, scratch):
+    # Made-up samples: each differs from the next at one of 20 alleles' worth of markers, the ends by far more.
+    n = 8
+    rows = [(m, ["1/1" if m < 2 * s else "0/0" for s in range(n)] + ["1/1" if m % 2 else "0/1", "./."])
+            for m in range(40)]
+    rows[0] = (0, ["./."] + rows[0][1][1:])
+    lines = vcf(spark, [f"s{7 - s}" for s in range(n)] + ["t", "u"], rows)
+    found = {r.sample_id: tuple(r)[1:] for r in P.write_clone_groups(lines, f"{scratch}/chosen").collect()}
+    assert found == {**{f"s{i}": ("s0", 8, 39 if i == 7 else 40, i == 0) for i in range(n)},
+                     "t": ("t", 1, 40, True), "u": ("u", 1, 0, True)}
+    assert [r.value for r in spark.read.text(f"{scratch}/chosen").collect()] == ["s0", "t", "u"]

@@ -24,8 +24,9 @@ from tests.conftest import tables_dir
     (P.diversity_windows_job, P.DIVERSITY_WINDOWS_SQL), (P.missing_call_report_job, P.MISSING_CALL_REPORT_SQL),
     (A.annotations_as_of_release_job, A.ANNOTATIONS_AS_OF_RELEASE_SQL),
     (P.population_fst_errors_job, P.POPULATION_FST_ERRORS_SQL),
-    (S.stream_annotations_per_day_job, S.STREAM_ANNOTATIONS_PER_DAY_SQL)],
-    ids=["windows", "missing", "as_of", "fst", "days"])
+    (S.stream_annotations_per_day_job, S.STREAM_ANNOTATIONS_PER_DAY_SQL),
+    (P.variant_spread_by_year_job, P.VARIANT_SPREAD_BY_YEAR_SQL)],
+    ids=["windows", "missing", "as_of", "fst", "days", "years"])
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = tables_dir(scale)
     assert assert_same_rows(job(spark, folder), sql, folder) > 0
