@@ -25,6 +25,7 @@ from hapflow.operators.haplotypes import read_haplotype_panel
 from hapflow.operators.homozygosity import rsb, scan_ies
 from hapflow.operators.persist import checkpointed
 from hapflow.plans.comparison import write_clone_groups
+from hapflow.plans.imputation import write_completed_haplotypes
 from hapflow.plans.merging import write_merged_vcfs
 from hapflow.plans.population import population_structure as components
 from hapflow.plans.selection import scan_through_files
@@ -94,6 +95,12 @@ def clone_groups(spark, a):
     groups.write.mode("overwrite").parquet(f"{a.out}/groups")
 
 
+def impute_calls(spark, a):
+    """Missing calls filled -> <out>/imputed (Parquet), <out>/haplotypes, <out>/snp_maps and <out>/accuracy."""
+    imputed = write_completed_haplotypes(read_vcf_lines(spark, a.vcf_lines), a.out)
+    write_keyed_table(imputed, ["chrom", "pos", "sample_id"], f"{a.out}/imputed")
+
+
 def merge_vcfs(spark, a):
     """Single-sample VCFs merged into one VCF per chromosome -> <out>/vcf; lines left out -> <out>/quarantine."""
     _report(sites=write_merged_vcfs(read_vcf_lines(spark, a.sample_vcf), a.out).count())
@@ -225,6 +232,7 @@ JOBS = {
     "candidate-genes": (candidate_genes, ["vcf_lines", "sample_sheet", "cohort_files", "annotations", "cohorts"]),
     "population-structure": (population_structure, ["vcf_lines"]),
     "clone-groups": (clone_groups, ["vcf_lines"]),
+    "impute-calls": (impute_calls, ["vcf_lines"]),
     "merge-vcfs": (merge_vcfs, ["sample_vcf"]),
     "fws-file-pair": (fws_file_pair, ["vcf_lines"]),
     "cohort-index-files": (cohort_index_files, ["sample_sheet", "cohort_files"]),
