@@ -3,8 +3,8 @@
 A text is the average of the embeddings of its hashed character n-grams, followed by
 a linear softmax over the languages.  The model is trained by stochastic gradient
 descent in NumPy on a bounded sample of labelled rows; its confidence is then
-calibrated on a part of the sample that training did not see, which also sets the
-score below which a prediction is rejected.
+calibrated on a part of the sample that training did not see.  A softmax is sure of itself in languages
+that it never saw, so rejection goes by something else: how common the text's n-grams are in the learned languages.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from hapflow.llm.byte_arrays import chunks, encode, join_padded
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 PAD = b"    "
+# Short texts count as if they held this many further n-grams of usual frequency.
+USUAL_GRAMS = 60
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -37,27 +39,35 @@ def ngram_buckets(data: np.ndarray, bits: int) -> list[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``scores[bucket]`` holds the class scores that one n-gram adds to the average."""
+    """``scores[bucket]`` holds the class scores that one n-gram adds to the average.
+
+    ``familiar[bucket]`` is how much more common than usual the n-gram is in the learned languages, as a logarithm.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float
+    familiar: np.ndarray
     reject_below: float
     bits: int
 
-    def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """Calibrated class probabilities of every text, read in full."""
+    def probabilities(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Calibrated class probabilities of every text, read in full, and how familiar its n-grams are."""
         out = np.zeros((len(texts), len(self.languages)))
+        known = np.zeros(len(texts))
         for part in chunks(texts):
             data, starts = join_padded(texts[part], PAD)
             grams = ngram_buckets(data, self.bits)
             counts = np.diff(np.append(starts, len(data)))
+
+            def total(column: np.ndarray) -> np.ndarray:
+                return sum(np.add.reduceat(np.append(column[g], np.zeros(3)), starts) for g in grams)
+
             for k in range(len(self.languages)):
-                column = self.scores[:, k]
-                total = sum(np.add.reduceat(np.append(column[g], np.zeros(3)), starts) for g in grams)
-                out[part, k] = total / (2 * counts) + self.bias[k]
-        return softmax(out / self.temperature)
+                out[part, k] = total(self.scores[:, k]) / (2 * counts) + self.bias[k]
+            known[part] = total(self.familiar) / (2 * counts + USUAL_GRAMS)
+        return softmax(out / self.temperature), known
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
@@ -65,6 +75,35 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _familiarity(rows: list, bits: int) -> np.ndarray:
+    """Logarithm of each bucket's share in the rows' languages, less its average over their texts."""
+    shares = np.zeros(1 << bits)
+    for _, buckets, row, _ in rows:
+        shares[buckets] += row / len(rows)
+    shares = np.log(0.9 * shares + 0.1 / len(shares))
+    return shares - np.mean([row @ shares[buckets] for _, buckets, row, _ in rows])
+
+
+def _familiar_scores(rows: list, familiar: np.ndarray) -> np.ndarray:
+    return np.array([row @ familiar[buckets] * n / (n + USUAL_GRAMS) for _, buckets, row, n in rows])
+
+
+def rejection_threshold(fit: list, held: list, bits: int, reject_share: float) -> tuple[np.ndarray, float]:
+    """Familiarity of every bucket and the score below which a text is in none of the learned languages.
+
+    Each language is left out once, which shows how unfamiliar other languages look.  The threshold is halfway
+    between most of these texts and the least familiar held ones, but never above the latter.
+    """
+    familiar = _familiarity(fit, bits)
+    own = float(np.quantile(_familiar_scores(held, familiar), reject_share))
+    foreign = []
+    for label in sorted({r[0] for r in held}):
+        others = [r for r in fit if r[0] != label]
+        if others:
+            foreign.extend(_familiar_scores([r for r in held if r[0] == label], _familiarity(others, bits)))
+    return familiar, min(own, (own + float(np.quantile(foreign, 0.9))) / 2) if foreign else own
+
+
 def _features(bits: int):
     """Task-side step: the n-gram counts of every sampled text, of bounded size."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,9 +118,9 @@ def _features(bits: int):
                         counts += np.bincount(grams[:step], minlength=1 << bits)
                 used = np.flatnonzero(counts)
                 rows.append((used.astype("<i4").tobytes(),
-                             (counts[used] / counts.sum()).astype("<f4").tobytes()))
+                             (counts[used] / counts.sum()).astype("<f4").tobytes(), float(counts.sum())))
             yield pd.DataFrame({"label": batch["label"], "buckets": [r[0] for r in rows],
-                                "shares": [r[1] for r in rows]})
+                                "shares": [r[1] for r in rows], "n": [r[2] for r in rows]})
     return run
 
 
@@ -93,9 +132,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
 
     The rows with the smallest id hashes are taken, so the sample does not depend on
     partitioning.  Rows with a null label or a text without letters are left out; None is
-    returned when none remain.  A prediction is rejected when hardly any language is more
-    likely than by chance, and never above the score that all but ``reject_share`` of the
-    right predictions reach, so short but clean texts stay.
+    returned when none remain.  Texts are rejected by :func:`rejection_threshold`, which all but
+    ``reject_share`` of the held texts pass, so clean texts stay.
     """
     usable = labelled.where(F.col(label_col).isNotNull() & has_letter(F.col(text_col))).select(
         F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(F.col(id_col)).alias("o"))
@@ -110,10 +148,10 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     rank = F.row_number().over(Window.partitionBy("label").orderBy("o", "text"))
     sample = near.withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
     found = sample.select("text", "label").mapInPandas(
-        _features(bits), "label string, buckets binary, shares binary").collect()
+        _features(bits), "label string, buckets binary, shares binary, n double").collect()
     languages = sorted({r.label for r in found})
     rows = [(languages.index(r.label), np.frombuffer(r.buckets, "<i4"),
-             np.frombuffer(r.shares, "<f4")) for r in sorted(found, key=lambda r: (r.label, r.buckets))]
+             np.frombuffer(r.shares, "<f4"), r.n) for r in sorted(found, key=lambda r: (r.label, r.buckets))]
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(rows))
     held = [rows[i] for i in order[: len(rows) // 5]] or rows
@@ -124,7 +162,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     for epoch in range(epochs):
         lr = rate * (1 - epoch / epochs)
         for i in rng.permutation(len(fit)):
-            label, buckets, shares = fit[i]
+            label, buckets, shares, _ = fit[i]
             hidden = shares @ embeddings[buckets]
             error = softmax((hidden @ weights + bias)[None])[0].astype(np.float32)
             error[label] -= 1
@@ -133,14 +171,12 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
             bias -= 0.0005 * lr * error
             embeddings[buckets] -= lr * shares[:, None] * back
     scores = embeddings @ weights
-    logits = np.array([shares @ scores[buckets] + bias for _, buckets, shares in held])
-    truth = np.array([label for label, _, _ in held])
+    logits = np.array([shares @ scores[buckets] + bias for _, buckets, shares, _ in held])
+    truth = np.array([label for label, *_ in held])
     temperature = min(np.geomspace(0.05, 20, 60), key=lambda t: -np.log(
         softmax(logits / t)[np.arange(len(truth)), truth] + 1e-9).mean())
-    best = softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == truth]
-    chance = 1.2 / len(languages) if len(languages) > 1 else 0.0
-    reject = min(chance, float(np.quantile(best, reject_share))) if len(best) else 0.0
-    return LanguageModel(languages, scores, bias, float(temperature), reject, bits)
+    familiar, reject = rejection_threshold(fit or held, held, bits, reject_share)
+    return LanguageModel(languages, scores, bias, float(temperature), familiar, reject, bits)
 
 
 def has_letter(text: Column) -> Column:
@@ -163,11 +199,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
         return kept.select("*", F.lit(UNDETERMINED).alias(language_col), F.lit(0.0).alias(score_col),
                            F.lit(False).alias(accepted_col))
 
-    @F.pandas_udf("struct<language string, score double>")
+    @F.pandas_udf("struct<language string, score double, familiar double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        p = model.probabilities(encode(texts))
+        p, familiar = model.probabilities(encode(texts))
         return pd.DataFrame({"language": np.array(model.languages, dtype=object)[p.argmax(axis=1)],
-                             "score": p.max(axis=1)})
+                             "score": p.max(axis=1), "familiar": familiar})
 
     # A filter on the result would be moved below this step and predict every text a second time.
     once = predict.asNondeterministic()
@@ -175,4 +211,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
             .select(*[F.col(f"`{c}`") for c in kept.columns],
                     F.when(clear, F.col("_p.language")).otherwise(UNDETERMINED).alias(language_col),
                     F.when(clear, F.col("_p.score")).otherwise(0.0).alias(score_col),
-                    (clear & (F.col("_p.score") >= model.reject_below)).alias(accepted_col)))
+                    (clear & (F.col("_p.familiar") >= model.reject_below)).alias(accepted_col)))

@@ -22,6 +22,7 @@ from hapflow.llm.packing import load_encoding, pack_documents, plan_sequences, t
 from hapflow.llm.page_templates import extract_main_text
 from hapflow.llm.repeated_passages import remove_repeated_passages, repeated_spans, two_stage_suffix_order
 from hapflow.llm.shard_table import fill_slots, place_on_shards
+from tests.conftest import tables_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -302,6 +303,15 @@ def test_empty_tables(spark):
     assert pack_documents(empty, TOKENIZER).count() == M.mix_sources(empty, F.lit(1)).count() == 0
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet").where("lang IS NOT NULL").repartition(16)
+    learned = docs.where("lang <> 'de' AND crc32(string(doc_id)) % 4 <> 2")
+    found = identify_languages(docs.where("crc32(string(doc_id)) % 4 = 2"), train_language_model(learned))
+    kept = found.groupBy((F.col("lang") == "de").alias("new")).agg(F.avg(F.col("accepted").cast("int")).alias("share"))
+    shares = {r.new: r.share for r in kept.collect()}
+    assert shares[True] < 0.1 and shares[False] > 0.99
+
+
 def test_filter_on_accepted_languages_reads_every_text_once(spark):
     # Texts made up for this test.
     rows = [(i, text, lang) for i, (text, lang) in enumerate(
