@@ -5,7 +5,8 @@ text.  Rows are dealt into runs by a hash of their id, each run keeps one entry
 per digest (size of the group, identifier to keep), and the runs are merged
 ``fan_in`` at a time until one is left.  A text that a third of all rows repeat is
 therefore never gathered in one place: each merge sees it at most ``fan_in``
-times.  Only digests and identifiers are shuffled, never texts.
+times, and the result goes back to its rows run by run.  Only digests and identifiers
+are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -38,10 +39,9 @@ def exact_copy_groups(docs: DataFrame, text_col: str = "text", id_col: str = "do
     best = F.max if keep == "largest" else F.min
     text = normalised_text(F.col(text_col))
     rows = checkpointed(docs.select(
-        F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"),
-        F.octet_length(text).alias("n_bytes")))
-    run = F.pmod(F.xxhash64("id"), F.lit(runs)).cast("int")
-    merged = rows.groupBy("digest", "n_bytes", run.alias("run")).agg(
+        F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"),
+        F.pmod(F.xxhash64(id_col), F.lit(runs)).cast("int").alias("run")))
+    entries = merged = rows.groupBy("digest", "n_bytes", "run").agg(
         best("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     while runs > 1:
         runs = -(-runs // fan_in)
@@ -49,7 +49,8 @@ def exact_copy_groups(docs: DataFrame, text_col: str = "text", id_col: str = "do
                                         if runs > 1 else [])
         merged = merged.groupBy(*keys).agg(best("keep_id").alias("keep_id"),
                                            F.sum("group_size").alias("group_size"))
-    return rows.join(merged, ["digest", "n_bytes"]).select(
+    by_run = entries.select("digest", "n_bytes", "run").join(merged.drop("run"), ["digest", "n_bytes"])
+    return rows.join(by_run, ["digest", "n_bytes", "run"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

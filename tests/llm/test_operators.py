@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -61,6 +61,9 @@ def test_exact_copies(docs):
     got = by_id(exact_copy_groups(docs), "keep_id", "kept", "text_sha256")
     assert got == {i: (max(groups[t]), i == max(groups[t]), hashlib.sha256(t.encode()).hexdigest())
                    for i, t in low.items()}
+    sizes = Counter(low[r.doc_id] for r in docs.collect())
+    assert by_id(exact_copy_groups(docs, runs=5, fan_in=2), "keep_id", "group_size") == {
+        i: (max(groups[t]), sizes[t]) for i, t in low.items()}
     kept = drop_exact_copies(docs.withColumn("digest", F.lit(1)))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(max(g) for g in groups.values())
     assert kept.columns == docs.columns + ["digest"]
