@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hapflow.operators.haplotypes import haplotype_panel, vcf_to_haplotypes
+from hapflow.operators.records import BLOCK, ordered_codes
 from hapflow.plans import haplotypes as Hp
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
@@ -54,3 +55,13 @@ def test_panel_has_every_haplotype_at_every_marker(spark):
     panel = haplotype_panel(*_short(spark))
     assert panel.count() == 4 * 4
     assert panel.filter("hap_id = 2 and pos = 20").first().code == 0
+
+
+def test_codes_are_joined_up_in_order_across_blocks(spark):
+    # Made-up calls at places on both sides of several block edges, in mixed order.
+    places = [i * BLOCK + off for i in range(4) for off in (-1, 0, 5)]
+    rows = [(name, place, i % 3, (i + 1) % 3) for name in "ab" for i, place in enumerate(places)]
+    calls = spark.createDataFrame(rows[::-1], "name string, place long, code1 int, code2 int").repartition(5)
+    got = {r.name: (r.codes1, r.codes2) for r in ordered_codes(calls, ["name"], "place").collect()}
+    want = [i % 3 for i in range(12)], [(i + 1) % 3 for i in range(12)]
+    assert got == {"a": want, "b": want}
