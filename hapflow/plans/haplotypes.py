@@ -53,10 +53,15 @@ def vcf_to_haplotype_files_job(spark: SparkSession, tables_dir: str,
     return haps.drop("chrom")
 
 
+def _columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel as one row per cohort and marker, a few bytes for each genotype, as the scans read it."""
+    return Hp.haplotype_columns(_lines(spark, tables_dir), cohort_members(spark, tables_dir))
+
+
 def ehhs_decay_profile_job(spark: SparkSession, tables_dir: str,
                            max_markers: int = Z.DEFAULT_MAX_MARKERS) -> DataFrame:
     """EHHS between each focal marker and its neighbours, per cohort."""
-    prof = Z.ehhs_profile(_panel(spark, tables_dir), max_markers)
+    prof = Z.ehhs_profile(_columns(spark, tables_dir), max_markers)
     return prof.select("cohort", "focal_index", "other_index", "distance", "n_haplotypes",
                        "hom", "ehhs")
 
@@ -64,29 +69,29 @@ def ehhs_decay_profile_job(spark: SparkSession, tables_dir: str,
 def ehh_decay_by_allele_job(spark: SparkSession, tables_dir: str,
                             max_markers: int = Z.DEFAULT_MAX_MARKERS) -> DataFrame:
     """EHH per core allele between each focal marker and its neighbours."""
-    curve = Z.ehh_by_allele(_panel(spark, tables_dir), max_markers)
+    curve = Z.ehh_by_allele(_columns(spark, tables_dir), max_markers)
     return curve.select("cohort", "focal_index", "core_code", "other_index", "distance",
                         "n_haplotypes", "ehh")
 
 
 def scan_ies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrated site homozygosity per cohort and marker."""
-    return Z.scan_ies(_panel(spark, tables_dir))
+    return Z.scan_ies(_columns(spark, tables_dir))
 
 
 def scan_ihh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrated EHH per cohort, marker and core allele."""
-    return Z.scan_ihh(_panel(spark, tables_dir))
+    return Z.scan_ihh(_columns(spark, tables_dir))
 
 
 def ihs_selection_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrated haplotype score per cohort and marker, standardised by frequency bin."""
-    return Z.ihs(checkpointed(Z.scan_ihh(_panel(spark, tables_dir))))
+    return Z.ihs(checkpointed(Z.scan_ihh(_columns(spark, tables_dir))))
 
 
 def rsb_selection_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rsb between the two cohorts, per marker."""
-    return Z.rsb(Z.scan_ies(_panel(spark, tables_dir)))
+    return Z.rsb(Z.scan_ies(_columns(spark, tables_dir)))
 
 
 # --- reference SQL -----------------------------------------------------------

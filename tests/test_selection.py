@@ -197,6 +197,28 @@ def test_integrals_follow_long_curves_to_their_end(spark, batch_rows, missing):
         assert got[s].truncated == truncated
 
 
+@pytest.mark.parametrize("by_core", [False, True])
+def test_areas_do_not_depend_on_how_chromosomes_are_cut(spark, by_core):
+    # Made-up haplotypes that differ at few of 150 markers: most curves go on past a tile of 8 markers.
+    import random
+
+    from hapflow.operators.haplotype_classes import curve_areas, marker_columns
+
+    rng = random.Random(7)
+    haps = ["".join(rng.choices("012", [1, 400, 20], k=150)) for _ in range(12)]
+    columns = marker_columns(_panel(spark, {"pop": haps}, [10 * i for i in range(150)]))
+    whole, cut = (sorted(map(tuple, curve_areas(columns, by_core, 0.05, tile).collect())) for tile in (1_000, 8))
+    assert len(whole) >= 150 and len(cut) == len(whole)
+    for a, b in zip(whole, cut):
+        assert a[:6] == b[:6] and a[7] == b[7]
+        assert a[6] == pytest.approx(b[6])
+
+
+def test_scans_move_columns_and_not_single_codes(spark):
+    plan = Hp.ehh_decay_by_allele_job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "codes" in plan and "hap_id" not in plan
+
+
 def test_ihh_of_real_panels_matches_brute_force(spark):
     panel = Hp._panel(spark, tables_dir("odd"))
     haps: dict[tuple, dict[int, tuple[int, int]]] = {}
