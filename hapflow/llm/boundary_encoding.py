@@ -70,6 +70,7 @@ class BoundaryEncoder:
             raise ValueError("the vocabulary must mark word ends, drop white space and name no decoder")
         merges = [tuple(pair) for pair in model["merges"]]
         self.inner, self.last = BPE(model["vocab"], merges), BPE(model["vocab"], merges, end_of_word_suffix=end)
+        self.library.model = self.inner  # only its normalizer and pre-tokenizer are used: one vocabulary less in memory
         self.joined = {pair for token in model["vocab"]
                        for pair in zip(token.removesuffix(end), token.removesuffix(end)[1:])}
         self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])

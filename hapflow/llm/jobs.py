@@ -96,8 +96,10 @@ def encoded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = share_vocabulary(spark, tokenizer_file("word_bpe_49k.json"))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    # Written at once, as that gives Python few texts at a time; only the digests are kept.
+    return checkpointed(decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:

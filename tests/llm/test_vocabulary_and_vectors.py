@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hapflow.llm.boundary_encoding import BoundaryEncoder, TokenTexts, decode_ids, encode_texts, share_vocabulary
+from hapflow.llm.jobs import encoded_documents_job
 from hapflow.llm.source_divergence import source_divergence
 from hapflow.llm.whitening import whiten
 
@@ -56,6 +57,16 @@ def test_documents_are_encoded_and_decoded_whole(spark):
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
 
 
+def test_python_gets_few_texts_at_a_time(spark, tmp_path):
+    """The report is ready when it is returned, with the small batches of a written step."""
+    spark.createDataFrame([(1, "The heron"), (2, None)], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    report = encoded_documents_job(spark, str(tmp_path))
+    assert "ArrowEvalPython" not in report._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.n_tokens) for r in report.collect()) == [
+        (1, len(LIBRARY.encode("The heron", add_special_tokens=False).ids)), (2, 0)]
+
+
 def plain_divergence(rows, min_docs=3, top=200):
     """The same report from dictionaries, term by term and pair by pair."""
     by_group, docs_of = defaultdict(Counter), defaultdict(Counter)
