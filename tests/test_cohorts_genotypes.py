@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hapflow.operators import records as R
 from hapflow.plans import cohorts as C
 from hapflow.plans import genotypes as G
 from tests.compare import assert_same_rows
@@ -31,3 +32,15 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = tables_dir(scale)
     assert assert_same_rows(job(spark, folder), sql, folder) > 0
+
+
+RECORDS = "sample_id string, contig string, pos long, code1 int, code2 int"
+
+
+def test_calls_are_combined_without_sorting_records(spark):
+    records = spark.createDataFrame([("a", "1", 5, 1, 2), ("a", "1", 5, 2, 0), (None, "1", 5, 0, 0)], RECORDS)
+    calls = R.dedup_calls(records)
+    assert "SortAggregate" not in calls._jdf.queryExecution().executedPlan().toString()
+    assert set(map(tuple, calls.collect())) == {("a", "1", 5, 2, 0, 2), (None, "1", 5, 0, 0, 1)}
+    again = R.dedup_calls(calls.unionByName(calls))
+    assert set(map(tuple, again.collect())) == {("a", "1", 5, 2, 0, 4), (None, "1", 5, 0, 0, 2)}
