@@ -1,7 +1,8 @@
 """Streaming versions of the ingest, aggregation and upsert jobs.
 
 Each job reads its input as an append-only stream of Parquet files, keeps its
-state in Structured Streaming's checkpointed state store, and writes its
+state in Structured Streaming's checkpointed state store (the call table is its
+own state), and writes its
 result once per micro-batch (see :mod:`hapflow.streaming.tables`).  Stopping
 and restarting a job with the same ``out_dir`` resumes from the checkpoint
 without losing or double-counting rows; the final table equals the batch job
@@ -23,7 +24,7 @@ from hapflow.operators.calls import CALLS_TABLE_COLUMNS
 from hapflow.operators.conform import UPSERT_COLUMNS, latest_per_key
 from hapflow.operators.joins import broadcast_headers
 from hapflow.operators.lines import DIGEST, with_digest
-from hapflow.operators.records import encode_records
+from hapflow.operators.records import dedup_calls, encode_records
 from hapflow.sources.genotypes import GENOTYPE_SCHEMA
 from hapflow.sources.vcf import LINES_SCHEMA, data_lines
 from hapflow.streaming.tables import VersionedTable, file_stream, run_available
@@ -179,9 +180,10 @@ _CALL_KEYS = ["sample_id", "contig", "pos"]
 def _merge_updates(table: VersionedTable, keys: list[str]):
     """A batch sink replacing the rows of updated keys in the keyed table."""
     def sink(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.select(*table.schema.fieldNames())
+        updates = updates.select(*table.schema.fieldNames()).persist()  # else the state would be read and merged twice
         kept = table.read_before(batch_id).join(updates.select(*keys), keys, "left_anti")
         table.write(kept.unionByName(updates), batch_id)
+        updates.unpersist()
     return sink
 
 
@@ -190,10 +192,10 @@ def stream_genotype_upsert_calls(spark: SparkSession, source: str, out_dir: str,
                                  trigger: dict | None = None) -> DataFrame:
     """Merge arriving genotype records into the deduplicated call table.
 
-    A streaming aggregation keeps, per ``(sample_id, contig, pos)``, the
-    largest code pair and the record count; each batch's updated keys replace
-    their rows in the keyed table.  Invalid records go to ``quarantine/`` via
-    the exactly-once file sink.  Returns the call table.
+    The table keeps, per ``(sample_id, contig, pos)``, the largest code pair and
+    the record count.  Each batch is merged with the version before it in one
+    aggregation, so no second copy of all calls is kept as streaming state.  Invalid
+    records go to ``quarantine/`` via the exactly-once file sink.  Returns the call table.
     """
     trigger = trigger or {"availableNow": True}
     records = file_stream(spark, source, GENOTYPE_SCHEMA, max_files_per_trigger)
@@ -201,15 +203,14 @@ def stream_genotype_upsert_calls(spark: SparkSession, source: str, out_dir: str,
     quarantine = (bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
                   .option("checkpointLocation", f"{out_dir}/checkpoint_quarantine")
                   .trigger(**trigger).start())
-    encoded = encode_records(records)
-    best = F.max(F.struct(F.col("code1").alias("c1"), F.col("code2").alias("c2")))
-    agg = encoded.groupBy(*_CALL_KEYS).agg(best.alias("_b"),
-                                           F.count(F.lit(1)).alias("n_records"))
-    agg = agg.select(*_CALL_KEYS, F.col("_b.c1").alias("code1"), F.col("_b.c2").alias("code2"),
-                     "n_records")
     table = VersionedTable(spark, f"{out_dir}/calls", DEDUP_CALLS_SCHEMA)
-    query = _start(agg, "update", _merge_updates(table, _CALL_KEYS), f"{out_dir}/checkpoint",
-                   trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.withColumn("n_records", F.lit(1).cast("bigint"))
+        table.write(dedup_calls(table.read_before(batch_id).unionByName(arrived)), batch_id)
+
+    calls = encode_records(records).select(*_CALL_KEYS, "code1", "code2")
+    query = _start(calls, "append", sink, f"{out_dir}/checkpoint", trigger)
     run_available(query)
     run_available(quarantine)
     return table.read_latest()

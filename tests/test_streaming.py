@@ -89,6 +89,7 @@ def test_genotype_upsert_across_restarts(spark, dirs):
         "variant IS NULL OR variant.contig.contigName IS NULL OR variant.start IS NULL "
         "OR alleles IS NULL").count()
     assert quarantined == invalid > 0
+    assert not os.path.exists(f"{out}/checkpoint/state")  # the table is the only copy of all calls
 
 
 def test_annotation_store_ignores_arrival_order(spark, dirs):
