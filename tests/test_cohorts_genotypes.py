@@ -44,3 +44,18 @@ def test_calls_are_combined_without_sorting_records(spark):
     assert set(map(tuple, calls.collect())) == {("a", "1", 5, 2, 0, 2), (None, "1", 5, 0, 0, 1)}
     again = R.dedup_calls(calls.unionByName(calls))
     assert set(map(tuple, again.collect())) == {("a", "1", 5, 2, 0, 4), (None, "1", 5, 0, 0, 2)}
+
+
+def test_haplotypes_are_filled_in_blocks(spark, monkeypatch):
+    """Blocks and whole contigs without calls of a member are missing codes, with no row for each of them."""
+    monkeypatch.setattr(R, "BLOCK", 4)
+    records = spark.createDataFrame([("a", "1", pos, 1, 2) for pos in range(10)]
+                                    + [("b", "1", 9, 2, 1), ("a", "2", 7, 2, 2)], RECORDS)
+    members = spark.createDataFrame([("x", "a"), ("x", "b"), ("y", "b"), ("y", "absent")], "cohort string, sample_id string")
+    found = R.genotypes_to_haplotypes(records, members)
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rest = [0] * 9
+    assert {(r.cohort, r.contig, r.hap_id): r.codes for r in found.collect()} == {
+        ("x", "1", 0): [1] * 10, ("x", "1", 1): [2] * 10, ("x", "1", 2): [*rest, 2], ("x", "1", 3): [*rest, 1],
+        ("x", "2", 0): [2], ("x", "2", 1): [2], ("x", "2", 2): [0], ("x", "2", 3): [0],
+        ("y", "1", 0): [*rest, 2], ("y", "1", 1): [*rest, 1], ("y", "2", 0): [0], ("y", "2", 1): [0]}
