@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hapflow.functions import vcf as V
 from hapflow.operators.calls import name_cells
 from hapflow.operators.haplotypes import member_cells, snp_sites
-from hapflow.operators.joins import broadcast_if_small
+from hapflow.operators.joins import broadcast_if_small, group_rows
 from hapflow.operators.lines import DIGEST
 from hapflow.operators.records import code_pair, dedup_calls, pair_codes
 from hapflow.sources.vcf import data_lines, scan_vcf_sample_columns
@@ -115,7 +115,7 @@ def compare_call_stores(lines: DataFrame, encoded: DataFrame) -> DataFrame:
         *key, code_pair(codes["code1"], codes["code2"]).alias("v"), nothing.alias("r"))
     from_records = dedup_calls(encoded).select(
         *key, nothing.alias("v"), code_pair(F.col("code1"), F.col("code2")).alias("r"))
-    both = from_vcf.unionByName(from_records).repartition(*key).groupBy(*key).agg(
+    both = group_rows(from_vcf.unionByName(from_records), *key).groupBy(*key).agg(
         F.max("v").alias("v"), F.max("r").alias("r"))
     (v1, v2), (r1, r2) = pair_codes(F.col("v")), pair_codes(F.col("r"))
     status = (F.when(F.col("r").isNull(), "vcf_only").when(F.col("v").isNull(), "records_only")
