@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hapflow.functions.stats import two_sided_neg_log10_p
 from hapflow.operators import homozygosity as Z
+from hapflow.operators.haplotype_classes import Classes, CurveAreas
 from hapflow.plans import haplotypes as Hp
 from tests.conftest import tables_dir
 
@@ -214,6 +216,18 @@ def test_areas_do_not_depend_on_how_chromosomes_are_cut(spark, by_core):
         assert a[6] == pytest.approx(b[6])
 
 
+def test_waiting_curves_are_followed_together(monkeypatch):
+    """Curves that never decay reach the end of each batch one by one, but are not followed one by one."""
+    steps, split = [], Classes.split
+    monkeypatch.setattr(Classes, "split", lambda self, codes: steps.append(1) or split(self, codes))
+    areas, place = CurveAreas(by_core=False, limit=0.05), np.arange(400)
+    for i in range(0, 400, 20):
+        part = place[i:i + 20]
+        assert not sum(map(len, areas.add(part, part, np.ones((20, 6), dtype=np.uint8), np.ones(20, dtype=int))))
+    found = np.sort(np.concatenate(list(areas.rest())), order="snp_index")
+    assert found["area"].tolist() == list(range(399, -1, -1)) and len(steps) <= 1_000
+
+
 def test_scans_move_columns_and_not_single_codes(spark):
     plan = Hp.ehh_decay_by_allele_job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "codes" in plan and "hap_id" not in plan
