@@ -228,6 +228,20 @@ def test_waiting_curves_are_followed_together(monkeypatch):
     assert found["area"].tolist() == list(range(399, -1, -1)) and len(steps) <= 1_000
 
 
+def test_long_curves_take_no_steps_of_their_own(monkeypatch):
+    """What a marker's area costs does not depend on how far its curve goes."""
+    steps, split = [], Classes.split
+    monkeypatch.setattr(Classes, "split", lambda self, codes: steps.append(1) or split(self, codes))
+    areas, place = CurveAreas(by_core=False, limit=0.05), np.arange(3_000)
+    codes = np.ones((3_000, 4), dtype=np.uint8)
+    codes[2_000, 0] = 2
+    ended = list(areas.add(place, place, codes, np.ones(3_000, dtype=int)))
+    found = np.sort(np.concatenate([*ended, *areas.rest()]), order="snp_index")
+    # From marker 2,000 on, the other three agree: half of all pairs, and the whole curve of later markers.
+    assert found["area"][[0, 1_999, 2_000, 2_001]].tolist() == [1_999 + 0.75 + 999 / 2, 0.75 + 999 / 2, 999, 998]
+    assert found["truncated"].all() and not steps
+
+
 def test_scans_move_columns_and_not_single_codes(spark):
     plan = Hp.ehh_decay_by_allele_job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "codes" in plan and "hap_id" not in plan
