@@ -242,6 +242,11 @@ def test_long_curves_take_no_steps_of_their_own(monkeypatch):
     assert found["truncated"].all() and not steps
 
 
+def test_scans_read_the_lines_once(spark):
+    plan = Hp.ehhs_decay_profile_job(spark, tables_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "genotypes" not in plan and "FileScan" not in plan
+
+
 def test_scans_move_columns_and_not_single_codes(spark):
     plan = Hp.ehh_decay_by_allele_job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "codes" in plan and "hap_id" not in plan
