@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from hapflow.operators import haplotypes
 from hapflow.operators.haplotypes import haplotype_panel, vcf_to_haplotypes
 from hapflow.operators.records import BLOCK, ordered_codes
 from hapflow.plans import haplotypes as Hp
@@ -65,3 +68,17 @@ def test_codes_are_joined_up_in_order_across_blocks(spark):
     got = {r.name: (r.codes1, r.codes2) for r in ordered_codes(calls, ["name"], "place").collect()}
     want = [i % 3 for i in range(12)], [(i + 1) % 3 for i in range(12)]
     assert got == {"a": want, "b": want}
+
+
+def test_haplotype_files_are_read_as_marker_columns(spark, scratch, monkeypatch):
+    """Short and absent haplotypes count as missing, and a chromosome may span several blocks."""
+    monkeypatch.setattr(haplotypes, "BLOCK", 2)
+    # Made-up files: three markers, of which haplotype 10 lacks the last; haplotype 2 is not there for chromosome 8.
+    for name, text in {"h/cohort=a/chrom=7": "10 1 2 \n2 2 0 1 \n", "h/cohort=a/chrom=8": "10 2 \n",
+                       "m/chrom=7": "F7_0 7 5 0 0\nF7_1 7 6 0 0\nF7_2 7 9 0 0\n", "m/chrom=8": "F8_0 8 4 0 0\n"}.items():
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/part.txt", "w") as f:
+            f.write(text)
+    columns = haplotypes.read_haplotype_columns(spark, f"{scratch}/h", f"{scratch}/m")
+    assert sorted((r.cohort, r.chrom, r.snp_index, r.pos, list(r.codes)) for r in columns.collect()) == [
+        ("a", "7", 0, 5, [2, 1]), ("a", "7", 1, 6, [0, 2]), ("a", "7", 2, 9, [1, 0]), ("a", "8", 0, 4, [0, 2])]
