@@ -6,8 +6,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from hapflow.operators.genes import candidate_genes, gene_ranges, join_ranges
+from hapflow.operators.genes import candidate_genes, gene_ranges, join_ranges, stretches
 from hapflow.plans import selection as S
 from tests.conftest import tables_dir
 from tests.test_selection import _brute_ies
@@ -57,3 +58,19 @@ def test_candidate_genes_report_their_strongest_marker(spark):
     ranges = gene_ranges(spark.createDataFrame(notes, gene))
     rows = {r.gene_id: tuple(r)[4:] for r in candidate_genes(scan, ranges, margin=10).collect()}
     assert rows == {"outer": (2, 180, -3.0, 2.6), "inner": (1, 100, 1.0, 0.5)}
+
+
+def test_genes_are_put_together_from_sums_of_markers(spark):
+    """A crowded chromosome: the join gives fewer rows than there are markers near genes, and the same genes."""
+    rng = random.Random(3)
+    markers = [(rng.choice("12"), rng.randrange(3000), rng.gauss(0, 1)) for _ in range(4000)]
+    genes = [(rng.choice("12"), f"g{i}", a, a + rng.choice([-200, 0, 3, 64, 700, 90_000])) for i, a in
+             enumerate(rng.choices(range(-50, 3100), k=150))]
+    scan = spark.createDataFrame([(c, p, x, abs(x)) for c, p, x in markers],
+                                 "chrom string, pos long, rsb double, neg_log10_p double")
+    ranges = spark.createDataFrame(genes, "chrom string, gene_id string, cds_start long, cds_end long")
+    near = {g: [(abs(x), x, p) for c, p, x in markers if c == g[0] and g[2] - 40 <= p <= g[3] + 40] for g in genes}
+    assert {tuple(r) for r in candidate_genes(scan, ranges, margin=40).collect()} == {
+        (*g, len(found), max(found)[2], max(found)[1], max(found)[0]) for g, found in near.items() if found}
+    parts = ranges.select(F.explode(stretches(F.col("cds_start") - 40, F.col("cds_end") + 40)))
+    assert parts.count() < sum(map(len, near.values())) / 5

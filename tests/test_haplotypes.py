@@ -82,3 +82,12 @@ def test_haplotype_files_are_read_as_marker_columns(spark, scratch, monkeypatch)
     columns = haplotypes.read_haplotype_columns(spark, f"{scratch}/h", f"{scratch}/m")
     assert sorted((r.cohort, r.chrom, r.snp_index, r.pos, list(r.codes)) for r in columns.collect()) == [
         ("a", "7", 0, 5, [2, 1]), ("a", "7", 1, 6, [0, 2]), ("a", "7", 2, 9, [1, 0]), ("a", "8", 0, 4, [0, 2])]
+
+
+def test_haplotype_lines_are_made_without_a_row_for_each_call(spark, monkeypatch):
+    """Markers go into the lines some at a time, in order, and no step unpacks them into single calls."""
+    monkeypatch.setattr(haplotypes, "BLOCK", 2)
+    lines, members = _short(spark)
+    haps, _ = vcf_to_haplotypes(lines, members, "7")
+    assert {r.hap_id: r.line for r in haps.collect()} == {0: "0 1 2 1 ", 1: "1 2 2 1 ", 2: "2 2 0 2 ", 3: "3 2 0 2 "}
+    assert "Generate" not in haps._jdf.queryExecution().toString()
