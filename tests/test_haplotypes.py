@@ -91,3 +91,8 @@ def test_haplotype_lines_are_made_without_a_row_for_each_call(spark, monkeypatch
     haps, _ = vcf_to_haplotypes(lines, members, "7")
     assert {r.hap_id: r.line for r in haps.collect()} == {0: "0 1 2 1 ", 1: "1 2 2 1 ", 2: "2 2 0 2 ", 3: "3 2 0 2 "}
     assert "Generate" not in haps._jdf.queryExecution().toString()
+
+
+def test_whole_lines_are_split_for_genotypes_only(spark):
+    sites = haplotypes.snp_lines(_short(spark)[0], with_genotypes=True)
+    assert sites._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
