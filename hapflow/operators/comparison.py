reconcile_vcf_genotypes: shuffle every call once

Symptom: the query shuffled 325 MB for 83 MB of input, as genotype records went through two shuffles by the same key.
Evidence: on 11.7 million records and 10.8 million VCF calls, one stage wrote 104 MB to find repeated records; the next read them, and wrote the records left together with the VCF calls again, 221 MB.
Fix: dedup_calls takes the calls of several stores and keeps the largest code pair of each, so both stores are put together first and repeats are found in the aggregation that matches them.
Effect: at 1 GB of input CPU 1089 -> 971 s, shuffle 3.61 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6034 -> 5042 s, shuffle 21.35 -> 14.70 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 4.15 GB, longest task 57 -> 62 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1075 -> 947 s, shuffle 3.61 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from hapflow.functions import vcf as V
 from hapflow.operators.calls import name_cells
 from hapflow.operators.haplotypes import member_cells, snp_sites
-from hapflow.operators.joins import broadcast_if_small, group_rows
+from hapflow.operators.joins import broadcast_if_small
 from hapflow.operators.lines import DIGEST
-from hapflow.operators.records import code_pair, dedup_calls, pair_codes
+from hapflow.operators.records import dedup_calls
 from hapflow.sources.vcf import data_lines, scan_vcf_sample_columns
 
 # Samples compared at once; a task holds one square of this side.
@@ -100,8 +100,8 @@ def compare_call_stores(lines: DataFrame, encoded: DataFrame) -> DataFrame:
     """Every call of the VCF lines and of the coded genotype records, side by side.
 
     Calls meet on sample, contig and position, each side with its largest code pair.  Both sides
-    go through one aggregation by key, so no join can be skewed and no task holds the calls of all
-    lines that it reads.  ``status`` is 'same' (the same two codes in either order),
+    go through one aggregation by key, so every call is shuffled once, no join can be skewed and no task
+    holds the calls of all lines that it reads.  ``status`` is 'same' (the same two codes in either order),
     'different', 'vcf_only' or 'records_only'.  Columns: ``sample_id, contig, pos, vcf_code1,
     vcf_code2, record_code1, record_code2, status``.
     """
@@ -110,18 +110,15 @@ def compare_call_stores(lines: DataFrame, encoded: DataFrame) -> DataFrame:
         "file_name", V.field(f, 0).alias("contig"), V.as_long(V.field(f, 1)).alias("pos"),
         V.sample_cells(f).alias("cells")).filter(F.col("contig").isNotNull() & F.col("pos").isNotNull())
     key = ["sample_id", "contig", "pos"]
-    codes, nothing = V.cell_codes(F.col("cell")), F.lit(None).cast("int")
-    from_vcf = name_cells(sites, lines).select(
-        *key, code_pair(codes["code1"], codes["code2"]).alias("v"), nothing.alias("r"))
-    from_records = dedup_calls(encoded).select(
-        *key, nothing.alias("v"), code_pair(F.col("code1"), F.col("code2")).alias("r"))
-    both = group_rows(from_vcf.unionByName(from_records), *key).groupBy(*key).agg(
-        F.max("v").alias("v"), F.max("r").alias("r"))
-    (v1, v2), (r1, r2) = pair_codes(F.col("v")), pair_codes(F.col("r"))
-    status = (F.when(F.col("r").isNull(), "vcf_only").when(F.col("v").isNull(), "records_only")
+    both = ["vcf_code1", "vcf_code2", "record_code1", "record_code2"]
+    codes = V.cell_codes(F.col("cell"))
+    from_vcf = name_cells(sites, lines).select(*key, codes["code1"].alias(both[0]), codes["code2"].alias(both[1]))
+    from_records = encoded.select(*key, F.col("code1").alias(both[2]), F.col("code2").alias(both[3]))
+    calls = dedup_calls(from_vcf.unionByName(from_records, allowMissingColumns=True), key, both)
+    v1, v2, r1, r2 = map(F.col, both)
+    status = (F.when(r1.isNull(), "vcf_only").when(v1.isNull(), "records_only")
               .when(((v1 == r1) & (v2 == r2)) | ((v1 == r2) & (v2 == r1)), "same").otherwise("different"))
-    return both.select(*key, v1.alias("vcf_code1"), v2.alias("vcf_code2"), r1.alias("record_code1"),
-                       r2.alias("record_code2"), status.alias("status"))
+    return calls.select(*key, *both, status.alias("status"))
 
 
 def summarize_call_stores(compared: DataFrame) -> DataFrame:

@@ -61,6 +61,22 @@ def test_differences_between_stores_are_listed_with_both_codes(spark):
                      3: (2, 2, None, None, "vcf_only"), 9: (None, None, 1, 1, "records_only")}
 
 
+def test_stores_are_compared_with_one_shuffle_of_their_calls(spark):
+    # Made-up calls: a repeated line and record, records without a sample or with other alleles, a cell without a name.
+    lines = vcf(spark, ["s1", "s2"], [(1, ["0/1", "./."]), (1, ["1/0", "./."]), (2, ["0/0", "0/2", "1/1"])])
+    records = spark.createDataFrame(
+        [("s1", "c1", 1, 1, 2), ("s1", "c1", 1, 2, 1), ("s1", "c1", 1, 2, 1), ("s2", "c1", 1, 0, 0),
+         (None, "c1", 1, 1, 1), (None, "c1", 1, 2, 0), ("s2", "c1", 2, 0, 1)],
+        "sample_id string, contig string, pos long, code1 int, code2 int")
+    compared = C.compare_call_stores(lines, records)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sample_id") == 1
+    assert {tuple(r) for r in compared.collect()} == {
+        ("s1", "c1", 1, 2, 1, 2, 1, "same"), ("s2", "c1", 1, 0, 0, 0, 0, "same"), ("s1", "c1", 2, 1, 1, None, None, "vcf_only"),
+        ("s2", "c1", 2, 1, 0, 0, 1, "same"), (None, "c1", 1, None, None, 2, 0, "records_only")}
+    assert C.compare_call_stores(lines.limit(0), records.limit(0)).count() == 0
+
+
 def test_fst_does_not_depend_on_the_order_of_cohorts(spark):
     folder = tables_dir("sf0.001")
     there = {r.gene_id: r.fst for r in P.gene_fst_between_cohorts_job(spark, folder).collect()}
