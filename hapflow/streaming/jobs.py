@@ -88,16 +88,23 @@ _PENDING_SCHEMA = T.StructType([
 ])
 
 
+def _pending_sites(lines: DataFrame) -> DataFrame:
+    f = F.col("fields")
+    return data_lines(lines).select(
+        "file_name", V.field(f, 0).alias("chrom"), V.as_long(V.field(f, 1)).alias("pos"),
+        V.field(f, 3).alias("ref"), V.field(f, 4).alias("alt"), V.sample_cells(f).alias("cells"))
+
+
 def _calls_from_sites(sites: DataFrame) -> DataFrame:
-    cells = sites.select("chrom", "pos", "ref", "alt", "samples",
-                         F.posexplode("cells").alias("i", "cell"))
+    # The short name is found once for each site, not for each of its cells.
+    cells = sites.withColumn("chrom_short", V.short_chrom_name("chrom")).select(
+        "chrom", "chrom_short", "pos", "ref", "alt", "samples", F.posexplode("cells").alias("i", "cell"))
     cells = cells.withColumn("sample_id", F.get(F.col("samples"), F.col("i"))) \
                  .filter(F.col("sample_id").isNotNull())
     gt = V.cell_gt(F.col("cell"))
     a1, a2 = V.gt_alleles(gt)
     return cells.select(
-        "chrom", V.short_chrom_name("chrom").alias("chrom_short"), "pos", "ref", "alt",
-        "sample_id", gt.alias("gt"), V.allele_code(a1).alias("code1"),
+        "chrom", "chrom_short", "pos", "ref", "alt", "sample_id", gt.alias("gt"), V.allele_code(a1).alias("code1"),
         V.allele_code(a2).alias("code2"), V.cell_read_counts(F.col("cell"))["depth"].alias("depth"))
 
 
@@ -144,16 +151,14 @@ def stream_vcf_to_calls_table(spark: SparkSession, source: str, out_dir: str,
         known = broadcast_headers(headers.read_before(batch_id + 1).select("file_name", "samples"),
                                   persist=False)
 
-        f = F.col("fields")
-        arrived = data_lines(batch).select(
-            "file_name", V.field(f, 0).alias("chrom"), V.as_long(V.field(f, 1)).alias("pos"),
-            V.field(f, 3).alias("ref"), V.field(f, 4).alias("alt"),
-            V.sample_cells(f).alias("cells"))
-        waiting = pending.read_before(batch_id).unionByName(arrived)
-        matched = waiting.join(known, "file_name", "left")
-        ready = matched.filter(F.col("samples").isNotNull())
-        pending.write(matched.filter(F.col("samples").isNull()).drop("samples"), batch_id)
+        def without_header(rows: DataFrame) -> DataFrame:
+            return rows.join(known, "file_name", "left_anti")
+
+        before = pending.read_before(batch_id)
+        # Lines are chosen before they are split, so a line with a known header is split once, for its calls.
+        pending.write(without_header(before).unionByName(_pending_sites(without_header(batch))), batch_id)
 
+        ready = before.unionByName(_pending_sites(batch)).join(known, "file_name")
         out = _calls_from_sites(ready).withColumn("_batch", F.lit(batch_id).cast("bigint"))
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

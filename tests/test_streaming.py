@@ -19,7 +19,9 @@ from hapflow.operators import heterozygosity as H
 from hapflow.operators import records as R
 from hapflow.operators.conform import UPSERT_COLUMNS, latest_per_key
 from hapflow.sources.genotypes import GENOTYPE_SCHEMA
+from hapflow.sources.vcf import LINES_SCHEMA
 from hapflow.streaming import jobs as S
+from hapflow.streaming.tables import VersionedTable
 from tests.compare import _norm
 from tests.conftest import tables_dir
 
@@ -74,6 +76,35 @@ def test_calls_table_waits_for_late_header(spark, dirs):
     assert _bag(got) == _bag(want)
 
 
+def test_lines_are_split_once_and_chromosomes_named_once_a_line(spark, dirs, monkeypatch):
+    src, out = dirs
+    # Made-up lines: a repeated one, one without a chromosome, one without a file, one of a file without a header.
+    head = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\ts1\ts2"
+    site = "{}\t7\t.\tA\tC\t.\t.\tAF=0.5\tGT:DP\t0/1:9\t1|.:9\t0/0:9"
+    lines = [("a.vcf", head), ("a.vcf", site.format("P_07_v3")), ("a.vcf", site.format("P_07_v3")), ("a.vcf", "_"),
+             ("a.vcf", site.format("P_00")), ("a.vcf", site.format("c1")), (None, site.format("c2")), (None, head),
+             ("b.vcf", site.format("c3")), ("a.vcf", None), ("a.vcf", "")]
+    table = spark.createDataFrame([(i, f, i, v) for i, (f, v) in enumerate(lines)], LINES_SCHEMA)
+    table.coalesce(1).write.mode("overwrite").parquet(src)
+    written, plans = VersionedTable.write, {}
+
+    def write(self, df, version):
+        plans[self.root.rsplit("/", 1)[-1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        written(self, df, version)
+
+    monkeypatch.setattr(VersionedTable, "write", write)
+    calls = S.stream_vcf_to_calls_table(spark, src, out)
+    assert _bag(calls) == _bag(C.vcf_to_calls_table(table)) and calls.count() == 6
+    waiting = spark.read.parquet(VersionedTable(spark, f"{out}/pending", S._PENDING_SCHEMA).path(0))
+    assert {(r.file_name, r.chrom) for r in waiting.collect()} == {(None, "c2"), ("b.vcf", "c3")}
+    assert "LeftAnti" in plans["pending"][plans["pending"].rindex("split("):]
+
+    sites = spark.createDataFrame([("P_07_v3", 7, "A", "C", ["s1"], ["0/1"])],
+                                  "chrom string, pos long, ref string, alt string, samples array<string>, cells array<string>")
+    plan = S._calls_from_sites(sites)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan[:plan.index("Generate")]
+
+
 def test_genotype_upsert_across_restarts(spark, dirs):
     src, out = dirs
     table = f"{tables_dir('odd')}/genotypes.parquet"
