shared_haplotype_segments: follow runs by blocks of positions

Symptom: the query took 1,443 CPU seconds per GB, 1,147 of them in Python.
Evidence: each task updated its 4,096 pairs of haplotypes at every single position, with some twenty small array operations each time, although most pairs differ again after a few positions. This stage took 63 of 79 task seconds.
Fix: pairs are compared at 128 positions at once, and only runs that can be long enough are counted and measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 449 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4418 -> 1627 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.20 GB, longest task 83 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 868 -> 404 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -19,38 +19,96 @@ from hapflow.operators.joins import group_rows
 # Samples on each side of a square.
 SQUARE = 32
 
+# Positions at which all pairs of a square are compared at once.
+BLOCK = 128
+
 SEGMENTS = "a long, b long, chrom string, start_pos long, end_pos long, n_positions long"
 
 
 class OpenRuns:
-    """The current run of agreeing positions of every pair in one square and chromosome."""
+    """The current run of agreeing positions of every pair in one square and chromosome.
+
+    Pairs are compared at a block of positions at once.  Most of their runs are short, so only those that
+    can be long enough are looked at closely.
+    """
 
     def __init__(self, first: int, second: int, shape: tuple[int, int], min_positions: int, min_length: int):
-        self.first, self.second, self.least = first, second, (min_positions, min_length)
-        self.n, self.start, self.end = (np.zeros(shape, dtype=np.int64) for _ in range(3))
+        self.first, self.second, self.min_positions, self.min_length = first, second, min_positions, min_length
         rows, columns = np.arange(shape[0]) // 2 + first // 2, np.arange(shape[1]) // 2 + second // 2
-        self.wanted = rows[:, None] < columns
+        self.a, self.b = np.nonzero(rows[:, None] < columns)
+        self.n, self.start, self.end = (np.zeros(len(self.a), dtype=np.int64) for _ in range(3))
+        self.waiting = [np.zeros(0, dtype=np.int64), *(np.zeros((0, n), dtype=np.uint8) for n in shape)]
         self.found: list[np.ndarray] = []
 
-    def add(self, pos: int, left: np.ndarray, right: np.ndarray) -> None:
-        """The codes of all markers at the next position, by marker and haplotype."""
-        compared = differ = False
-        for a, b in zip(left, right):
-            both = (a > 0)[:, None] & (b > 0)
-            compared, differ = compared | both, differ | (both & (a[:, None] != b))
-        self.close(differ)
-        self.n[differ] = 0
-        agree = compared & ~differ
-        np.copyto(self.start, pos, where=agree & (self.n == 0))
-        np.copyto(self.end, pos, where=agree)
-        self.n += agree
-
-    def close(self, where: np.ndarray | bool = True) -> None:
-        """Report the runs at ``where`` that are long enough."""
-        long = self.wanted & where & (self.n >= self.least[0]) & (self.end - self.start >= self.least[1])
-        a, b = np.nonzero(long)
-        if len(a):
-            self.found.append(np.stack([a + self.first, b + self.second, self.start[a, b], self.end[a, b], self.n[a, b]]))
+    def follow(self, pos: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """Codes of the next markers, in order of position; those at the last position wait, as more may come."""
+        pos, left, right = (np.concatenate(both) for both in zip(self.waiting, (pos, left, right)))
+        last = np.searchsorted(pos, pos[-1])
+        self.compare(pos[:last], left[:last], right[:last])
+        self.waiting = [pos[last:], left[last:], right[last:]]
+
+    def finish(self) -> None:
+        """Report the runs that are still open after the last marker."""
+        self.compare(*self.waiting)
+        self.report(np.arange(len(self.a)), self.n, self.start, self.end)
+
+    def compare(self, pos: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """Compare all pairs at all markers of whole positions."""
+        def codes(markers: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+            a, b = (np.ascontiguousarray(side[markers].T)[pair] for side, pair in ((left, self.a), (right, self.b)))
+            compared = (a > 0) & (b > 0)
+            return compared, compared & (a != b)
+
+        at, first = np.unique(pos, return_index=True)
+        size = np.diff(first, append=len(pos))
+        for i in range(0, len(at), BLOCK):
+            block = slice(i, i + BLOCK)
+            compared, differ = codes(first[block])
+            for column in np.flatnonzero(size[block] > 1):
+                for marker in range(first[i + column] + 1, first[i + column] + size[i + column]):
+                    also, unlike = codes(slice(marker, marker + 1))
+                    compared[:, column] |= also[:, 0]
+                    differ[:, column] |= unlike[:, 0]
+            self.add(at[block], compared, differ)
+
+    def add(self, at: np.ndarray, compared: np.ndarray, differ: np.ndarray) -> None:
+        """Follow the runs through the next positions; the arrays hold a row for each pair."""
+        n, pairs = len(at), np.arange(len(self.a))
+        begin = differ.argmax(axis=1)
+        ends = differ[pairs, begin]
+        # Runs end at the first difference of a pair, or lie between two of them.
+        old = np.flatnonzero(ends & (self.n + begin >= self.min_positions))
+        cuts = np.flatnonzero(differ)
+        gap = np.flatnonzero(np.diff(cuts) > self.min_positions)
+        (pair, low), (other, high) = np.divmod(cuts[gap], n), np.divmod(cuts[gap + 1], n)
+        new = pair == other
+        pair = np.concatenate([old, pair[new]])
+        low, high = np.concatenate([0 * old, low[new] + 1]), np.concatenate([begin[old], high[new]])
+        since = np.where((low == 0) & (self.n[pair] > 0), self.start[pair], at[low])
+        long = at[np.maximum(high - 1, 0)] - since >= self.min_length
+        pair, low, high = pair[long], low[long], high[long]
+        self.report(pair, *self.measure(at, compared, pair, low, high))
+
+        low = np.where(ends, n - differ[:, ::-1].argmax(axis=1), 0)
+        self.n, self.start, self.end = self.measure(at, compared, pairs, low, np.full(len(pairs), n))
+
+    def measure(self, at: np.ndarray, compared: np.ndarray, pair: np.ndarray, low: np.ndarray,
+                high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Compared positions, the first and the last of them in runs from ``low`` to before ``high``.
+
+        A run from the first position on goes on with the pair's open run.
+        """
+        index, least, most = (x.astype(np.int16) for x in (np.arange(len(at)), low, high))  # quicker to compare
+        inside = compared[pair] & (index >= least[:, None]) & (index < most[:, None])
+        n, start, end = inside.sum(axis=1), at[inside.argmax(axis=1)], at[-1 - inside[:, ::-1].argmax(axis=1)]
+        before = np.where(low == 0, self.n[pair], 0)
+        return (n + before, np.where(before > 0, self.start[pair], start),
+                np.where((before > 0) & (n == 0), self.end[pair], end))
+
+    def report(self, pair: np.ndarray, n: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Keep the runs that are long enough."""
+        long = (n >= self.min_positions) & (end - start >= self.min_length)
+        self.found.append(np.stack([self.a[pair] + self.first, self.b[pair] + self.second, start, end, n])[:, long])
 
     def take(self, chrom: str) -> pd.DataFrame:
         a, b, start, end, n = np.concatenate([np.zeros((5, 0), dtype=np.int64), *self.found], axis=1)
@@ -74,31 +132,21 @@ def shared_segments(markers: DataFrame, n_samples: int, min_positions: int = 20,
                                  for c, side in (("a", "left"), ("b", "right"))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs, group, waiting = None, None, []
-
-        def flush() -> None:
-            if waiting:
-                codes = [np.stack([np.frombuffer(row[side], dtype=np.uint8) for row in waiting]) for side in (1, 2)]
-                runs.add(waiting[0][0], *codes)
-                waiting.clear()
-
+        runs, group = None, None
         for batch in batches:
             for (chrom, a, b), rows in batch.groupby(["chrom", "a", "b"], sort=False):
+                left, right = (np.frombuffer(b"".join(rows[side]), dtype=np.uint8).reshape(len(rows), -1)
+                               for side in ("left", "right"))
                 if (chrom, a, b) != group:
                     if runs:
-                        flush()
-                        runs.close()
+                        runs.finish()
                         yield runs.take(group[0])
-                    shape = len(rows["left"].iloc[0]), len(rows["right"].iloc[0])
+                    shape = left.shape[1], right.shape[1]
                     runs, group = OpenRuns(a, b, shape, min_positions, min_length), (chrom, a, b)
-                for row in zip(rows["pos"], rows["left"], rows["right"]):
-                    if waiting and waiting[0][0] != row[0]:
-                        flush()
-                    waiting.append(row)
+                runs.follow(rows["pos"].to_numpy(), left, right)
                 yield runs.take(chrom)
         if runs:
-            flush()
-            runs.close()
+            runs.finish()
             yield runs.take(group[0])
 
     keys = ["chrom", "a", "b"]

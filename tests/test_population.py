@@ -8,10 +8,11 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from hapflow.operators import segments
 from hapflow.operators.ancestry import cohort_ancestry, paint_haplotypes
 from hapflow.operators.linkage import prune_linked, sample_components, standardised
 from hapflow.operators.marker_codes import marker_codes, sample_names
-from hapflow.operators.segments import name_segments, shared_segments
+from hapflow.operators.segments import OpenRuns, name_segments, shared_segments
 from hapflow.plans import annotations as A
 from hapflow.plans import population as P
 from hapflow.plans import streams as S
@@ -85,6 +86,40 @@ def test_segments_equal_brute_force(spark, square):
     assert len(found) == len(set(found)) > 20 and set(found) == expected
 
 
+@pytest.mark.parametrize("block,missing", [(1, 0.1), (7, 0.6), (128, 0.0), (128, 0.3)])
+def test_runs_are_followed_by_blocks_of_positions(monkeypatch, block, missing):
+    rng = np.random.default_rng(block)
+    pos = np.sort(rng.integers(0, 900, 400))
+    differs = rng.random((400, 10)) < 0.03
+    codes = np.where(rng.random((400, 10)) < missing, 0, 1 + differs).astype(np.uint8)
+    codes[50:90, 4] = 0  # never called there
+    followed, add = [], OpenRuns.add
+    monkeypatch.setattr(segments, "BLOCK", block)
+    monkeypatch.setattr(OpenRuns, "add", lambda runs, at, *arrays: followed.append(len(at)) or add(runs, at, *arrays))
+    for first, second in ((0, 0), (0, 6)):
+        left, right = codes[:, first:first + 6], codes[:, second:second + 6]
+        runs = OpenRuns(first, second, (left.shape[1], right.shape[1]), 5, 20)
+        for part in np.split(np.arange(400), [1, 2, 130, 131, 300]):
+            runs.follow(pos[part], left[part], right[part])
+        runs.finish()
+        found = [tuple(r)[:2] + tuple(r)[3:] for r in runs.take("1").itertuples(index=False)]
+        expected = set()
+        for a in range(first, first + left.shape[1]):
+            for b in range(max(second, a // 2 * 2 + 2), second + right.shape[1]):
+                run = []
+                for p in [*np.unique(pos), None]:
+                    both = [(x, y) for x, y in codes[pos == p][:, [a, b]] if x and y]
+                    if p is None or any(x != y for x, y in both):
+                        if len(run) >= 5 and run[-1] - run[0] >= 20:
+                            expected.add((a, b, run[0], run[-1], len(run)))
+                        run = []
+                    elif both:
+                        run.append(p)
+        assert len(found) == len(set(found)) > 5 and set(found) == expected
+    assert max(followed) <= block and sum(followed) == 2 * len(set(pos))
+    assert len(followed) <= 2 * (len(set(pos)) / block + 6)
+
+
 @pytest.mark.parametrize("block", [12, 500])
 def test_pruning_does_not_depend_on_blocks(spark, block):
     lines = made_up_lines(spark)
