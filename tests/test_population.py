@@ -60,6 +60,23 @@ def matrices(markers):
     return [(r, np.frombuffer(r.codes, dtype=np.uint8).reshape(-1, 2)) for r in markers.collect()]
 
 
+def test_marker_lines_are_split_whole_only_for_their_genotypes(spark):
+    # Made-up lines: whole, with trailing tabs, without cells, and without an allele, a position or any text.
+    head = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\ts1\ts2"
+    rest = "\t.\t.\tAF=0.1\tGT:DP\t0/1:7\t1|.:8"
+    values = [head, "P_07_v\t5\t.\tA\tC" + rest, "c\t6\t.\tA\tC" + rest + "\t\t", "c\t7\t.\tA\tC\t\t", "c\t8\t.\tA\tC", "\t9\t.\tA\tC,G" + rest,
+              "c\t10\t.\tA\t" + rest, "c\t11\t.\t\tC" + rest, "c\t\t.\tA\tC" + rest, "c\t12\t.\tA\t\t", "c\t13", "c", "\t\t", "", None]
+    lines = spark.createDataFrame([(i, "a.vcf", i, v) for i, v in enumerate(values)],
+                                  "line_id long, file_name string, line_no long, value string")
+    markers = marker_codes(lines, ["s1", "s2"])
+    assert {(r.chrom, r.pos, r.alt, bytes(r.codes)) for r in markers.collect()} == {
+        ("7", 5, "C", b"\1\2\2\0"), ("c", 6, "C", b"\1\2\2\0"), ("c", 7, "C", bytes(4)), ("c", 8, "C", bytes(4)),
+        ("", 9, "C,G", b"\1\2\2\0")}
+    plan = markers._jdf.queryExecution().optimizedPlan().toString()
+    chosen = next(line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line)
+    assert "substring_index(value" in chosen and "split(regexp_replace(value" not in chosen
+
+
 @pytest.mark.parametrize("square", [2, 32])
 def test_segments_equal_brute_force(spark, square):
     lines = made_up_lines(spark)
